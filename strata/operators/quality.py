@@ -85,4 +85,4 @@ def duplicate_keys(df: DataFrame, key: str, extra: list[Column] | None = None) -
 def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose non-NULL ``key`` matches no dimension row."""
     keys = broadcast_if_small(dim.select(key).where(F.col(key).isNotNull()).distinct())
-    return fact.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    return fact.where(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*fact.columns)
