@@ -118,7 +118,7 @@ class TableStore:
         return seg, int(stats.get("_rows", 0))
 
     def replace(self, name: str, df: DataFrame, schema: StructType | None = None,
-                required: tuple[str, ...] = ()) -> int:
+                required: tuple[str, ...] = (), **meta) -> int:
         """Write ``df`` as the whole next version; publish only if ``required`` has no NULL.
 
         ``schema`` casts the columns to the declared types and order first.
@@ -127,10 +127,10 @@ class TableStore:
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         seg, rows = self._write_segment(name, df, required)
-        self._commit(name, [seg], df.schema, mode="replace", rows=rows)
+        self._commit(name, [seg], df.schema, mode="replace", rows=rows, **meta)
         return rows
 
-    def append(self, name: str, df: DataFrame) -> int:
+    def append(self, name: str, df: DataFrame, **meta) -> int:
         """Append ``df`` as a new segment; creates the table, widens its schema.
 
         Columns the table lacks are added (older rows read NULL). An empty batch
@@ -139,13 +139,27 @@ class TableStore:
         seg, rows = self._write_segment(name, df, ())
         if rows == 0:
             self._remove_own(seg)
+            if meta and self.exists(name):
+                old = self.manifest(name)
+                self._commit(name, old["segments"], StructType.fromJson(old["schema"]),
+                             mode="append", rows=0, **meta)
             return 0
         old = self.manifest(name)
         segments = (old["segments"] if old else []) + [seg]
         schema = widen(StructType.fromJson(old["schema"]) if old else StructType([]), df.schema)
-        self._commit(name, segments, schema, mode="append", rows=rows)
+        self._commit(name, segments, schema, mode="append", rows=rows, **meta)
         return rows
 
+    def read_added(self, name: str, since: int) -> DataFrame:
+        """Rows of segments added to ``name`` after version ``since``, in the current schema."""
+        now = self.manifest(name)
+        old = set(self.manifest(name, since)["segments"])
+        schema = StructType.fromJson(now["schema"])
+        added = [s for s in now["segments"] if s not in old]
+        if not added:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*added)
+
 
 def widen(old: StructType, new: StructType) -> StructType:
     """``old``'s fields followed by the fields only ``new`` has."""
