@@ -49,17 +49,20 @@ def _key_on(keys: list[str]) -> Column:
     return cond
 
 
-def guard_unique(source: DataFrame, keys: list[str], what: str = "merge source") -> DataFrame:
-    """Fail the job at run time if two source rows share a key.
+def presence_marker(source: DataFrame, keys: list[str], name: str = "_in_s",
+                    unique: bool = True, what: str = "merge source") -> DataFrame:
+    """Add a TRUE marker column; with ``unique``, computing it fails if two rows share a key.
 
     The count runs in a window partitioned by the key, which the following join
-    on the same key reuses, so the check adds no extra pass or shuffle.
+    on the same key reuses, so the check adds no extra pass or shuffle. It lives
+    in the marker the merge reads, so the optimizer cannot prune it away.
     """
+    if not unique:
+        return source.withColumn(name, F.lit(True))
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     msg = F.lit(f"{what} holds two rows for one key ({', '.join(keys)})")
-    return source.withColumn("_dups", n).withColumn(
-        "_dups", F.when(F.col("_dups") > 1, F.raise_error(msg)).otherwise(F.col("_dups"))
-    ).drop("_dups")
+    return source.withColumn(name, n).withColumn(
+        name, F.when(F.col(name) > 1, F.raise_error(msg).cast("boolean")).otherwise(F.lit(True)))
 
 
 def scd1_merge(
@@ -89,11 +92,9 @@ def scd1_merge(
     Target rows sharing a key are each treated so. The output has the target's
     columns in the target's order.
     """
-    if require_unique_source:
-        source = guard_unique(source, keys)
     cols = target.columns
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
-    s = source.withColumn("_in_s", F.lit(True)).alias("s")
+    s = presence_marker(source, keys, unique=require_unique_source).alias("s")
     j = t.join(s, _key_on(keys), "full_outer")
 
     in_t = F.col("t._in_t").isNotNull()

@@ -132,7 +132,8 @@ def landed_rows(pages: DataFrame, run_time: str, columns: list[str] | None = Non
     """
     recs = pg.explode_records(pg.landable_pages(pages), keep or [])
     names = pg.normalised_names(pg.discover_keys(recs))
-    base = [c for c in (columns or sales.RECORD_FIELDS) if c != sales.INGESTION_STAMP]
+    base = [c for c in (sales.RECORD_FIELDS if columns is None else columns)
+            if c != sales.INGESTION_STAMP]
     extra = sorted(set(names.values()) - set(base))
     rows = pg.records_as_columns(recs, keep or [], names, base + extra)
     return rows.withColumn(sales.INGESTION_STAMP, F.lit(run_time))

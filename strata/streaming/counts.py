@@ -39,11 +39,12 @@ def stream_counts(spark: SparkSession, source: DataFrame, store: TableStore, tab
     return store.read(table)
 
 
-def stream_reject_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         bronze_path: str | None = None, max_files: int | None = None) -> DataFrame:
     """Rejections per ingestion run and rule, kept current as bronze files arrive."""
     folder = folder or scratch_folder(spark, "stream_reject_counts")
     store = TableStore(spark, folder)
-    bronze = stream_table(spark, table_path(tables_dir, "bronze_sales"))
+    bronze = stream_table(spark, bronze_path or table_path(tables_dir, "bronze_sales"), max_files)
     counts = rule_breaks(bronze).groupBy("run_date", "rule").agg(F.sum("broke").alias("rejected"))
 
     def finish(b: DataFrame) -> DataFrame:
@@ -52,11 +53,12 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str, folder: str | Non
     return stream_counts(spark, counts, store, "reject_counts", finish, "reject_counts", folder)
 
 
-def stream_yearly_from_bronze(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def stream_yearly_from_bronze(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                              bronze_path: str | None = None, max_files: int | None = None) -> DataFrame:
     """Yearly dashboard measures over bronze, kept current as bronze files arrive."""
     folder = folder or scratch_folder(spark, "stream_yearly_from_bronze")
     store = TableStore(spark, folder)
-    bronze = stream_table(spark, table_path(tables_dir, "bronze_sales"))
+    bronze = stream_table(spark, bronze_path or table_path(tables_dir, "bronze_sales"), max_files)
     rows = sales.fact_measures(sales.kept_sales(bronze))
     sums = rows.groupBy(sales.recorded_year().alias("recorded_year")).agg(
         F.count(F.lit(1)).alias("listing_freq"),
