@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.measures import mean_measures
+from strata.functions.measures import finish_measures, mean_measures
 
 
 def measure_summary(df: DataFrame, by: list[Column | str], count_name: str) -> DataFrame:
@@ -14,7 +14,9 @@ def measure_summary(df: DataFrame, by: list[Column | str], count_name: str) -> D
     Aggregation is partial before the shuffle, so a hot group costs one row per
     map task, not one row per record.
     """
-    return df.groupBy(*by).agg(*mean_measures(count_name))
+    grouped = df.groupBy(*by).agg(*mean_measures(count_name))
+    keys = [c for c in grouped.columns if c != count_name and not c.startswith("_")]
+    return finish_measures(grouped, keys, count_name)
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
@@ -46,5 +48,6 @@ def marginal_summary(df: DataFrame, cols: list[str], count_name: str,
                       else level_expr.when(cond, F.lit(c)))
         member_expr = (F.when(cond, F.col(c)) if member_expr is None
                        else member_expr.when(cond, F.col(c)))
-    return grouped.select(level_expr.alias(level), member_expr.cast("string").alias(member),
-                          count_name, "avg_assessed_value", "avg_sale_amount", "avg_sales_ratio")
+    labelled = grouped.select(level_expr.alias(level), member_expr.cast("string").alias(member),
+                              *[c for c in grouped.columns if c == count_name or c.startswith("_")])
+    return finish_measures(labelled, [level, member], count_name)

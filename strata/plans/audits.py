@@ -120,3 +120,58 @@ def fact_ratio_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_type_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct category pairs of silver with their row counts."""
     return distinct_members(read_table(spark, tables_dir, "silver_sales"), sales.TYPE_PAIR, "rows")
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ------------------------------
+_KEY = "serial_number, list_year, date_recorded"
+SILVER_KEY_AUDIT_SQL = f"""
+SELECT {_KEY}, CAST(sum(n) AS BIGINT) AS rows, CAST(count(DISTINCT town) AS BIGINT) AS towns,
+  count(*) = 1 AS exact_copies
+FROM (SELECT *, count(*) AS n FROM silver_sales GROUP BY ALL) v
+GROUP BY {_KEY} HAVING sum(n) >= 2
+"""
+FACT_UTID_AUDIT_SQL = f"""
+SELECT utid, count(*) AS rows, CAST(count(DISTINCT ({_KEY})) AS BIGINT) AS merge_keys
+FROM fact_real_estate GROUP BY utid HAVING count(*) >= 2 OR utid IS NULL
+"""
+DIM_KEY_AUDIT_SQL = """
+SELECT property_id, count(*) AS rows,
+  list_sort(list(coalesce(property_type, '') || '|' || coalesce(residential_type, ''))) AS pairs
+FROM dim_property GROUP BY property_id HAVING count(*) >= 2 OR property_id IS NULL
+"""
+FACT_ORPHAN_PROPERTY_IDS_SQL = """
+SELECT f.* FROM fact_real_estate f
+WHERE f.property_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_property d WHERE d.property_id = f.property_id)
+"""
+NOT_NULL_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_rows, "
+    f"count_if({c} IS NULL) = 0 AS passed FROM {t}"
+    for t, cols in [("silver_sales", sales.SILVER_REQUIRED), ("dim_property", sales.DIM_REQUIRED),
+                    ("fact_real_estate", sales.FACT_REQUIRED)] for c in cols)
+SILVER_FACT_RECONCILE_SQL = f"""
+WITH s AS (SELECT {_KEY}, count(*) AS n FROM silver_sales GROUP BY ALL),
+f AS (SELECT {_KEY}, count(*) AS n FROM fact_real_estate GROUP BY ALL),
+j AS (SELECT s.n AS sn, f.n AS fn FROM s FULL OUTER JOIN f
+      ON s.serial_number IS NOT DISTINCT FROM f.serial_number AND s.list_year IS NOT DISTINCT FROM f.list_year
+      AND s.date_recorded IS NOT DISTINCT FROM f.date_recorded)
+SELECT CAST(coalesce(sum(sn), 0) AS BIGINT) AS silver_rows, CAST(coalesce(sum(fn), 0) AS BIGINT) AS fact_rows,
+  CAST(count(sn) AS BIGINT) AS silver_keys, CAST(count(fn) AS BIGINT) AS fact_keys,
+  CAST(count_if(sn IS NOT NULL AND fn IS NULL) AS BIGINT) AS silver_only_keys,
+  CAST(count_if(fn IS NOT NULL AND sn IS NULL) AS BIGINT) AS fact_only_keys
+FROM j
+"""
+SILVER_FACT_DRIFT_SQL = f"""
+SELECT * FROM (
+  SELECT s.serial_number, s.list_year, s.date_recorded, s.town AS silver_town, f.town AS fact_town,
+    list_filter([{", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in DRIFT_COLUMNS)}],
+      lambda x: x IS NOT NULL) AS changed
+  FROM silver_sales s JOIN fact_real_estate f ON s.serial_number = f.serial_number
+    AND s.list_year = f.list_year AND s.date_recorded = f.date_recorded) d
+WHERE len(changed) > 0
+"""
+FACT_RATIO_AUDIT_SQL = f"""
+SELECT * FROM (SELECT {_KEY}, sales_ratio, {sales.sql_ratio()} AS expected_ratio FROM fact_real_estate) f
+WHERE sales_ratio IS DISTINCT FROM expected_ratio
+"""
+DISTINCT_TYPE_PAIRS_SQL = "SELECT property_type, residential_type, count(*) AS rows FROM silver_sales GROUP BY 1, 2"

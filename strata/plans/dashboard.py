@@ -121,3 +121,47 @@ def yearly_from_bronze_rows(bronze: DataFrame) -> DataFrame:
 def yearly_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship slice: raw bronze to the yearly dashboard measures."""
     return yearly_from_bronze_rows(read_table(spark, tables_dir, "bronze_sales"))
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ------------------------------
+_YEAR = "CAST(year(date_recorded) AS BIGINT)"
+CATEGORISED_SQL = """
+SELECT f.utid, f.serial_number, f.list_year, f.date_recorded, f.town, f.address, f.property_id,
+  f.assessed_value, f.sale_amount, f.sales_ratio, d.property_type, d.residential_type
+FROM fact_real_estate f JOIN dim_property d ON f.property_id = d.property_id
+WHERE d.property_type IS NOT NULL AND d.residential_type IS NOT NULL
+  AND d.property_type <> 'unspecified' AND d.residential_type <> 'unspecified'
+"""
+STAR_JOIN_SQL = """
+SELECT f.utid, f.serial_number, f.list_year, f.date_recorded, f.town, f.address, f.property_id,
+  f.assessed_value, f.sale_amount, f.sales_ratio, d.property_type, d.residential_type
+FROM fact_real_estate f JOIN dim_property d ON f.property_id = d.property_id
+"""
+YEARLY_SUMMARY_SQL = (f"SELECT {_YEAR} AS recorded_year, {sales.sql_measures('listing_freq')} "
+                      "FROM fact_real_estate GROUP BY 1")
+TYPE_SUMMARY_SQL = (f"SELECT property_type, residential_type, {sales.sql_measures('sales_frequency')} "
+                    f"FROM ({CATEGORISED_SQL}) c GROUP BY 1, 2")
+TOWN_SUMMARY_SQL = f"SELECT town, {sales.sql_measures('listing_freq')} FROM fact_real_estate GROUP BY 1"
+TOP_TOWNS_SQL = f"""
+SELECT rank, town, listing_freq, avg_assessed_value, avg_sale_amount, avg_sales_ratio FROM (
+  SELECT CAST(row_number() OVER (ORDER BY avg_assessed_value DESC NULLS LAST,
+    avg_sale_amount DESC NULLS LAST, town ASC NULLS LAST) AS BIGINT) AS rank, *
+  FROM ({TOWN_SUMMARY_SQL}) t) WHERE rank <= 10
+"""
+TYPE_MARGINALS_SQL = f"""
+SELECT 'property_type' AS level, property_type AS member, {sales.sql_measures('sales_frequency')}
+FROM ({CATEGORISED_SQL}) c GROUP BY property_type
+UNION ALL
+SELECT 'residential_type' AS level, residential_type AS member, {sales.sql_measures('sales_frequency')}
+FROM ({CATEGORISED_SQL}) c GROUP BY residential_type
+"""
+YEARLY_TYPE_SUMMARY_SQL = (f"SELECT {_YEAR} AS recorded_year, property_type, "
+                           f"{sales.sql_measures('sales_frequency')} FROM ({CATEGORISED_SQL}) c GROUP BY 1, 2")
+TOWN_YEAR_SUMMARY_SQL = (f"SELECT town, {_YEAR} AS recorded_year, {sales.sql_measures('listing_freq')} "
+                         "FROM fact_real_estate GROUP BY 1, 2")
+YEARLY_FROM_BRONZE_SQL = f"""
+SELECT {_YEAR} AS recorded_year, {sales.sql_measures('listing_freq')}
+FROM (SELECT date_recorded, assessed_value, sale_amount, {sales.sql_ratio()} AS sales_ratio
+      FROM ({sales.KEPT_SQL}) k) r
+GROUP BY 1
+"""

@@ -182,3 +182,59 @@ def pending_page_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = latest_per_key(kept, sales.MERGE_KEY, order)
     return classify_keys(read_table(spark, tables_dir, "silver_sales"), source, sales.MERGE_KEY,
                          sales.SILVER_TRACKED)
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ------------------------------
+_IS_ARRAY = ("(CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body) "
+             "THEN json_type(body) = 'ARRAY' ELSE false END)")
+_IS_RECORDS = (f"(CASE WHEN {_IS_ARRAY} THEN coalesce(list_bool_and(list_transform("
+               "json_extract(body, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true) ELSE false END)")
+QUARANTINED_PAGES_SQL = f"""
+SELECT endpoint, fetched_at, page_offset, http_status, received_at,
+  CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+       WHEN body IS NULL THEN 'no_body' ELSE 'bad_json' END AS reason,
+  CAST(length(body) AS BIGINT) AS body_chars
+FROM api_pages
+WHERE NOT {_IS_RECORDS}
+"""
+_PAGE_STATUS_SQL = f"""
+SELECT endpoint, fetched_at, page_offset, count(*) AS attempts,
+  coalesce(bool_or(ok), false) AS readable,
+  CAST(max(CASE WHEN last_ok = 1 THEN n END) AS BIGINT) AS records,
+  count_if(http_status IS NULL OR http_status <> 200) AS failed,
+  count_if(http_status = 200 AND NOT ok) AS unreadable
+FROM (
+  SELECT *, CASE WHEN ok THEN row_number() OVER (PARTITION BY endpoint, fetched_at, page_offset, ok
+                                                ORDER BY received_at DESC, n DESC) END AS last_ok
+  FROM (SELECT *, coalesce({_IS_ARRAY}, false) AS ok,
+               CASE WHEN {_IS_ARRAY} THEN json_array_length(body) END AS n
+        FROM api_pages) p) q
+GROUP BY endpoint, fetched_at, page_offset
+"""
+PAGE_ROW_COUNTS_SQL = f"""
+SELECT endpoint, fetched_at, page_offset, attempts, readable, records,
+  CASE WHEN readable THEN CAST(sum(CASE WHEN readable THEN records END) OVER (
+    PARTITION BY endpoint, fetched_at ORDER BY page_offset
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) END AS running_total
+FROM ({_PAGE_STATUS_SQL}) s
+"""
+_COMPLETE_RUNS_SQL = """
+WITH ok AS (SELECT * FROM api_pages WHERE http_status = 200),
+ends AS (SELECT endpoint, fetched_at, min(page_offset) AS end_offset FROM ok
+         WHERE regexp_full_match(body, '\\s*\\[\\s*\\]\\s*') GROUP BY ALL),
+lim AS (SELECT e.*, (SELECT min(page_limit) FROM ok o WHERE o.endpoint = e.endpoint
+          AND o.fetched_at = e.fetched_at AND o.page_offset = e.end_offset) AS lim FROM ends e)
+SELECT l.endpoint, l.fetched_at FROM lim l
+WHERE (SELECT count(DISTINCT page_offset) FROM ok o WHERE o.endpoint = l.endpoint AND o.fetched_at = l.fetched_at
+       AND o.page_offset >= 0 AND o.page_offset < l.end_offset AND o.page_offset % l.lim = 0)
+      = ceil(l.end_offset / l.lim)
+"""
+FAILED_FETCH_REPORT_SQL = f"""
+WITH s AS ({_PAGE_STATUS_SQL}), done AS ({_COMPLETE_RUNS_SQL})
+SELECT s.endpoint, s.fetched_at, count(*) AS pages, CAST(sum(failed) AS BIGINT) AS failed_requests,
+  CAST(sum(unreadable) AS BIGINT) AS unreadable, CAST(coalesce(sum(records), 0) AS BIGINT) AS records,
+  max(page_offset) AS last_offset,
+  bool_or(d.endpoint IS NOT NULL) AS complete
+FROM s LEFT JOIN done d ON s.endpoint = d.endpoint AND s.fetched_at = d.fetched_at
+GROUP BY s.endpoint, s.fetched_at
+"""

@@ -125,3 +125,44 @@ def duplicate_ingestion_report(spark: SparkSession, tables_dir: str) -> DataFram
         F.count_if(F.col("_first") < F.col("run_date")).cast("long").alias("seen_before"))
     return per_run.select("run_date", "rows", "distinct_sales",
                           (F.col("rows") - F.col("distinct_sales")).alias("repeated_rows"), "seen_before")
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ------------------------------
+CLEAN_TOWN_NAMES_SQL = f"SELECT town, {sales.sql_clean('town')} AS town_clean, count(*) AS rows FROM bronze_sales GROUP BY town"
+TOWN_NAME_VARIANTS_SQL = f"""
+SELECT town_clean, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(rows) AS BIGINT) AS rows,
+  arg_min(town, (-rows, town)) AS main_spelling, max(rows) / sum(rows) AS main_share
+FROM ({CLEAN_TOWN_NAMES_SQL}) c WHERE town IS NOT NULL
+GROUP BY town_clean HAVING count(*) >= 2
+"""
+CATEGORY_NORMALIZATION_SQL = f"""
+SELECT propertytype, residentialtype, {sales.sql_category('propertytype')} AS property_type,
+  {sales.sql_category('residentialtype')} AS residential_type, count(*) AS rows
+FROM bronze_sales GROUP BY propertytype, residentialtype
+"""
+_PARSERS_SQL = {"serialnumber": sales.sql_whole, "listyear": sales.sql_whole, "daterecorded": sales.sql_date,
+                "assessedvalue": sales.sql_decimal, "saleamount": sales.sql_decimal,
+                "salesratio": sales.sql_decimal}
+UNPARSEABLE_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS field, {c} AS value, count(*) AS rows FROM bronze_sales "
+    f"WHERE {c} IS NOT NULL AND ({parse(c)}) IS NULL GROUP BY {c}"
+    for c, parse in _PARSERS_SQL.items())
+BRONZE_NULL_TOKEN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count_if({c} IS NULL) AS null_rows, "
+    f"count_if({c} = 'nan') AS nan_rows, count_if({c} = 'None') AS none_rows, "
+    f"count_if(regexp_full_match({c}, ' *')) AS empty_rows FROM bronze_sales"
+    for c in sales.BRONZE_COLUMNS)
+BRONZE_SCHEMA_EVOLUTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {sales.sql_run_date()} AS run_date, count(*) AS rows, "
+    f"count({c}) AS filled_rows FROM bronze_sales GROUP BY 2"
+    for c in sales.RECORD_FIELDS)
+DUPLICATE_INGESTION_REPORT_SQL = f"""
+WITH per_sale AS (
+  SELECT {sales.sql_run_date()} AS run_date, serialnumber, listyear, daterecorded, town, count(*) AS n
+  FROM bronze_sales GROUP BY ALL),
+firsts AS (SELECT *, min(run_date) OVER (PARTITION BY serialnumber, listyear, daterecorded, town) AS first_run
+           FROM per_sale)
+SELECT run_date, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_sales,
+  CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows, count_if(first_run < run_date) AS seen_before
+FROM firsts GROUP BY run_date
+"""

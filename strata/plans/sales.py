@@ -238,3 +238,121 @@ def fact_measures(rows: DataFrame) -> DataFrame:
 
 def recorded_year(c: str = "date_recorded") -> Column:
     return F.year(c).cast("long")
+
+
+# -- reference SQL (DuckDB dialect) ---------------------------------------------------
+# The same typing, rules and keys written as SQL over tables registered under
+# their names, used by the tests to check the DataFrame jobs independently.
+
+
+def sql_whole(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+
+def sql_decimal(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+def sql_date(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match(left({x}, 10), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime(left({x}, 10), '%Y-%m-%d') AS DATE) END")
+
+
+def sql_clean(x: str) -> str:
+    return f"trim(regexp_replace(lower({x}), '[^a-z0-9 ]', '', 'g'))"
+
+
+def sql_category(x: str) -> str:
+    return f"lower(trim(coalesce({x}, '{UNSPECIFIED}')))"
+
+
+def sql_round(x: str, places: int) -> str:
+    """Half away from zero on the value's decimal text, as the DataFrame jobs round."""
+    return (f"CAST(coalesce(round(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)), {places}), "
+            f"round({x}, {places})) AS DOUBLE)")
+
+
+def sql_ratio(a: str = "assessed_value", s: str = "sale_amount") -> str:
+    return sql_round(f"(CASE WHEN {s} <> 0 THEN {a} / {s} END)", 3)
+
+
+def sql_key(*parts: str) -> str:
+    """The 64-bit key of :func:`strata.functions.keys.fingerprint64` in SQL."""
+    enc = " || ".join(
+        f"(CASE WHEN {p} IS NULL THEN 'n' ELSE 'v' || CAST(strlen(CAST({p} AS VARCHAR)) AS VARCHAR)"
+        f" || ':' || CAST({p} AS VARCHAR) END)" for p in parts)
+    u = f"CAST(CAST('0x' || left(md5({enc}), 16) AS UBIGINT) AS HUGEINT)"
+    return f"CAST(CASE WHEN {u} >= 9223372036854775808 THEN {u} - 18446744073709551616 ELSE {u} END AS BIGINT)"
+
+
+def sql_run_date(x: str = "ingestion_timestamp") -> str:
+    return sql_date(x)
+
+
+# Bronze parsed once: typed columns plus the unrounded measures the rules test.
+PARSED_BRONZE_SQL = f"""
+SELECT *,
+  {sql_whole('serialnumber')} AS serial_number,
+  {sql_whole('listyear')} AS list_year,
+  {sql_date('daterecorded')} AS date_recorded,
+  {sql_clean('town')} AS town_clean,
+  {sql_clean('address')} AS address_clean,
+  {sql_decimal('assessedvalue')} AS assessed_raw,
+  {sql_decimal('saleamount')} AS sale_raw,
+  {sql_decimal('salesratio')} AS ratio_raw,
+  {sql_category('propertytype')} AS property_type,
+  {sql_category('residentialtype')} AS residential_type,
+  {sql_run_date()} AS run_date
+FROM bronze_sales
+"""
+
+# The silver rules over parsed bronze, each TRUE when the rule holds.
+RULES_SQL = {
+    "assessed_range": "coalesce(assessed_raw BETWEEN 2000 AND 2250000, false)",
+    "sale_range": "coalesce(sale_raw BETWEEN 2000 AND 3050000, false)",
+    "ratio_range": "coalesce(ratio_raw BETWEEN 0 AND 1.4, false)",
+    "date_window": "coalesce(date_recorded BETWEEN DATE '2001-01-01' AND DATE '2025-01-01', false)",
+    "year_order": "coalesce(list_year <= year(date_recorded), false)",
+    "serial_number": "serial_number IS NOT NULL",
+}
+ALL_RULES_SQL = " AND ".join(RULES_SQL.values())
+
+# Kept bronze rows, typed as silver stores them, with the stamp and run date.
+KEPT_SQL = f"""
+SELECT serial_number, list_year, date_recorded, town_clean AS town, address_clean AS address,
+  {sql_round('assessed_raw', 2)} AS assessed_value, {sql_round('sale_raw', 2)} AS sale_amount,
+  {sql_round('ratio_raw', 3)} AS sales_ratio, property_type, residential_type,
+  ingestion_timestamp, run_date
+FROM ({PARSED_BRONZE_SQL}) p
+WHERE {ALL_RULES_SQL}
+"""
+
+# One newest kept row per merge key.
+LATEST_SQL = f"""
+SELECT serial_number, list_year, date_recorded, town, address, assessed_value, sale_amount,
+  sales_ratio, property_type, residential_type, ingestion_timestamp
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY serial_number, list_year, date_recorded
+    ORDER BY TRY_CAST(ingestion_timestamp AS TIMESTAMPTZ) DESC NULLS LAST,
+      town ASC NULLS FIRST, address ASC NULLS FIRST, assessed_value ASC NULLS FIRST,
+      sale_amount ASC NULLS FIRST, sales_ratio ASC NULLS FIRST, property_type ASC NULLS FIRST,
+      residential_type ASC NULLS FIRST, ingestion_timestamp ASC NULLS FIRST) AS rn
+  FROM ({KEPT_SQL}) k
+) WHERE rn = 1
+"""
+
+
+def sql_exact_mean(x: str, places: int = 2) -> str:
+    """Exact mean of the values' 6-place decimal forms, rounded half away from zero."""
+    k = f"sum(CAST(CAST({x} AS DECIMAL(24, 6)) * 1000000 AS HUGEINT))"
+    n = f"count({x})"
+    return (f"CASE WHEN {n} > 0 THEN CAST(sign({k}) * ((abs({k}) * {2 * 10 ** places} + {n} * 1000000) "
+            f"// ({n} * 2000000)) AS DOUBLE) / {10 ** places} END")
+
+
+def sql_measures(count_name: str) -> str:
+    return (f"count(*) AS {count_name}, {sql_exact_mean('assessed_value')} AS avg_assessed_value, "
+            f"{sql_exact_mean('sale_amount')} AS avg_sale_amount, "
+            f"{sql_exact_mean('sales_ratio')} AS avg_sales_ratio")

@@ -198,3 +198,93 @@ def approx_distinct_sales_per_year(spark: SparkSession, tables_dir: str) -> Data
         F.approx_count_distinct(F.struct(*sales.MERGE_KEY), 0.01).alias("approx_sales"))
     return per_year.select("recorded_year", "rows",
                            F.least("approx_sales", "rows").cast("long").alias("approx_sales"))
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ------------------------------
+_KEY = "serial_number, list_year, date_recorded"
+_KEY_EQ = " AND ".join(f"a.{k} = b.{k}" for k in sales.MERGE_KEY)
+_BRONZE_COLS = ", ".join(sales.BRONZE_COLUMNS)
+
+REJECT_ROWS_SQL = f"""
+SELECT {_BRONZE_COLS}, list_filter([{", ".join(
+    f"CASE WHEN NOT ({cond}) THEN '{name}' END" for name, cond in sales.RULES_SQL.items())}],
+  lambda x: x IS NOT NULL) AS reasons
+FROM ({sales.PARSED_BRONZE_SQL}) p
+WHERE NOT ({sales.ALL_RULES_SQL})
+"""
+REJECT_SUMMARY_SQL = "WITH c AS (SELECT count(*) AS n, " + ", ".join(
+    f"count_if(NOT ({cond})) AS r_{name}" for name, cond in sales.RULES_SQL.items()
+) + f", count_if(NOT ({sales.ALL_RULES_SQL})) AS r_any FROM ({sales.PARSED_BRONZE_SQL}) p)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS rule, CAST(r_{name} AS BIGINT) AS rejected, "
+        f"CASE WHEN n > 0 THEN CAST(r_{name} AS DOUBLE) / n END AS rate FROM c"
+        for name in list(sales.RULES_SQL) + ["any"])
+DEDUP_LATEST_SQL = sales.LATEST_SQL
+MERGE_KEY_CONFLICTS_SQL = f"""
+SELECT run_date, {_KEY}, count(*) AS versions,
+  CAST(count(DISTINCT town) + max(CASE WHEN town IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS towns
+FROM (SELECT DISTINCT run_date, {_KEY}, {", ".join(sales.SILVER_TRACKED)} FROM ({sales.KEPT_SQL}) k) v
+GROUP BY run_date, {_KEY} HAVING count(*) >= 2
+"""
+_DIFF_NAMES = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sales.SILVER_TRACKED)
+_ANY_DIFF = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in sales.SILVER_TRACKED)
+DETECT_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT a.serial_number, a.list_year, a.date_recorded, a.town,
+    list_filter([{_DIFF_NAMES}], lambda x: x IS NOT NULL) AS changed
+  FROM silver_sales a JOIN ({sales.LATEST_SQL}) b ON {_KEY_EQ}) d
+WHERE len(changed) > 0
+"""
+MERGE_CLASSIFICATION_SQL = f"""
+WITH j AS (
+  SELECT coalesce(a.serial_number, b.serial_number) AS serial_number,
+    coalesce(a.list_year, b.list_year) AS list_year, coalesce(a.date_recorded, b.date_recorded) AS date_recorded,
+    a._t IS NOT NULL AS in_t, b._s IS NOT NULL AS in_s,
+    a._t IS NOT NULL AND b._s IS NOT NULL AND ({_ANY_DIFF}) AS diff
+  FROM (SELECT *, true AS _t FROM silver_sales) a
+  FULL OUTER JOIN (SELECT *, true AS _s FROM ({sales.LATEST_SQL}) l) b ON {_KEY_EQ}),
+k AS (SELECT {_KEY}, bool_or(in_t) AS in_t, bool_or(in_s) AS in_s, bool_or(diff) AS diff FROM j GROUP BY {_KEY}),
+s AS (SELECT CASE WHEN NOT in_t THEN 'new' WHEN NOT in_s THEN 'target_only'
+                  WHEN diff THEN 'changed' ELSE 'unchanged' END AS status FROM k)
+SELECT st.status, CAST(coalesce(c.keys, 0) AS BIGINT) AS keys
+FROM (VALUES ('new'), ('changed'), ('unchanged'), ('target_only')) st(status)
+LEFT JOIN (SELECT status, count(*) AS keys FROM s GROUP BY status) c ON st.status = c.status
+"""
+WITHDRAWN_SALES_SQL = f"""
+SELECT a.* FROM silver_sales a
+WHERE NOT EXISTS (
+  SELECT 1 FROM ({sales.KEPT_SQL}) b
+  WHERE b.run_date = (SELECT max({sales.sql_run_date()}) FROM bronze_sales) AND {_KEY_EQ})
+"""
+LATE_ARRIVALS_SQL = f"""
+SELECT {_KEY}, min(run_date) AS first_seen, CAST(datediff('day', date_recorded, min(run_date)) AS BIGINT) AS lag_days
+FROM ({sales.KEPT_SQL}) k GROUP BY {_KEY}
+"""
+_SAME = " AND ".join(f"c.{x} IS NOT DISTINCT FROM p.{x}" for x in sales.SILVER_TRACKED)
+RUN_OVER_RUN_CHANGES_SQL = f"""
+WITH per_run AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_date, {_KEY}
+      ORDER BY TRY_CAST(ingestion_timestamp AS TIMESTAMPTZ) DESC NULLS LAST, town ASC NULLS FIRST,
+        address ASC NULLS FIRST, assessed_value ASC NULLS FIRST, sale_amount ASC NULLS FIRST,
+        sales_ratio ASC NULLS FIRST, property_type ASC NULLS FIRST, residential_type ASC NULLS FIRST,
+        ingestion_timestamp ASC NULLS FIRST) AS rn
+    FROM ({sales.KEPT_SQL}) k) WHERE rn = 1),
+runs AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS idx
+         FROM (SELECT DISTINCT {sales.sql_run_date()} AS run_date FROM bronze_sales) WHERE run_date IS NOT NULL),
+cur AS (SELECT r.idx, p.* FROM per_run p JOIN runs r ON p.run_date = r.run_date),
+j AS (
+  SELECT coalesce(c.idx, p.idx + 1) AS idx, c.idx IS NOT NULL AS in_c, p.idx IS NOT NULL AS in_p,
+    coalesce({_SAME}, false) AS same
+  FROM cur c FULL OUTER JOIN cur p ON c.idx = p.idx + 1 AND c.serial_number = p.serial_number
+    AND c.list_year = p.list_year AND c.date_recorded = p.date_recorded),
+n AS (
+  SELECT idx, count_if(in_c AND NOT in_p) AS new_keys, count_if(in_p AND NOT in_c) AS dropped_keys,
+    count_if(in_c AND in_p AND NOT same) AS changed_keys, count_if(in_c AND in_p AND same) AS unchanged_keys
+  FROM j GROUP BY idx)
+SELECT r.run_date, CAST(coalesce(n.new_keys, 0) AS BIGINT) AS new_keys,
+  CAST(coalesce(n.dropped_keys, 0) AS BIGINT) AS dropped_keys,
+  CAST(coalesce(n.changed_keys, 0) AS BIGINT) AS changed_keys,
+  CAST(coalesce(n.unchanged_keys, 0) AS BIGINT) AS unchanged_keys
+FROM runs r LEFT JOIN n ON r.idx = n.idx WHERE r.idx > 1
+"""

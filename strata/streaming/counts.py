@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.measures import finish_measures, mean_measures
 from strata.operators.quality import passes_all
 from strata.plans import sales
 from strata.plans.catalog import table_path
@@ -60,15 +61,9 @@ def stream_yearly_from_bronze(spark: SparkSession, tables_dir: str, folder: str
     store = TableStore(spark, folder)
     bronze = stream_table(spark, bronze_path or table_path(tables_dir, "bronze_sales"), max_files)
     rows = sales.fact_measures(sales.kept_sales(bronze))
-    sums = rows.groupBy(sales.recorded_year().alias("recorded_year")).agg(
-        F.count(F.lit(1)).alias("listing_freq"),
-        F.avg("assessed_value").alias("a"), F.avg("sale_amount").alias("s"),
-        F.avg("sales_ratio").alias("r"))
+    sums = rows.groupBy(sales.recorded_year().alias("recorded_year")).agg(*mean_measures("listing_freq"))
 
     def finish(b: DataFrame) -> DataFrame:
-        return b.select("recorded_year", F.col("listing_freq").cast("long"),
-                        F.round("a", 2).alias("avg_assessed_value"),
-                        F.round("s", 2).alias("avg_sale_amount"),
-                        F.round("r", 2).alias("avg_sales_ratio"))
+        return finish_measures(b, ["recorded_year"], "listing_freq")
 
     return stream_counts(spark, sums, store, "yearly_summary", finish, "yearly", folder)

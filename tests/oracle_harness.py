@@ -1,0 +1,37 @@
+"""Run a reference SQL text in DuckDB over the parquet tables of a folder."""
+
+import datetime as dt
+import math
+from pathlib import Path
+
+import duckdb
+
+TABLES = ["api_pages", "bronze_sales", "silver_sales", "dim_property", "fact_real_estate",
+          "orders", "customer", "nation"]
+
+
+def run_sql(folder: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        p = Path(folder) / f"{t}.parquet"
+        if p.exists():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    return con.execute(sql).fetchall()
+
+
+def norm_value(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(norm_value(x) for x in v)
+    return v
+
+
+def norm_rows(rows) -> list[tuple]:
+    out = [tuple(norm_value(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
