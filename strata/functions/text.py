@@ -16,9 +16,12 @@ def clean_text(c: Column | str) -> Column:
     """Lower-case, delete every character outside ``a-z``, ``0-9`` and space, trim.
 
     Accented letters and punctuation are deleted rather than replaced, inner runs
-    of spaces are kept and NULL stays NULL.
+    of spaces are kept and NULL stays NULL. Most values hold nothing to delete,
+    so a match test (cheap) guards the replacement (several times dearer).
     """
-    return F.trim(F.regexp_replace(F.lower(_col(c)), "[^a-z0-9 ]", ""))
+    low = F.lower(_col(c))
+    kept = F.when(low.rlike("^[a-z0-9 ]*$"), low).otherwise(F.regexp_replace(low, "[^a-z0-9 ]+", ""))
+    return F.trim(kept)
 
 
 def default_category(c: Column | str, default: str = "unspecified") -> Column:

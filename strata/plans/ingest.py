@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import normalize_key_column
 from strata.operators.dedup import latest_per_key
-from strata.operators.joins import broadcast_if_small
 from strata.operators.merge import classify_keys
 from strata.plans import sales
 from strata.plans.catalog import open_store, read_table
@@ -80,7 +79,7 @@ def failed_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("unreadable").cast("long").alias("unreadable"),
         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"),
         F.max("page_offset").alias("last_offset"))
-    done = broadcast_if_small(pg.complete_runs(pages).select(*pg.RUN, F.lit(True).alias("complete")))
+    done = pg.complete_runs(pages).select(*pg.RUN, F.lit(True).alias("complete"))
     return per_run.join(done, pg.RUN, "left").withColumn(
         "complete", F.coalesce("complete", F.lit(False)))
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.operators.dedup import latest_per_key
-from strata.operators.joins import broadcast_if_small
 from strata.operators.merge import changed_rows, classify_keys, scd1_merge
 from strata.functions.parse import parse_instant
 from strata.plans import sales
@@ -157,8 +156,9 @@ def run_over_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = _bronze(spark, tables_dir)
     runs = (bronze.select(sales.ingestion_run().alias("run_date")).where(F.col("run_date").isNotNull())
             .distinct())
+    # A handful of runs: numbering them in one task is fine, and adaptive
+    # execution broadcasts the table from its runtime size.
     runs = runs.withColumn("idx", F.row_number().over(Window.orderBy("run_date")))
-    runs = broadcast_if_small(runs)
     rows = sales.kept_sales(bronze, [F.col(sales.INGESTION_STAMP), sales.ingestion_run().alias("run_date")])
     order = sales.newest_first(parse_instant(sales.INGESTION_STAMP)) + [
         F.col(sales.INGESTION_STAMP).asc_nulls_first()]

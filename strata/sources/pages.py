@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import normalize_key
-from strata.operators.joins import broadcast_if_small
 
 RUN = ["endpoint", "fetched_at"]
 PAGE = RUN + ["page_offset"]
@@ -76,8 +75,8 @@ def complete_runs(pages: DataFrame) -> DataFrame:
         F.min(F.struct("page_offset", "page_limit")).alias("_end"))
     ends = ends.select(*RUN, F.col("_end.page_offset").alias("end_offset"),
                        F.col("_end.page_limit").alias("limit"))
-    small_ends = broadcast_if_small(ends)
-    covered = (ok.join(small_ends, RUN)
+    # One row per fetch run: adaptive execution sees its real size and broadcasts it.
+    covered = (ok.join(ends, RUN)
                .where((F.col("page_offset") >= 0) & (F.col("page_offset") < F.col("end_offset"))
                       & (F.col("page_offset") % F.col("limit") == 0))
                .groupBy(*RUN).agg(F.count_distinct("page_offset").alias("covered")))
@@ -102,7 +101,7 @@ def last_delivery(pages: DataFrame, usable: Column) -> DataFrame:
 
 def landable_pages(pages: DataFrame) -> DataFrame:
     """For complete runs only: per offset the last-received status-200 record array."""
-    runs = broadcast_if_small(complete_runs(pages).select(*RUN))
+    runs = complete_runs(pages).select(*RUN)
     parsed = with_records(pages.join(runs, RUN, "left_semi"))
     return last_delivery(parsed, ok_status() & F.col("records").isNotNull())
 
