@@ -91,40 +91,50 @@ def scd1_merge(
 
     Target rows sharing a key are each treated so. The output has the target's
     columns in the target's order.
+
+    The plan is a left outer join of the target to the source, which holds one
+    row per key, plus a left anti join of the source to the target's distinct
+    keys. Neither buffers more than one source row per key, and adaptive
+    execution can split a target key that holds a large share of the rows.
     """
     cols = target.columns
-    t = target.withColumn("_in_t", F.lit(True)).alias("t")
+    src_cols = set(source.columns)
     s = presence_marker(source, keys, unique=require_unique_source).alias("s")
-    j = t.join(s, _key_on(keys), "full_outer")
-
-    in_t = F.col("t._in_t").isNotNull()
+    t = target.alias("t")
+    j = t.join(s, _key_on(keys), "left_outer")
     in_s = F.col("s._in_s").isNotNull()
-    changed = in_t & in_s & any_differs("t", "s", compare, null_safe)
-    src_cols = set(source.columns)
-
-    def new_value(c: str) -> Column:
-        src = F.col(f"s.{c}") if c in src_cols else F.lit(None)
-        if c == stamp and stamp_value is not None:
-            ins = stamp_value if stamp_on_insert else src
-            upd = stamp_value
-        else:
-            ins = src
-            upd = src if c in update else F.col(f"t.{c}")
-        return (F.when(~in_t, ins).when(changed, upd).otherwise(F.col(f"t.{c}"))
-                .cast(target.schema[c].dataType))
+    changed = in_s & any_differs("t", "s", compare, null_safe)
 
-    # Key columns come from whichever side is present.
     values = {}
     for c in cols:
         if c in keys:
-            values[c] = F.coalesce(F.col(f"t.{c}"), F.col(f"s.{c}"))
+            values[c] = F.col(f"t.{c}")
+        elif c == stamp and stamp_value is not None:
+            values[c] = F.when(changed, stamp_value).otherwise(F.col(f"t.{c}"))
+        elif c in update and c in src_cols:
+            values[c] = F.when(changed, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
         else:
-            values[c] = new_value(c)
+            values[c] = F.col(f"t.{c}")
     if derived:
         for name, fn in derived.items():
             fresh = fn(lambda c: values[c])
             values[name] = F.when(changed, fresh).otherwise(values[name])
-    return j.select(*[values[c].alias(c) for c in cols])
+    kept = j.select(*[values[c].cast(target.schema[c].dataType).alias(c) for c in cols])
+
+    target_keys = target.select(*keys).distinct()
+    fresh_rows = s.join(target_keys.alias("k"), [F.col(f"s.{k}") == F.col(f"k.{k}") for k in keys],
+                        "left_anti")
+
+    def inserted(c: str) -> Column:
+        if c == stamp and stamp_value is not None and stamp_on_insert:
+            v = stamp_value
+        elif c in src_cols:
+            v = F.col(f"s.{c}")
+        else:
+            v = F.lit(None)
+        return v.cast(target.schema[c].dataType).alias(c)
+
+    return kept.unionByName(fresh_rows.select(*[inserted(c) for c in cols]))
 
 
 def classify_keys(
@@ -139,24 +149,28 @@ def classify_keys(
     ``new``: source only; ``target_only``: target only; ``changed``: both, and
     some target row of the key differs from the source row; ``unchanged``: both,
     no difference. All four statuses appear, with 0 keys if need be.
+
+    Target rows are first collapsed to distinct versions, then left-joined to the
+    source (one row per key); new keys come from an anti join.
     """
-    t = target.select(*keys, *compare).withColumn("_in_t", F.lit(True)).alias("t")
+    versions = target.select(*keys, *compare).distinct().alias("t")
     s = source.select(*keys, *compare).withColumn("_in_s", F.lit(True)).alias("s")
-    j = t.join(s, _key_on(keys), "full_outer").select(
-        *[F.coalesce(F.col(f"t.{k}"), F.col(f"s.{k}")).alias(k) for k in keys],
-        F.col("t._in_t").isNotNull().alias("in_t"),
+    j = versions.join(s, _key_on(keys), "left_outer").select(
+        *[F.col(f"t.{k}").alias(k) for k in keys],
         F.col("s._in_s").isNotNull().alias("in_s"),
-        (F.col("t._in_t").isNotNull() & F.col("s._in_s").isNotNull()
-         & any_differs("t", "s", compare, null_safe)).alias("diff"),
-    )
-    per_key = j.groupBy(*keys).agg(
-        F.bool_or("in_t").alias("in_t"), F.bool_or("in_s").alias("in_s"),
-        F.bool_or("diff").alias("diff"))
-    status = (F.when(~F.col("in_t"), "new").when(~F.col("in_s"), "target_only")
-              .when(F.col("diff"), "changed").otherwise("unchanged"))
-    counts = per_key.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("keys"))
+        (F.col("s._in_s").isNotNull() & any_differs("t", "s", compare, null_safe)).alias("diff"))
+    per_key = j.groupBy(*keys).agg(F.bool_or("in_s").alias("in_s"), F.bool_or("diff").alias("diff"))
+    status = (F.when(~F.col("in_s"), "target_only").when(F.col("diff"), "changed")
+              .otherwise("unchanged"))
+    known = per_key.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("keys"))
+    fresh = (s.join(versions.select(*keys).distinct().alias("k"),
+                    [F.col(f"s.{k}") == F.col(f"k.{k}") for k in keys], "left_anti")
+             .select(*[F.col(f"s.{k}") for k in keys]).distinct()
+             .agg(F.count(F.lit(1)).alias("keys")).select(F.lit("new").alias("status"), "keys"))
+    counts = known.unionByName(fresh)
     spark = target.sparkSession
     all_statuses = spark.createDataFrame([(x,) for x in STATUSES], "status string")
+    # At most four rows, so the broadcast is bounded by construction.
     return (all_statuses.join(F.broadcast(counts), "status", "left")
             .select("status", F.coalesce("keys", F.lit(0)).cast("long").alias("keys")))
 

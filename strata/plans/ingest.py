@@ -60,14 +60,38 @@ def page_status(pages: DataFrame) -> DataFrame:
     ).withColumn("records", F.col("_last.n_elements").cast("long")).drop("_last")
 
 
+# Pages per bucket of a running total; a run's buckets are summed in one small window.
+PAGES_PER_BUCKET = 4096
+
+
+def running_totals(per_page: DataFrame, value: str, out: str) -> DataFrame:
+    """Running sum of ``value`` over each fetch run in offset order, split into buckets.
+
+    A run can hold a large share of all pages, so the sum is not one window over
+    the run: pages are grouped into offset buckets, bucket totals are prefix-summed
+    (one row per bucket), and each bucket is summed on its own.
+    """
+    span = F.col("page_limit").cast("long") * PAGES_PER_BUCKET
+    b = per_page.withColumn("_bucket", F.floor(F.col("page_offset") / span))
+    totals = b.groupBy(*pg.RUN, "_bucket").agg(F.sum(value).alias("_bt"))
+    before = (Window.partitionBy(*pg.RUN).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prefix = totals.select(*pg.RUN, "_bucket", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_before"))
+    inside = (Window.partitionBy(*pg.RUN, "_bucket").orderBy("page_offset")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (b.withColumn("_inside", F.sum(value).over(inside)).join(prefix, [*pg.RUN, "_bucket"])
+            .withColumn(out, F.col("_before") + F.col("_inside")).drop("_bucket", "_before", "_inside"))
+
+
 def page_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts, readability, record count and running total of each requested page."""
-    per_page = page_status(_pages(spark, tables_dir))
-    w = (Window.partitionBy(*pg.RUN).orderBy("page_offset")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = F.sum(F.when(F.col("readable"), F.col("records"))).over(w)
-    return per_page.select(*pg.PAGE, F.col("attempts").cast("long"), "readable", "records",
-                           F.when(F.col("readable"), running).cast("long").alias("running_total"))
+    pages = _pages(spark, tables_dir)
+    limits = pages.groupBy(*pg.PAGE).agg(F.min("page_limit").alias("page_limit"))
+    per_page = page_status(pages).join(limits, pg.PAGE).withColumn(
+        "_counted", F.when(F.col("readable"), F.col("records")).otherwise(F.lit(0)))
+    summed = running_totals(per_page, "_counted", "_running")
+    return summed.select(*pg.PAGE, F.col("attempts").cast("long"), "readable", "records",
+                         F.when(F.col("readable"), F.col("_running")).cast("long").alias("running_total"))
 
 
 def failed_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,15 +129,27 @@ def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paged_fetch_until_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records a sequential reader would load: offsets 0, limit, 2 * limit, ... of each run,
     stopping at the first offset without a usable status-200 page or with an empty one.
+
+    The stop of each run is found by aggregation, not by walking the run in order:
+    it is the smallest of the offsets whose last status-200 page is unusable, the
+    offsets right after a usable page that have no status-200 page, and 0 when
+    offset 0 has none. Pages before the stop are read.
     """
-    parsed = pg.with_records(_pages(spark, tables_dir))
-    last = pg.last_delivery(parsed, pg.ok_status())
-    good = last.where(F.col("records").isNotNull() & (F.size("records") > 0)
-                      & (F.col("page_offset") >= 0)
-                      & (F.col("page_offset") % F.col("page_limit") == 0))
-    # A good page is visited when every multiple of the limit before it is good too.
-    pos = F.row_number().over(Window.partitionBy(*pg.RUN).orderBy("page_offset")) - 1
-    visited = good.withColumn("_pos", pos).where(F.col("page_offset") == F.col("_pos") * F.col("page_limit"))
+    pages = _pages(spark, tables_dir)
+    last = pg.last_delivery(pg.with_records(pages), pg.ok_status())
+    mult = last.where((F.col("page_offset") >= 0) & (F.col("page_offset") % F.col("page_limit") == 0))
+    usable = F.col("records").isNotNull() & (F.size("records") > 0)
+    good = mult.where(usable)
+    bad = mult.where(~usable).select(*pg.RUN, F.col("page_offset").alias("stop"))
+    present = last.select(*pg.RUN, F.col("page_offset").alias("next_offset"))
+    gaps = (good.select(*pg.RUN, (F.col("page_offset") + F.col("page_limit")).alias("next_offset"))
+            .join(present, [*pg.RUN, "next_offset"], "left_anti")
+            .select(*pg.RUN, F.col("next_offset").alias("stop")))
+    runs = pages.select(*pg.RUN).distinct()
+    no_start = (runs.join(present.where(F.col("next_offset") == 0), pg.RUN, "left_anti")
+                .select(*pg.RUN, F.lit(0).cast("long").alias("stop")))
+    stops = bad.unionByName(gaps).unionByName(no_start).groupBy(*pg.RUN).agg(F.min("stop").alias("stop"))
+    visited = good.join(stops, pg.RUN).where(F.col("page_offset") < F.col("stop"))
     recs = pg.explode_records(visited, pg.PAGE)
     fields = ["serialnumber", "listyear", "daterecorded", "town", "saleamount"]
     return recs.select(*pg.PAGE, *[F.col("rec")[k].alias(k) for k in fields])
@@ -237,3 +273,36 @@ SELECT s.endpoint, s.fetched_at, count(*) AS pages, CAST(sum(failed) AS BIGINT)
 FROM s LEFT JOIN done d ON s.endpoint = d.endpoint AND s.fetched_at = d.fetched_at
 GROUP BY s.endpoint, s.fetched_at
 """
+_LAST_RECORD_PAGES_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY endpoint, fetched_at, page_offset
+                               ORDER BY received_at DESC, length(body) DESC) AS rn
+  FROM api_pages WHERE {_IS_RECORDS}) WHERE rn = 1
+"""
+PAGE_OVERLAP_REPORT_SQL = f"""
+WITH r AS (SELECT endpoint, fetched_at, page_offset, unnest(json_extract(body, '$[*]')) AS rec
+           FROM ({_LAST_RECORD_PAGES_SQL}) l),
+i AS (SELECT endpoint, fetched_at, page_offset, json_extract_string(rec, '$.serialnumber') AS serialnumber,
+             json_extract_string(rec, '$.listyear') AS listyear,
+             json_extract_string(rec, '$.daterecorded') AS daterecorded,
+             json_extract_string(rec, '$.town') AS town FROM r)
+SELECT endpoint, fetched_at, serialnumber, listyear, daterecorded, town,
+  count(DISTINCT page_offset) AS pages, count(*) AS copies
+FROM i GROUP BY ALL HAVING count(DISTINCT page_offset) >= 2
+"""
+PAGED_FETCH_UNTIL_STOP_SQL = f"""
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY endpoint, fetched_at, page_offset
+                                              ORDER BY received_at DESC, length(body) DESC) AS rn
+                 FROM api_pages WHERE http_status = 200) WHERE rn = 1),
+good AS (SELECT * FROM last WHERE page_offset >= 0 AND page_offset % page_limit = 0
+         AND {_IS_RECORDS} AND json_array_length(body) > 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY endpoint, fetched_at ORDER BY page_offset) - 1 AS pos
+           FROM good),
+visited AS (SELECT * FROM ranked WHERE page_offset = pos * page_limit),
+r AS (SELECT endpoint, fetched_at, page_offset, unnest(json_extract(body, '$[*]')) AS rec FROM visited)
+SELECT endpoint, fetched_at, page_offset, json_extract_string(rec, '$.serialnumber') AS serialnumber,
+  json_extract_string(rec, '$.listyear') AS listyear, json_extract_string(rec, '$.daterecorded') AS daterecorded,
+  json_extract_string(rec, '$.town') AS town, json_extract_string(rec, '$.saleamount') AS saleamount
+FROM r
+"""

@@ -51,10 +51,12 @@ CASES = {
     "quarantined_pages": (ingest.quarantined_pages, ingest.QUARANTINED_PAGES_SQL),
     "page_row_counts": (ingest.page_row_counts, ingest.PAGE_ROW_COUNTS_SQL),
     "failed_fetch_report": (ingest.failed_fetch_report, ingest.FAILED_FETCH_REPORT_SQL),
+    "page_overlap_report": (ingest.page_overlap_report, ingest.PAGE_OVERLAP_REPORT_SQL),
+    "paged_fetch_until_stop": (ingest.paged_fetch_until_stop, ingest.PAGED_FETCH_UNTIL_STOP_SQL),
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
