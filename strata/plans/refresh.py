@@ -35,7 +35,8 @@ def rebuild_silver(store: TableStore, run_time: str) -> DataFrame:
     if n:
         log.warning("%d merge keys hold different newest versions; the smallest was kept", n)
     silver = sales.latest_sales(bronze).withColumn("process_timestamp", sales.time_literal(run_time))
-    store.replace("silver_sales", silver, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED)
+    store.replace("silver_sales", silver, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED,
+                  partition_by=sales.PARTITION_COLUMN)
     return store.read("silver_sales")
 
 

@@ -34,6 +34,10 @@ BRONZE_COLUMNS = RECORD_FIELDS + [INGESTION_STAMP]
 REQUIRED_FIELDS = ("serialnumber", "listyear", "daterecorded")
 
 MERGE_KEY = ["serial_number", "list_year", "date_recorded"]
+# Silver and the fact are stored one folder per list year. The year is part of
+# the merge key, so a sale never moves between partitions and a merge rewrites
+# only the years it touches.
+PARTITION_COLUMN = "list_year"
 TYPE_PAIR = ["property_type", "residential_type"]
 # Silver columns compared and overwritten by the silver merge.
 SILVER_TRACKED = ["town", "address", "assessed_value", "sale_amount", "sales_ratio",

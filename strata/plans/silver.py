@@ -54,7 +54,8 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str, run_time=None) -> Dat
     """
     store = open_store(spark, tables_dir, "bronze_to_silver", ["silver_sales"])
     rows = sales.bronze_to_silver_rows(_bronze(spark, tables_dir), run_time)
-    store.replace("silver_sales", rows, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED)
+    store.replace("silver_sales", rows, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED,
+                  partition_by=sales.PARTITION_COLUMN)
     return store.read("silver_sales")
 
 
@@ -94,7 +95,8 @@ def scd1_merge_silver(spark: SparkSession, tables_dir: str, run_time=None) -> Da
     store = open_store(spark, tables_dir, "scd1_merge_silver", ["silver_sales"])
     merged = merge_into_silver(store.read("silver_sales"), sales.latest_sales(_bronze(spark, tables_dir)),
                                run_time)
-    store.replace("silver_sales", merged, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED)
+    store.replace("silver_sales", merged, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED,
+                  partition_by=sales.PARTITION_COLUMN)
     return store.read("silver_sales")
 
 

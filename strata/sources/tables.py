@@ -2,7 +2,9 @@
 
 Each table is a folder holding data segments (plain Parquet folders written by
 Spark) and a ``_manifests`` folder of numbered JSON manifests. A manifest lists
-the segments of one table version and its schema. Readers take the highest
+the segments of one table version and its schema; a partitioned version instead
+maps each partition value to the folder holding it, so a rewrite of a few
+partitions writes only those and reuses the rest. Readers take the highest
 manifest, so a version becomes visible only when its manifest is created, after
 every segment is fully written and checked; a failed write leaves the previous
 version readable. Appends add a segment; replacements start a new segment list.
@@ -22,11 +24,14 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.operators.quality import NullKeyError
 
 _MANIFEST = re.compile(r"^v(\d{8})\.json$")
+# Hive-style name of a segment folder, so that partition folders of several
+# segments read back together under the table folder.
+SEGMENT_COL = "table_segment"
 
 
 class TableStore:
@@ -73,7 +78,7 @@ class TableStore:
         vs = self.versions(name)
         v = (vs[-1] + 1) if vs else 1
         body = json.dumps({"version": v, "segments": segments,
-                           "schema": json.loads(schema.json()), **meta}).encode("utf-8")
+                           "schema": json.loads(schema.json()), **meta}, default=str).encode("utf-8")
         out = self._fs.create(self._path_cls(f"{self._manifest_dir(name)}/v{v:08d}.json"), False)
         try:
             out.write(bytearray(body))
@@ -94,10 +99,24 @@ class TableStore:
         if m is None:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
         schema = StructType.fromJson(m["schema"])
+        if "parts" in m:
+            paths = list(m["parts"].values())
+            if not paths:
+                return self.spark.createDataFrame([], schema)
+            pcol = m["partition_by"]
+            read_schema = StructType([f for f in schema.fields if f.name != pcol]
+                                     + [StructField(SEGMENT_COL, StringType()), schema[pcol]])
+            df = (self.spark.read.option("basePath", self.table_path(name)).schema(read_schema)
+                  .parquet(*paths))
+            return df.select(*schema.fieldNames())
         if not m["segments"]:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*m["segments"])
 
+    def partition_by(self, name: str) -> str | None:
+        m = self.manifest(name)
+        return m.get("partition_by") if m else None
+
     # -- writes --------------------------------------------------------------
     def register(self, name: str, paths: list[str]) -> int:
         """Publish existing Parquet folders or files as the table's next version, uncopied."""
@@ -117,19 +136,67 @@ class TableStore:
             raise NullKeyError(f"{name}: NULL in required column(s) {', '.join(bad)}; not published")
         return seg, int(stats.get("_rows", 0))
 
+    def _write_partitioned(self, name: str, df: DataFrame, column: str,
+                           required: tuple[str, ...]) -> tuple[dict[str, str], int]:
+        seg = f"{self.table_path(name)}/{SEGMENT_COL}={uuid.uuid4().hex}"
+        obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
+        checks = [F.count(F.lit(1)).alias("_rows")]
+        checks += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(required)]
+        df.observe(obs, *checks).write.mode("errorifexists").partitionBy(column).parquet(seg)
+        stats = obs.get
+        bad = [c for i, c in enumerate(required) if stats.get(f"_null_{i}", 0)]
+        if bad:
+            self._remove_own(seg)
+            raise NullKeyError(f"{name}: NULL in required column(s) {', '.join(bad)}; not published")
+        parts = {}
+        for st in self._fs.listStatus(self._path_cls(seg)):
+            dname = st.getPath().getName()
+            if st.isDirectory() and dname.startswith(f"{column}="):
+                parts[dname[len(column) + 1:]] = f"{seg}/{dname}"
+        return parts, int(stats.get("_rows", 0))
+
+    @staticmethod
+    def _cast(df: DataFrame, schema: StructType | None) -> DataFrame:
+        if schema is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
     def replace(self, name: str, df: DataFrame, schema: StructType | None = None,
-                required: tuple[str, ...] = (), **meta) -> int:
+                required: tuple[str, ...] = (), partition_by: str | None = None, **meta) -> int:
         """Write ``df`` as the whole next version; publish only if ``required`` has no NULL.
 
-        ``schema`` casts the columns to the declared types and order first.
-        Returns the number of rows written.
+        ``schema`` casts the columns to the declared types and order first;
+        ``partition_by`` stores one folder per value of that column. Returns the
+        number of rows written.
         """
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = self._cast(df, schema)
+        if partition_by:
+            parts, rows = self._write_partitioned(name, df, partition_by, required)
+            self._commit(name, [], df.schema, mode="replace", rows=rows, partition_by=partition_by,
+                         parts=parts, **meta)
+            return rows
         seg, rows = self._write_segment(name, df, required)
         self._commit(name, [seg], df.schema, mode="replace", rows=rows, **meta)
         return rows
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str,
+                           schema: StructType | None = None, required: tuple[str, ...] = (),
+                           **meta) -> int:
+        """Publish a version in which the partitions present in ``df`` hold exactly its rows.
+
+        Other partitions are carried over without being read or written. A table
+        not yet partitioned on ``partition_by`` must be replaced whole first.
+        """
+        old = self.manifest(name)
+        if old is None or old.get("partition_by") != partition_by:
+            raise ValueError(f"{name} is not partitioned by {partition_by}; replace it whole first")
+        df = self._cast(df, schema)
+        parts, rows = self._write_partitioned(name, df, partition_by, required)
+        merged = {**old["parts"], **parts}
+        self._commit(name, [], df.schema, mode="replace_partitions", rows=rows,
+                     partition_by=partition_by, parts=merged, **meta)
+        return rows
+
     def append(self, name: str, df: DataFrame, **meta) -> int:
         """Append ``df`` as a new segment; creates the table, widens its schema.
 

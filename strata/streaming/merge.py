@@ -31,7 +31,11 @@ def _winner_order() -> list:
 
 
 class SilverMerger:
-    """The ``foreachBatch`` body: merge one batch into the stored tables, once."""
+    """The ``foreachBatch`` body: merge one batch into the stored tables, once.
+
+    Only the list-year partitions a batch touches are read and rewritten; the
+    first batch converts an unpartitioned starting table once.
+    """
 
     def __init__(self, store: TableStore, run_time, with_star: bool = False):
         self.store = store
@@ -42,39 +46,56 @@ class SilverMerger:
         m = self.store.manifest("silver_sales")
         return m.get("epoch", -1), m.get("base_version", m["version"])
 
+    def _publish(self, name: str, part: DataFrame, whole, schema=None, required=(), **meta) -> None:
+        """Rewrite the touched partitions, or the whole table if it is not partitioned yet."""
+        store, col = self.store, sales.PARTITION_COLUMN
+        if store.partition_by(name) == col:
+            store.replace_partitions(name, part, col, schema, required, **meta)
+        else:
+            store.replace(name, whole(), schema, required, partition_by=col, **meta)
+
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        store = self.store
+        store, keys, col = self.store, sales.MERGE_KEY, sales.PARTITION_COLUMN
         last_epoch, base_version = self._state()
         if epoch <= last_epoch:
             return
         fresh = sales.latest_sales(batch)
-        touched = fresh.select(*sales.MERGE_KEY).distinct()
+        # The list years of one batch are bounded by the calendar, so they are
+        # listed on the driver and used to prune partitions statically.
+        years = [r[0] for r in fresh.select(col).distinct().collect()]
+        if not years:
+            return
+        in_years = F.col(col).isin(years)
+        touched = fresh.select(*keys).distinct()
         if store.exists("merge_winners"):
-            old = store.read("merge_winners")
-            candidates = old.join(touched, sales.MERGE_KEY, "left_semi").unionByName(fresh)
-            best = latest_per_key(candidates, sales.MERGE_KEY, _winner_order())
-            winners = old.join(touched, sales.MERGE_KEY, "left_anti").unionByName(best)
+            old = store.read("merge_winners").where(in_years)
+            candidates = old.join(touched, keys, "left_semi").unionByName(fresh)
+            best = latest_per_key(candidates, keys, _winner_order())
+            winners = old.join(touched, keys, "left_anti").unionByName(best)
+            store.replace_partitions("merge_winners", winners, col, epoch=epoch)
         else:
-            winners = fresh
-        store.replace("merge_winners", winners, epoch=epoch)
-        winners = store.read("merge_winners").join(touched, sales.MERGE_KEY, "left_semi")
+            store.replace("merge_winners", fresh, partition_by=col, epoch=epoch)
+        winners = store.read("merge_winners").where(in_years).join(touched, keys, "left_semi")
 
-        base = store.read("silver_sales", base_version).join(touched, sales.MERGE_KEY, "left_semi")
+        base = (store.read("silver_sales", base_version).where(in_years)
+                .join(touched, keys, "left_semi"))
         merged = merge_into_silver(base, winners, self.run_time)
         current = store.read("silver_sales")
-        silver = current.join(touched, sales.MERGE_KEY, "left_anti").unionByName(merged)
         if self.with_star:
-            self._refresh_star(merged)
-        store.replace("silver_sales", silver, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED,
-                      epoch=epoch, base_version=base_version)
+            self._refresh_star(merged, in_years)
+        self._publish(
+            "silver_sales", current.where(in_years).join(touched, keys, "left_anti").unionByName(merged),
+            lambda: current.join(touched, keys, "left_anti").unionByName(merged),
+            sales.SILVER_SCHEMA, sales.SILVER_REQUIRED, epoch=epoch, base_version=base_version)
 
-    def _refresh_star(self, touched_silver: DataFrame) -> None:
+    def _refresh_star(self, touched_silver: DataFrame, in_years) -> None:
         store = self.store
         dim = extend_dimension(store.read("dim_property"), touched_silver)
         store.replace("dim_property", dim, sales.DIM_SCHEMA, sales.DIM_REQUIRED)
         source, _ = fact_merge_source(touched_silver, store.read("dim_property"))
-        fact = merge_into_fact(store.read("fact_real_estate"), source)
-        store.replace("fact_real_estate", fact, sales.FACT_SCHEMA, sales.FACT_REQUIRED)
+        fact = store.read("fact_real_estate")
+        self._publish("fact_real_estate", merge_into_fact(fact.where(in_years), source),
+                      lambda: merge_into_fact(fact, source), sales.FACT_SCHEMA, sales.FACT_REQUIRED)
 
 
 def _run(spark: SparkSession, tables_dir: str, label: str, seeds: list[str], run_time,

@@ -81,3 +81,20 @@ def test_page_stream_lands_what_batch_lands(spark, sf_small):
     got = landing.stream_land_pages(spark, sf_small, RUN, pages_path=src, max_files=1)
     want = land_api_pages(spark, sf_small, RUN)
     assert rows_of(got) == rows_of(want)
+
+
+def test_batch_rewrites_only_the_years_it_touches(spark, sf_small):
+    from strata.plans.catalog import table_path
+    from strata.sources.tables import TableStore
+    store = TableStore(spark, scratch_folder(spark, "years"))
+    store.register("silver_sales", [table_path(sf_small, "silver_sales")])
+    merger = merge.SilverMerger(store, RUN)
+    bronze = spark.read.parquet(f"{sf_small}/bronze_sales.parquet")
+    merger(bronze.where(F.col("listyear") != "2019"), 0)
+    before = store.manifest("silver_sales")["parts"]
+    merger(bronze.where(F.col("listyear") == "2019"), 1)
+    after = store.manifest("silver_sales")["parts"]
+    changed = {y for y in after if after[y] != before.get(y)}
+    assert changed == {"2019"}
+    whole = silver.scd1_merge_silver(spark, sf_small, RUN)
+    assert rows_of(store.read("silver_sales")) == rows_of(whole)

@@ -48,3 +48,19 @@ def test_register_reads_in_place(spark, sf_small):
     store = TableStore(spark, scratch_folder(spark, "test-store"))
     store.register("dim_property", [f"{sf_small}/dim_property.parquet"])
     assert store.read("dim_property").count() == spark.read.parquet(f"{sf_small}/dim_property.parquet").count()
+
+
+def test_partition_rewrite_touches_only_its_partitions(spark):
+    store = TableStore(spark, scratch_folder(spark, "test-store"))
+    df = spark.createDataFrame([(1, 2020, "a"), (2, 2021, "b"), (3, 2022, "c")], "k long, y long, v string")
+    store.replace("t", df, partition_by="y")
+    before = store.manifest("t")["parts"]
+    store.replace_partitions("t", spark.createDataFrame([(2, 2021, "B"), (4, 2021, "d")],
+                                                        "k long, y long, v string"), "y")
+    after = store.manifest("t")["parts"]
+    assert after["2020"] == before["2020"] and after["2022"] == before["2022"]
+    assert after["2021"] != before["2021"]
+    got = sorted((r.k, r.y, r.v) for r in store.read("t").collect())
+    assert got == [(1, 2020, "a"), (2, 2021, "B"), (3, 2022, "c"), (4, 2021, "d")]
+    assert store.read("t").columns == ["k", "y", "v"]
+    assert store.read("t").where("y = 2020").count() == 1
