@@ -177,11 +177,13 @@ def landed_rows(pages: DataFrame, run_time: str, columns: list[str] | None = Non
 def land_pages(store, pages: DataFrame, run_time: str) -> int:
     """Append complete runs of ``pages`` to the stored bronze and keep the side reports.
 
-    Writes ``landing_quarantine`` (status-200 bodies that are not record arrays),
+    Bodies are parsed once and kept for the job's passes (quarantine, key
+    discovery, rows, per-page counts), then released. Writes ``landing_quarantine`` (status-200 bodies that are not record arrays),
     ``landing_incomplete_runs`` and ``landing_page_counts`` (records per landed
     page). Returns the rows appended.
     """
     columns = store.read("bronze_sales").columns if store.exists("bronze_sales") else None
+    pages = pg.parse_once(pages)
     rows = landed_rows(pages, run_time, columns)
     quarantined = pg.quarantine(pages).where(F.col("reason") != "http_error")
     store.replace("landing_quarantine", quarantined)
@@ -192,7 +194,9 @@ def land_pages(store, pages: DataFrame, run_time: str) -> int:
         log.warning("fetch run %s at %s is incomplete; nothing landed from it", r.endpoint, r.fetched_at)
     counts = (pg.landable_pages(pages).select(*pg.PAGE, F.size("records").cast("long").alias("records")))
     store.replace("landing_page_counts", counts)
-    return store.append("bronze_sales", rows)
+    appended = store.append("bronze_sales", rows)
+    pages.unpersist()
+    return appended
 
 
 def land_api_pages(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parse import parse_instant
@@ -18,12 +18,17 @@ log = logging.getLogger(__name__)
 
 
 def newest_conflicts(bronze: DataFrame) -> DataFrame:
-    """Merge keys whose rows at the newest ingestion instant hold different versions."""
+    """Merge keys whose rows at the newest ingestion instant hold different versions.
+
+    Copies collapse to distinct versions first (aggregated before the shuffle), and
+    the newest instant per key is an aggregate, so a key repeated many times costs
+    one row per version.
+    """
     rows = sales.kept_sales(bronze, [parse_instant(sales.INGESTION_STAMP).alias("_at")])
-    newest = F.max("_at").over(Window.partitionBy(*sales.MERGE_KEY))
-    top = rows.withColumn("_newest", newest).where(F.col("_at").eqNullSafe(F.col("_newest")))
-    versions = top.select(*sales.MERGE_KEY, *sales.SILVER_TRACKED).distinct()
-    return (versions.groupBy(*sales.MERGE_KEY).agg(F.count(F.lit(1)).alias("versions"))
+    versions = rows.select(*sales.MERGE_KEY, "_at", *sales.SILVER_TRACKED).distinct()
+    newest = versions.groupBy(*sales.MERGE_KEY).agg(F.max("_at").alias("_newest"))
+    top = versions.join(newest, sales.MERGE_KEY).where(F.col("_at").eqNullSafe(F.col("_newest")))
+    return (top.groupBy(*sales.MERGE_KEY).agg(F.count(F.lit(1)).alias("versions"))
             .where(F.col("versions") >= 2))
 
 

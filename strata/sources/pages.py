@@ -9,6 +9,7 @@ rows. Bodies are parsed by Spark's JSON reader inside the JVM, once per row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,10 +53,25 @@ def array_length(body: Column | str = "body") -> Column:
 
 
 def with_records(pages: DataFrame) -> DataFrame:
-    """Page rows with ``records``: parsed for status-200 rows whose body is a record array."""
+    """Page rows with ``records``: parsed for status-200 rows whose body is a record array.
+
+    Frames that already carry ``records`` are returned as they are, so callers can
+    parse once, persist, and hand the parsed frame to every step.
+    """
+    if "records" in pages.columns:
+        return pages
     return pages.withColumn("records", F.when(ok_status(), parsed_records("body")))
 
 
+def parse_once(pages: DataFrame) -> DataFrame:
+    """Parsed pages kept on executors (memory, spilling to disk) for several passes.
+
+    JSON parsing is the costly step of every page job; persisting keeps lineage,
+    so a lost executor's blocks are recomputed rather than lost.
+    """
+    return with_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def with_array_length(pages: DataFrame) -> DataFrame:
     """Page rows with ``n_elements``: array length of status-200 bodies that are JSON arrays."""
     return pages.withColumn("n_elements", F.when(ok_status(), array_length("body")))
@@ -102,7 +118,7 @@ def last_delivery(pages: DataFrame, usable: Column) -> DataFrame:
 def landable_pages(pages: DataFrame) -> DataFrame:
     """For complete runs only: per offset the last-received status-200 record array."""
     runs = complete_runs(pages).select(*RUN)
-    parsed = with_records(pages.join(runs, RUN, "left_semi"))
+    parsed = with_records(pages).join(runs, RUN, "left_semi")
     return last_delivery(parsed, ok_status() & F.col("records").isNotNull())
 
 

@@ -46,15 +46,17 @@ class PageLander:
         bronze = store.manifest("bronze_sales")
         landed = set(bronze.get("landed_runs", []))
         buffer = store.read("page_buffer")
+        # Complete runs are few (one per fetch), so their names come to the driver.
         complete = pg.complete_runs(buffer).select(*pg.RUN).collect()
         new_runs = [r for r in complete if _run_key(r.endpoint, r.fetched_at) not in landed]
         if not new_runs:
             return
         runs = store.spark.createDataFrame(new_runs, buffer.select(*pg.RUN).schema)
-        pages = buffer.join(F.broadcast(runs), pg.RUN, "left_semi")
+        pages = pg.parse_once(buffer.join(F.broadcast(runs), pg.RUN, "left_semi"))
         rows = landed_rows(pages, self.run_time, store.read("bronze_sales").columns)
         keys = sorted(landed | {_run_key(r.endpoint, r.fetched_at) for r in new_runs})
         store.append("bronze_sales", rows, landed_runs=keys, epoch=epoch)
+        pages.unpersist()
         remaining = buffer.join(F.broadcast(runs), pg.RUN, "left_anti")
         store.replace("page_buffer", remaining, epoch=epoch)
 
