@@ -1,6 +1,6 @@
 """Dashboard summaries over the gold star schema.
 
-The three reference views (by recording year, by category pair, top towns) plus
+The three core views (by recording year, by category pair, top towns) plus
 finer cuts. Each counts rows and averages assessed value, sale amount and the
 per-row sales ratio, rounded half away from zero to 2 places.
 """

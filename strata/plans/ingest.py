@@ -212,6 +212,16 @@ def land_api_pages(spark: SparkSession, tables_dir: str, run_time: str | None =
     return spark.read.schema(schema).parquet(after["segments"][-1])
 
 
+def landing_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records a landing takes from each page of every complete fetch run, with the
+    running total of the run: the per-page counts a loader reconciles with the source.
+    """
+    landable = pg.landable_pages(_pages(spark, tables_dir)).select(
+        *pg.PAGE, "page_limit", F.size("records").cast("long").alias("records"))
+    summed = running_totals(landable, "records", "running_total")
+    return summed.select(*pg.PAGE, "records", F.col("running_total").cast("long"))
+
+
 def pending_page_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What landing the pages would change in silver: keys new, changed, unchanged, absent."""
     pages = _pages(spark, tables_dir)

@@ -10,7 +10,7 @@ from strata.functions.text import clean_text, default_category
 from strata.plans import sales
 from strata.plans.catalog import read_table
 
-# Stand-in texts the original loader wrote for a missing key and for a JSON null.
+# Stand-in texts a pandas-based loader writes for a missing key and for a JSON null.
 MISSING_TOKEN = "nan"
 NULL_TOKEN = "None"
 

@@ -44,9 +44,9 @@ SILVER_TRACKED = ["town", "address", "assessed_value", "sale_amount", "sales_rat
                   "property_type", "residential_type"]
 # Fact columns compared and overwritten by the fact merge; utid follows town.
 FACT_TRACKED = ["town", "address", "assessed_value", "sale_amount", "property_id", "sales_ratio"]
-# The four fact columns the original warehouse merge compared and updated.
+# The four fact columns the plain fact merge compares and updates.
 FACT_TRACKED_LITERAL = ["town", "address", "assessed_value", "sale_amount"]
-# The original silver merge compared seven columns but assigned residential type to itself.
+# Columns the plain silver merge overwrites: every compared column but residential type.
 SILVER_UPDATED_LITERAL = ["town", "address", "assessed_value", "sale_amount", "sales_ratio",
                           "property_type"]
 

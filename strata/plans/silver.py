@@ -101,12 +101,12 @@ def scd1_merge_silver(spark: SparkSession, tables_dir: str, run_time=None) -> Da
 
 
 def literal_silver_merge(target: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The original warehouse merge applied to a non-empty target.
+    """A plain-comparison silver merge on a non-empty target.
 
     Plain comparisons (a change to or from NULL goes unseen), residential type is
     compared but never updated, no processing time is set, and every kept source
     row of a new key is inserted, repeats included. A matched key takes its newest
-    version, where the original statement would have failed on several.
+    version, since several source rows cannot update one target row.
     """
     latest = sales.latest_sales(bronze).select(*sales.SILVER_COLUMNS[:-1])
     keys = target.select(*sales.MERGE_KEY).distinct()
@@ -119,7 +119,7 @@ def literal_silver_merge(target: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def scd1_merge_silver_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original silver merge clauses, kept for comparison with the corrected merge."""
+    """The plain silver merge, kept for comparison with the null-safe merge."""
     return literal_silver_merge(_silver(spark, tables_dir), _bronze(spark, tables_dir))
 
 

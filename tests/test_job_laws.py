@@ -118,3 +118,11 @@ def test_late_arrival_lag(spark, sf_mid):
     late = silver.late_arrivals(spark, sf_mid)
     assert late.where(F.col("lag_days") != F.datediff("first_seen", "date_recorded")).count() == 0
     assert late.count() == silver.dedup_latest(spark, sf_mid).count()
+
+
+def test_landing_page_counts_sum_to_landed_rows(spark, sf_mid):
+    counts = ingest.landing_page_counts(spark, sf_mid)
+    landed = ingest.land_api_pages(spark, sf_mid, RUN).count()
+    assert counts.agg(F.sum("records")).first()[0] == landed
+    last = counts.orderBy(F.col("page_offset").desc()).first()
+    assert last.running_total == landed

@@ -3,7 +3,7 @@
 import pytest
 
 from strata.plans import audits, dashboard, gold, ingest, profiling, silver
-from tests.oracle_harness import norm_rows, run_sql
+from tests.sql_harness import norm_rows, run_sql
 
 CASES = {
     "yearly_summary": (dashboard.yearly_summary, dashboard.YEARLY_SUMMARY_SQL),
