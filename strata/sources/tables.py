@@ -142,7 +142,11 @@ class TableStore:
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
         checks = [F.count(F.lit(1)).alias("_rows")]
         checks += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(required)]
-        df.observe(obs, *checks).write.mode("errorifexists").partitionBy(column).parquet(seg)
+        # Rebalancing on the partition column gives each write task rows of one
+        # value; adaptive execution splits a large value into advisory-sized
+        # tasks and merges small ones, so files stay few and evenly sized.
+        out = df.observe(obs, *checks).hint("rebalance", column)
+        out.write.mode("errorifexists").partitionBy(column).parquet(seg)
         stats = obs.get
         bad = [c for i, c in enumerate(required) if stats.get(f"_null_{i}", 0)]
         if bad:
