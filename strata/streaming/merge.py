@@ -11,6 +11,7 @@ rewrites the same rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +60,14 @@ class SilverMerger:
         last_epoch, base_version = self._state()
         if epoch <= last_epoch:
             return
-        fresh = sales.latest_sales(batch)
+        # The batch's newest rows feed several steps; they are kept for the batch
+        # (lineage stays, so lost blocks are recomputed) and released at the end.
+        fresh = sales.latest_sales(batch).persist(StorageLevel.MEMORY_AND_DISK)
         # The list years of one batch are bounded by the calendar, so they are
         # listed on the driver and used to prune partitions statically.
         years = [r[0] for r in fresh.select(col).distinct().collect()]
         if not years:
+            fresh.unpersist()
             return
         in_years = F.col(col).isin(years)
         touched = fresh.select(*keys).distinct()
@@ -79,7 +83,7 @@ class SilverMerger:
 
         base = (store.read("silver_sales", base_version).where(in_years)
                 .join(touched, keys, "left_semi"))
-        merged = merge_into_silver(base, winners, self.run_time)
+        merged = merge_into_silver(base, winners, self.run_time).persist(StorageLevel.MEMORY_AND_DISK)
         current = store.read("silver_sales")
         if self.with_star:
             self._refresh_star(merged, in_years)
@@ -87,6 +91,8 @@ class SilverMerger:
             "silver_sales", current.where(in_years).join(touched, keys, "left_anti").unionByName(merged),
             lambda: current.join(touched, keys, "left_anti").unionByName(merged),
             sales.SILVER_SCHEMA, sales.SILVER_REQUIRED, epoch=epoch, base_version=base_version)
+        merged.unpersist()
+        fresh.unpersist()
 
     def _refresh_star(self, touched_silver: DataFrame, in_years) -> None:
         store = self.store
