@@ -24,12 +24,18 @@ def clean_text(c: Column | str) -> Column:
     return F.trim(kept)
 
 
-def default_category(c: Column | str, default: str = "unspecified") -> Column:
+def default_category(c: Column | str, default: str = "unspecified",
+                     null_tokens: tuple[str, ...] = ()) -> Column:
     """NULL becomes ``default``; then spaces are trimmed and the text lower-cased.
 
-    Empty text stays empty and punctuation is kept.
+    Empty text stays empty and punctuation is kept. Texts listed in
+    ``null_tokens`` (such as ``nan`` or ``None`` written by a loader for missing
+    values) count as NULL.
     """
-    return F.lower(F.trim(F.coalesce(_col(c), F.lit(default))))
+    col = _col(c)
+    if null_tokens:
+        col = F.when(~col.isin(*null_tokens), col)
+    return F.lower(F.trim(F.coalesce(col, F.lit(default))))
 
 
 _NOT_ALNUM = re.compile(r"[^a-z0-9]+")

@@ -157,20 +157,21 @@ def paged_fetch_until_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- landing ---------------------------------------------------------------------------------
 def landed_rows(pages: DataFrame, run_time: str, columns: list[str] | None = None,
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, stand_in_tokens: bool = False) -> DataFrame:
     """The bronze rows a landing of ``pages`` appends, stamped ``run_time``.
 
     Complete runs only; per offset the last-received record array; keys
     normalised to column names (a clash raises); every value as JSON text.
     ``columns`` are bronze's current columns, which come first; ``keep`` adds
-    page columns in front.
+    page columns in front; ``stand_in_tokens`` writes missing and null values as
+    the texts ``nan`` and ``None``.
     """
     recs = pg.explode_records(pg.landable_pages(pages), keep or [])
     names = pg.normalised_names(pg.discover_keys(recs))
     base = [c for c in (sales.RECORD_FIELDS if columns is None else columns)
             if c != sales.INGESTION_STAMP]
     extra = sorted(set(names.values()) - set(base))
-    rows = pg.records_as_columns(recs, keep or [], names, base + extra)
+    rows = pg.records_as_columns(recs, keep or [], names, base + extra, stand_in_tokens)
     return rows.withColumn(sales.INGESTION_STAMP, F.lit(run_time))
 
 
@@ -199,6 +200,20 @@ def land_pages(store, pages: DataFrame, run_time: str) -> int:
     return appended
 
 
+def ingest_with_counts(store, pages: DataFrame, run_time: str | None = None) -> dict:
+    """Land freshly fetched pages (for example from ``format("paged_json")``) into the
+    stored bronze and return the rows written in total and per page.
+
+    The per-page counts are also kept as ``landing_page_counts``; nothing is
+    collected but the small per-page table.
+    """
+    run_time = run_time or iso_now()
+    total = land_pages(store, pages, run_time)
+    per_page = {(r.endpoint, r.fetched_at, r.page_offset): r.records
+                for r in store.read("landing_page_counts").collect()}
+    return {"rows": total, "pages": per_page}
+
+
 def land_api_pages(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:
     """Land complete fetch runs into bronze; returns the rows appended."""
     run_time = run_time or iso_now()

@@ -152,16 +152,32 @@ def normalised_names(keys: list[str]) -> dict[str, str]:
     return out
 
 
+# Texts a pandas-based loader writes for a missing key and for a JSON null.
+MISSING_TEXT = "nan"
+NULL_TEXT = "None"
+
+
 def records_as_columns(records: DataFrame, keep: list[str], columns: dict[str, str],
-                       order: list[str]) -> DataFrame:
+                       order: list[str], stand_in_tokens: bool = False) -> DataFrame:
     """Project record maps to one text column per raw key, named by ``columns``.
 
     ``order`` lists the output column names; a name no raw key maps to is NULL.
+    With ``stand_in_tokens`` a missing key reads ``nan`` and a JSON null ``None``,
+    as rows landed by a pandas ``astype(str)`` loader do, so new rows line up with
+    such older bronze rows.
     """
     by_name = {name: raw for raw, name in columns.items()}
-    cols = [F.col("rec")[by_name[n]].alias(n) if n in by_name else F.lit(None).cast("string").alias(n)
-            for n in order]
-    return records.select(*keep, *cols)
+
+    def value(n: str) -> Column:
+        if n not in by_name:
+            return F.lit(MISSING_TEXT if stand_in_tokens else None).cast("string")
+        v = F.col("rec")[by_name[n]]
+        if not stand_in_tokens:
+            return v
+        return (F.when(~F.map_contains_key("rec", by_name[n]), F.lit(MISSING_TEXT))
+                .when(v.isNull(), F.lit(NULL_TEXT)).otherwise(v))
+
+    return records.select(*keep, *[value(n).alias(n) for n in order])
 
 
 def quarantine(pages: DataFrame) -> DataFrame:

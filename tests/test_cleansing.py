@@ -109,3 +109,10 @@ def test_keys_separate_parts_and_nulls(spark):
     assert keys[0] == keys[6]
     assert len(set(keys[:6])) == 6
     assert all(isinstance(k, int) for k in keys)
+
+
+def test_null_tokens_become_the_default(spark):
+    from strata.functions.text import default_category
+    df = spark.createDataFrame([("nan",), ("None",), (" Condo ",), (None,)], "c string")
+    got = [r.v for r in df.select(default_category("c", null_tokens=("nan", "None")).alias("v")).collect()]
+    assert got == ["unspecified", "unspecified", "condo", "unspecified"]

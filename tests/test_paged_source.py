@@ -47,3 +47,24 @@ def test_missing_page_is_retried_and_blocks_landing(spark):
     failed = [r for r in pages.collect() if r.page_offset == 2]
     assert [r.http_status for r in failed] == [404, 404]
     assert landed_rows(pages, "t").count() == 0
+
+
+def test_fetch_and_land_with_counts(spark):
+    from strata.plans.ingest import ingest_with_counts
+    from strata.sources.tables import TableStore
+    root = Path(scratch_folder(spark, "pages").replace("file:", ""))
+    recs = [{"serialnumber": str(i), "town": f"T{i}", "listyear": None} for i in range(5)]
+    write_pages(root, "res", recs, 2)
+    store = TableStore(spark, scratch_folder(spark, "landing"))
+    counts = ingest_with_counts(store, read(spark, root, "res", 5), "2026-01-02T00:00:00+00:00")
+    assert counts["rows"] == 5
+    assert sorted(counts["pages"].values()) == [0, 1, 2, 2]
+    assert store.read("bronze_sales").count() == 5
+
+
+def test_stand_in_tokens(spark):
+    root = Path(scratch_folder(spark, "pages").replace("file:", ""))
+    write_pages(root, "res", [{"a": "1", "b": None}, {"a": "2"}], 2)
+    pages = read(spark, root, "res", 2)
+    rows = landed_rows(pages, "t", ["a", "b"], stand_in_tokens=True)
+    assert sorted((r.a, r.b) for r in rows.collect()) == [("1", "None"), ("2", "nan")]
