@@ -89,8 +89,8 @@ def scd1_merge(
     * source rows whose key is absent from the target are inserted with their own
       values; ``stamp`` is set on insert when ``stamp_on_insert``.
 
-    Target rows sharing a key are each treated so. The output has the target's
-    columns in the target's order.
+    Target rows sharing a key are each treated so; source rows with a NULL key
+    are ignored. The output has the target's columns in the target's order.
 
     The plan is a left outer join of the target to the source, which holds one
     row per key, plus a left anti join of the source to the target's distinct
@@ -99,7 +99,13 @@ def scd1_merge(
     """
     cols = target.columns
     src_cols = set(source.columns)
-    s = presence_marker(source, keys, unique=require_unique_source).alias("s")
+    # A NULL key never matches and cannot be stored under a required key, so such
+    # source rows are left out. Filtering them here also keeps the two uses of the
+    # source identical, so it is computed and shuffled once.
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    s = presence_marker(source.where(has_key), keys, unique=require_unique_source).alias("s")
     t = target.alias("t")
     j = t.join(s, _key_on(keys), "left_outer")
     in_s = F.col("s._in_s").isNotNull()
@@ -122,8 +128,8 @@ def scd1_merge(
     kept = j.select(*[values[c].cast(target.schema[c].dataType).alias(c) for c in cols])
 
     target_keys = target.select(*keys).distinct()
-    fresh_rows = s.join(target_keys.alias("k"), [F.col(f"s.{k}") == F.col(f"k.{k}") for k in keys],
-                        "left_anti")
+    fresh_rows = s.where(F.col("s._in_s")).join(
+        target_keys.alias("k"), [F.col(f"s.{k}") == F.col(f"k.{k}") for k in keys], "left_anti")
 
     def inserted(c: str) -> Column:
         if c == stamp and stamp_value is not None and stamp_on_insert:
