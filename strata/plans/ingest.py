@@ -254,7 +254,8 @@ _IS_ARRAY = ("(CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(b
 _IS_RECORDS = (f"(CASE WHEN {_IS_ARRAY} THEN coalesce(list_bool_and(list_transform("
                "json_extract(body, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true) ELSE false END)")
 QUARANTINED_PAGES_SQL = f"""
-SELECT endpoint, fetched_at, page_offset, http_status, received_at,
+SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset, http_status,
+  timezone('UTC', received_at) AS received_at,
   CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
        WHEN body IS NULL THEN 'no_body' ELSE 'bad_json' END AS reason,
   CAST(length(body) AS BIGINT) AS body_chars
@@ -276,7 +277,7 @@ FROM (
 GROUP BY endpoint, fetched_at, page_offset
 """
 PAGE_ROW_COUNTS_SQL = f"""
-SELECT endpoint, fetched_at, page_offset, attempts, readable, records,
+SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset, attempts, readable, records,
   CASE WHEN readable THEN CAST(sum(CASE WHEN readable THEN records END) OVER (
     PARTITION BY endpoint, fetched_at ORDER BY page_offset
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) END AS running_total
@@ -295,7 +296,7 @@ WHERE (SELECT count(DISTINCT page_offset) FROM ok o WHERE o.endpoint = l.endpoin
 """
 FAILED_FETCH_REPORT_SQL = f"""
 WITH s AS ({_PAGE_STATUS_SQL}), done AS ({_COMPLETE_RUNS_SQL})
-SELECT s.endpoint, s.fetched_at, count(*) AS pages, CAST(sum(failed) AS BIGINT) AS failed_requests,
+SELECT s.endpoint, timezone('UTC', s.fetched_at) AS fetched_at, count(*) AS pages, CAST(sum(failed) AS BIGINT) AS failed_requests,
   CAST(sum(unreadable) AS BIGINT) AS unreadable, CAST(coalesce(sum(records), 0) AS BIGINT) AS records,
   max(page_offset) AS last_offset,
   bool_or(d.endpoint IS NOT NULL) AS complete
@@ -315,7 +316,7 @@ i AS (SELECT endpoint, fetched_at, page_offset, json_extract_string(rec, '$.seri
              json_extract_string(rec, '$.listyear') AS listyear,
              json_extract_string(rec, '$.daterecorded') AS daterecorded,
              json_extract_string(rec, '$.town') AS town FROM r)
-SELECT endpoint, fetched_at, serialnumber, listyear, daterecorded, town,
+SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, serialnumber, listyear, daterecorded, town,
   count(DISTINCT page_offset) AS pages, count(*) AS copies
 FROM i GROUP BY ALL HAVING count(DISTINCT page_offset) >= 2
 """
@@ -330,8 +331,8 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY endpoint, fetched_at ORDER
            FROM good),
 visited AS (SELECT * FROM ranked WHERE page_offset = pos * page_limit),
 r AS (SELECT endpoint, fetched_at, page_offset, unnest(json_extract(body, '$[*]')) AS rec FROM visited)
-SELECT endpoint, fetched_at, page_offset, json_extract_string(rec, '$.serialnumber') AS serialnumber,
-  json_extract_string(rec, '$.listyear') AS listyear, json_extract_string(rec, '$.daterecorded') AS daterecorded,
+SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset,
+  json_extract_string(rec, '$.serialnumber') AS serialnumber, json_extract_string(rec, '$.listyear') AS listyear, json_extract_string(rec, '$.daterecorded') AS daterecorded,
   json_extract_string(rec, '$.town') AS town, json_extract_string(rec, '$.saleamount') AS saleamount
 FROM r
 """

@@ -253,7 +253,7 @@ FROM (VALUES ('new'), ('changed'), ('unchanged'), ('target_only')) st(status)
 LEFT JOIN (SELECT status, count(*) AS keys FROM s GROUP BY status) c ON st.status = c.status
 """
 WITHDRAWN_SALES_SQL = f"""
-SELECT a.* FROM silver_sales a
+SELECT a.* REPLACE (timezone('UTC', a.process_timestamp) AS process_timestamp) FROM silver_sales a
 WHERE NOT EXISTS (
   SELECT 1 FROM ({sales.KEPT_SQL}) b
   WHERE b.run_date = (SELECT max({sales.sql_run_date()}) FROM bronze_sales) AND {_KEY_EQ})
