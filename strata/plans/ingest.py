@@ -336,3 +336,11 @@ SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset,
   json_extract_string(rec, '$.town') AS town, json_extract_string(rec, '$.saleamount') AS saleamount
 FROM r
 """
+# Record keys are listed explicitly here; the DataFrame job discovers them.
+JSON_RECORDS_TO_TABLE_SQL = f"""
+WITH r AS (SELECT endpoint, fetched_at, page_offset, unnest(json_extract(body, '$[*]')) AS rec
+           FROM api_pages WHERE {_IS_RECORDS})
+SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset,
+  {", ".join(f"json_extract_string(rec, '$.{k}') AS {k}" for k in sales.RECORD_FIELDS)}
+FROM r
+"""
