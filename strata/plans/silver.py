@@ -290,3 +290,40 @@ SELECT r.run_date, CAST(coalesce(n.new_keys, 0) AS BIGINT) AS new_keys,
   CAST(coalesce(n.unchanged_keys, 0) AS BIGINT) AS unchanged_keys
 FROM runs r LEFT JOIN n ON r.idx = n.idx WHERE r.idx > 1
 """
+
+
+def typed_bronze_sql(run_time: str) -> str:
+    """Reference SQL of :func:`typed_bronze` for a given run time."""
+    return f"""
+SELECT serial_number, list_year, date_recorded, town_clean AS town, address_clean AS address,
+  {sales.sql_round('assessed_raw', 2)} AS assessed_value, {sales.sql_round('sale_raw', 2)} AS sale_amount,
+  {sales.sql_round('ratio_raw', 3)} AS sales_ratio, property_type, residential_type,
+  timezone('UTC', TIMESTAMPTZ '{run_time}') AS process_timestamp
+FROM ({sales.PARSED_BRONZE_SQL}) p
+"""
+
+
+def bronze_to_silver_sql(run_time: str) -> str:
+    """Reference SQL of :func:`bronze_to_silver` for a given run time."""
+    return f"""
+SELECT serial_number, list_year, date_recorded, town, address, assessed_value, sale_amount, sales_ratio,
+  property_type, residential_type, timezone('UTC', TIMESTAMPTZ '{run_time}') AS process_timestamp
+FROM ({sales.KEPT_SQL}) k
+"""
+
+
+def scd1_merge_silver_sql(run_time: str) -> str:
+    """Reference SQL of :func:`scd1_merge_silver` for a given run time."""
+    stamp = f"timezone('UTC', TIMESTAMPTZ '{run_time}')"
+    changed = f"(b._s IS NOT NULL AND ({_ANY_DIFF}))"
+    kept = ", ".join(
+        f"CASE WHEN {changed} THEN b.{c} ELSE a.{c} END AS {c}" for c in sales.SILVER_TRACKED)
+    return f"""
+WITH l AS (SELECT *, true AS _s FROM ({sales.LATEST_SQL}) x)
+SELECT a.serial_number, a.list_year, a.date_recorded, {kept},
+  CASE WHEN {changed} THEN {stamp} ELSE timezone('UTC', a.process_timestamp) END AS process_timestamp
+FROM silver_sales a LEFT JOIN l b ON {_KEY_EQ}
+UNION ALL
+SELECT serial_number, list_year, date_recorded, {", ".join(sales.SILVER_TRACKED)}, {stamp}
+FROM l b WHERE NOT EXISTS (SELECT 1 FROM silver_sales a WHERE {_KEY_EQ})
+"""
