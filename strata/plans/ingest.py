@@ -200,18 +200,16 @@ def land_pages(store, pages: DataFrame, run_time: str) -> int:
     return appended
 
 
-def ingest_with_counts(store, pages: DataFrame, run_time: str | None = None) -> dict:
+def ingest_with_counts(store, pages: DataFrame, run_time: str | None = None) -> tuple[int, DataFrame]:
     """Land freshly fetched pages (for example from ``format("paged_json")``) into the
-    stored bronze and return the rows written in total and per page.
+    stored bronze; return the rows written and the per-page counts.
 
-    The per-page counts are also kept as ``landing_page_counts``; nothing is
-    collected but the small per-page table.
+    The total comes from the write itself; the per-page counts are a stored table
+    (``landing_page_counts``), returned as a DataFrame rather than collected.
     """
     run_time = run_time or iso_now()
     total = land_pages(store, pages, run_time)
-    per_page = {(r.endpoint, r.fetched_at, r.page_offset): r.records
-                for r in store.read("landing_page_counts").collect()}
-    return {"rows": total, "pages": per_page}
+    return total, store.read("landing_page_counts")
 
 
 def land_api_pages(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:

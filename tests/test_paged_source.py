@@ -56,9 +56,9 @@ def test_fetch_and_land_with_counts(spark):
     recs = [{"serialnumber": str(i), "town": f"T{i}", "listyear": None} for i in range(5)]
     write_pages(root, "res", recs, 2)
     store = TableStore(spark, scratch_folder(spark, "landing"))
-    counts = ingest_with_counts(store, read(spark, root, "res", 5), "2026-01-02T00:00:00+00:00")
-    assert counts["rows"] == 5
-    assert sorted(counts["pages"].values()) == [0, 1, 2, 2]
+    total, per_page = ingest_with_counts(store, read(spark, root, "res", 5), "2026-01-02T00:00:00+00:00")
+    assert total == 5
+    assert sorted(r.records for r in per_page.collect()) == [0, 1, 2, 2]
     assert store.read("bronze_sales").count() == 5
 
 
