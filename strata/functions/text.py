@@ -39,14 +39,17 @@ def default_category(c: Column | str, default: str = "unspecified",
 
 
 _NOT_ALNUM = re.compile(r"[^a-z0-9]+")
+# White space stripped from the ends of a key: the ASCII set, the same in Python
+# and in the JVM's regular expressions.
+_BLANKS = " \t\n\r\f\v"
 
 
 def normalize_key(key: str) -> str:
     """A record key as a column name: stripped, lower-cased, non-alphanumeric runs to ``_``."""
-    return _NOT_ALNUM.sub("_", key.strip().lower())
+    return _NOT_ALNUM.sub("_", key.strip(_BLANKS).lower())
 
 
 def normalize_key_column(c: Column | str) -> Column:
     """The same normalisation as :func:`normalize_key`, as a column expression."""
-    stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(_col(c), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", "")
     return F.regexp_replace(F.lower(stripped), "[^a-z0-9]+", "_")

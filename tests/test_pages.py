@@ -87,3 +87,12 @@ def test_overlapping_pages_keep_both_copies(spark):
     rows = [page(0, records({"a": "1"}, {"a": "2"})), page(2, records({"a": "2"}, {"a": "3"})),
             page(4, "[]")]
     assert landed_rows(frame(spark, rows), "t", ["a"]).where(F.col("a") == "2").count() == 2
+
+
+def test_key_normalisation_agrees_in_python_and_spark(spark):
+    from strata.functions.text import normalize_key, normalize_key_column
+    keys = [" Sale Amount ", ":@region-1", "2nd", "\tTab\n", "a-b", "a b", "ÄÖ", "x "]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = [r.n for r in df.select(normalize_key_column("k").alias("n")).collect()]
+    assert got == [normalize_key(k) for k in keys]
+    assert got[:4] == ["sale_amount", "_region_1", "2nd", "tab"]
