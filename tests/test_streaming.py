@@ -98,3 +98,16 @@ def test_batch_rewrites_only_the_years_it_touches(spark, sf_small):
     assert changed == {"2019"}
     whole = silver.scd1_merge_silver(spark, sf_small, RUN)
     assert rows_of(store.read("silver_sales")) == rows_of(whole)
+
+
+def test_older_versions_arriving_later_do_not_win(spark, sf_small):
+    full = spark.read.parquet(f"{sf_small}/bronze_sales.parquet")
+    newest = full.agg(F.max(F.substring("ingestion_timestamp", 1, 10))).first()[0]
+    is_newest = F.substring("ingestion_timestamp", 1, 10) == newest
+    src = scratch_folder(spark, "reversed")
+    full.where(is_newest).coalesce(1).write.parquet(src)
+    folder = scratch_folder(spark, "reversed-state")
+    merge.stream_silver_upsert(spark, sf_small, RUN, folder=folder, bronze_path=src, max_files=1)
+    full.where(~is_newest).coalesce(1).write.mode("append").parquet(src)
+    got = merge.stream_silver_upsert(spark, sf_small, RUN, folder=folder, bronze_path=src, max_files=1)
+    assert rows_of(got) == rows_of(silver.scd1_merge_silver(spark, sf_small, RUN))
