@@ -49,7 +49,9 @@ def parsed_records(body: Column | str = "body") -> Column:
 def array_length(body: Column | str = "body") -> Column:
     """Number of elements when the body is any JSON array, else NULL."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(b.rlike(_OPENS_ARRAY), F.size(F.from_json(b, ANY_ARRAY_TYPE, JSON_OPTIONS)))
+    parsed = F.from_json(b, ANY_ARRAY_TYPE, JSON_OPTIONS)
+    # size() of NULL is -1 when ANSI mode is off, so test for NULL first.
+    return F.when(b.rlike(_OPENS_ARRAY) & parsed.isNotNull(), F.size(parsed))
 
 
 def with_records(pages: DataFrame) -> DataFrame:
