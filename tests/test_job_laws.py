@@ -126,3 +126,15 @@ def test_landing_page_counts_sum_to_landed_rows(spark, sf_mid):
     assert counts.agg(F.sum("records")).first()[0] == landed
     last = counts.orderBy(F.col("page_offset").desc()).first()
     assert last.running_total == landed
+
+
+def test_command_line_runs_a_job(spark, sf_small, tmp_path):
+    from strata.__main__ import main
+    out = str(tmp_path / "yearly")
+    main(["yearly_summary", sf_small, "--output", out])
+    assert spark.read.parquet(out).count() == dashboard.yearly_summary(spark, sf_small).count()
+
+
+def test_job_catalogue_is_complete():
+    from strata.jobs import JOBS
+    assert len(JOBS) == 64 and all(callable(f) for f in JOBS.values())
