@@ -16,6 +16,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "page_row_counts": ingest.page_row_counts,
     "failed_fetch_report": ingest.failed_fetch_report,
     "page_overlap_report": ingest.page_overlap_report,
+    "fetch_run_latency": ingest.fetch_run_latency,
     "quarantined_pages": ingest.quarantined_pages,
     "paged_fetch_until_stop": ingest.paged_fetch_until_stop,
     "land_api_pages": ingest.land_api_pages,

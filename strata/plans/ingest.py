@@ -108,6 +108,28 @@ def failed_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "complete", F.coalesce("complete", F.lit(False)))
 
 
+def fetch_run_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run: requests, retries, first and last arrival, elapsed seconds, completeness.
+
+    Sizes the pause between requests and the number of parallel readers: a run's
+    retries and elapsed time show how hard the source pushes back.
+    """
+    pages = _pages(spark, tables_dir)
+    per_run = pages.groupBy(*pg.RUN).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("page_offset").alias("pages"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"))
+    done = pg.complete_runs(pages).select(*pg.RUN, F.lit(True).alias("complete"))
+    return per_run.join(done, pg.RUN, "left").select(
+        *pg.RUN, F.col("requests").cast("long"), F.col("pages").cast("long"),
+        (F.col("requests") - F.col("pages")).cast("long").alias("retries"),
+        "first_received", "last_received",
+        ((F.unix_micros("last_received") - F.unix_micros("first_received")) / F.lit(1e6))
+        .alias("elapsed_seconds"),
+        F.coalesce("complete", F.lit(False)).alias("complete"))
+
+
 def page_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records served at two or more offsets of one fetch run, by their four identity texts."""
     parsed = pg.with_records(_pages(spark, tables_dir))
@@ -342,3 +364,15 @@ SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset,
   {", ".join(f"json_extract_string(rec, '$.{k}') AS {k}" for k in sales.RECORD_FIELDS)}
 FROM r
 """
+FETCH_RUN_LATENCY_SQL = f"""
+WITH done AS ({_COMPLETE_RUNS_SQL}),
+r AS (SELECT endpoint, fetched_at, count(*) AS requests, count(DISTINCT page_offset) AS pages,
+        min(received_at) AS first_received, max(received_at) AS last_received
+      FROM api_pages GROUP BY endpoint, fetched_at)
+SELECT r.endpoint, timezone('UTC', r.fetched_at) AS fetched_at, r.requests, r.pages,
+  r.requests - r.pages AS retries, timezone('UTC', r.first_received) AS first_received,
+  timezone('UTC', r.last_received) AS last_received,
+  (epoch_us(r.last_received) - epoch_us(r.first_received)) / 1e6 AS elapsed_seconds,
+  d.endpoint IS NOT NULL AS complete
+FROM r LEFT JOIN done d ON r.endpoint = d.endpoint AND r.fetched_at = d.fetched_at
+"""

@@ -137,4 +137,4 @@ def test_command_line_runs_a_job(spark, sf_small, tmp_path):
 
 def test_job_catalogue_is_complete():
     from strata.jobs import JOBS
-    assert len(JOBS) == 64 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) == 65 and all(callable(f) for f in JOBS.values())

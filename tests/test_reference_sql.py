@@ -52,6 +52,7 @@ CASES = {
     "page_row_counts": (ingest.page_row_counts, ingest.PAGE_ROW_COUNTS_SQL),
     "failed_fetch_report": (ingest.failed_fetch_report, ingest.FAILED_FETCH_REPORT_SQL),
     "page_overlap_report": (ingest.page_overlap_report, ingest.PAGE_OVERLAP_REPORT_SQL),
+    "fetch_run_latency": (ingest.fetch_run_latency, ingest.FETCH_RUN_LATENCY_SQL),
     "json_records_to_table": (ingest.json_records_to_table, ingest.JSON_RECORDS_TO_TABLE_SQL),
     "paged_fetch_until_stop": (ingest.paged_fetch_until_stop, ingest.PAGED_FETCH_UNTIL_STOP_SQL),
 }
