@@ -1,9 +1,12 @@
 """Type-1 slowly changing dimension merges on plain DataFrames.
 
-A merge matches target and source on a key with one full outer join, keeps every
+A merge matches the target to a source holding one row per key, keeps every
 target row (merges never delete), inserts source rows whose key the target lacks,
 and overwrites chosen columns of matched target rows whose compared columns
-differ. The result is a new DataFrame; publishing it is the table store's job.
+differ. It is planned as a left outer join plus an anti join rather than a full
+outer join, so no join buffers all rows of a hot key and adaptive execution can
+split a skewed target key. The result is a new DataFrame; publishing it is the
+table store's job.
 """
 
 from __future__ import annotations
