@@ -73,6 +73,7 @@ def silver_fact_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = read_table(spark, tables_dir, "fact_real_estate").groupBy(*sales.MERGE_KEY).agg(
         F.count(F.lit(1)).alias("f_rows")).alias("f")
     on = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"f.{k}")) for k in sales.MERGE_KEY])
+    # Both sides hold one row per key, so the outer join buffers at most one row per key.
     j = s.join(f, on, "full_outer")
     in_s, in_f = F.col("s.s_rows").isNotNull(), F.col("f.f_rows").isNotNull()
     return j.agg(

@@ -171,6 +171,7 @@ def run_over_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     on = F.col("c.idx") == F.col("p.idx")
     for k in sales.MERGE_KEY:
         on = on & (F.col(f"c.{k}") == F.col(f"p.{k}"))
+    # Each side holds one row per run and key, so the outer join buffers at most one row each.
     j = cur.join(prev, on, "full_outer")
     in_c = F.col("c.idx").isNotNull()
     in_p = F.col("p.idx").isNotNull()
