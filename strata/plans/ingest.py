@@ -71,7 +71,7 @@ def running_totals(per_page: DataFrame, value: str, out: str) -> DataFrame:
     the run: pages are grouped into offset buckets, bucket totals are prefix-summed
     (one row per bucket), and each bucket is summed on its own.
     """
-    span = F.col("page_limit").cast("long") * PAGES_PER_BUCKET
+    span = F.greatest(F.col("page_limit").cast("long"), F.lit(1)) * PAGES_PER_BUCKET
     b = per_page.withColumn("_bucket", F.floor(F.col("page_offset") / span))
     totals = b.groupBy(*pg.RUN, "_bucket").agg(F.sum(value).alias("_bt"))
     before = (Window.partitionBy(*pg.RUN).orderBy("_bucket")
@@ -159,7 +159,8 @@ def paged_fetch_until_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pages = _pages(spark, tables_dir)
     last = pg.last_delivery(pg.with_records(pages), pg.ok_status())
-    mult = last.where((F.col("page_offset") >= 0) & (F.col("page_offset") % F.col("page_limit") == 0))
+    mult = last.where((F.col("page_offset") >= 0) & (F.col("page_limit") > 0)
+                      & (F.col("page_offset") % F.col("page_limit") == 0))
     usable = F.col("records").isNotNull() & (F.size("records") > 0)
     good = mult.where(usable)
     bad = mult.where(~usable).select(*pg.RUN, F.col("page_offset").alias("stop"))

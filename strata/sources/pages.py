@@ -92,7 +92,7 @@ def complete_runs(pages: DataFrame) -> DataFrame:
     ends = ok.where("is_empty").groupBy(*RUN).agg(
         F.min(F.struct("page_offset", "page_limit")).alias("_end"))
     ends = ends.select(*RUN, F.col("_end.page_offset").alias("end_offset"),
-                       F.col("_end.page_limit").alias("limit"))
+                       F.col("_end.page_limit").alias("limit")).where(F.col("limit") > 0)
     # One row per fetch run: adaptive execution sees its real size and broadcasts it.
     covered = (ok.join(ends, RUN)
                .where((F.col("page_offset") >= 0) & (F.col("page_offset") < F.col("end_offset"))
