@@ -50,6 +50,8 @@ class PageLander:
         complete = pg.complete_runs(buffer).select(*pg.RUN).collect()
         new_runs = [r for r in complete if _run_key(r.endpoint, r.fetched_at) not in landed]
         if not new_runs:
+            if complete:
+                self._prune(buffer, epoch)
             return
         runs = store.spark.createDataFrame(new_runs, buffer.select(*pg.RUN).schema)
         pages = pg.parse_once(buffer.join(F.broadcast(runs), pg.RUN, "left_semi"))
@@ -57,8 +59,13 @@ class PageLander:
         keys = sorted(landed | {_run_key(r.endpoint, r.fetched_at) for r in new_runs})
         store.append("bronze_sales", rows, landed_runs=keys, epoch=epoch)
         pages.unpersist()
-        remaining = buffer.join(F.broadcast(runs), pg.RUN, "left_anti")
-        store.replace("page_buffer", remaining, epoch=epoch)
+        self._prune(buffer, epoch)
+
+    def _prune(self, buffer: DataFrame, epoch: int) -> None:
+        """Drop pages of complete runs from the buffer: each was landed, now or before,
+        so late redeliveries of a landed run do not pile up."""
+        remaining = buffer.join(pg.complete_runs(buffer).select(*pg.RUN), pg.RUN, "left_anti")
+        self.store.replace("page_buffer", remaining, epoch=epoch)
 
 
 def stream_land_pages(spark: SparkSession, tables_dir: str, run_time: str | None = None,
