@@ -138,3 +138,14 @@ def test_command_line_runs_a_job(spark, sf_small, tmp_path):
 def test_job_catalogue_is_complete():
     from strata.jobs import JOBS
     assert len(JOBS) == 65 and all(callable(f) for f in JOBS.values())
+
+
+def test_loading_the_same_pages_twice_doubles_bronze_not_silver(spark, sf_small):
+    from strata.plans.catalog import open_store
+    store = open_store(spark, sf_small, "twice", [])
+    pages = read_table(spark, sf_small, "api_pages")
+    first = ingest.land_pages(store, pages, "2027-01-01T06:00:00+00:00")
+    once = sales.latest_sales(store.read("bronze_sales")).count()
+    second = ingest.land_pages(store, pages, "2027-01-15T06:00:00+00:00")
+    assert first == second and store.read("bronze_sales").count() == 2 * first
+    assert sales.latest_sales(store.read("bronze_sales")).count() == once
