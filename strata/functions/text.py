@@ -12,14 +12,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII punctuation and control white space, deleted by a character map first.
+_ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\t\n\r"
+
+
 def clean_text(c: Column | str) -> Column:
     """Lower-case, delete every character outside ``a-z``, ``0-9`` and space, trim.
 
     Accented letters and punctuation are deleted rather than replaced, inner runs
-    of spaces are kept and NULL stays NULL. Most values hold nothing to delete,
-    so a match test (cheap) guards the replacement (several times dearer).
+    of spaces are kept and NULL stays NULL. ASCII punctuation goes first through
+    ``translate`` (a character map); a match test then skips the regular
+    expression replacement, several times dearer, for the values left clean.
     """
-    low = F.lower(_col(c))
+    low = F.translate(F.lower(_col(c)), _ASCII_PUNCTUATION, "")
     kept = F.when(low.rlike("^[a-z0-9 ]*$"), low).otherwise(F.regexp_replace(low, "[^a-z0-9 ]+", ""))
     return F.trim(kept)
 
