@@ -45,7 +45,9 @@ def parse_date_prefix(c: Column | str, width: int = 10) -> Column:
     ``2021-02-30`` give NULL.
     """
     head = F.substring(_col(c), 1, width)
-    return F.when(head.rlike(DATE_TEXT), F.try_to_date(head, "yyyy-M-d"))
+    # Once the shape is checked, Spark's string-to-date cast (which takes 1- or
+    # 2-digit month and day) is exact and cheaper than a formatter.
+    return F.when(head.rlike(DATE_TEXT), head.try_cast("date"))
 
 
 def parse_instant(c: Column | str) -> Column:
