@@ -260,8 +260,11 @@ def landing_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pending_page_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What landing the pages would change in silver: keys new, changed, unchanged, absent."""
-    pages = _pages(spark, tables_dir)
-    rows = landed_rows(pages, "", keep=["fetched_at"])
+    # Only the known sale fields are needed, so keys are normalised inside each
+    # record and no pass is spent listing them: the bodies are parsed once.
+    recs = pg.with_normalised_keys(pg.explode_records(pg.landable_pages(_pages(spark, tables_dir)),
+                                                      ["fetched_at"]))
+    rows = recs.select("fetched_at", *[F.col("rec")[k].alias(k) for k in sales.RECORD_FIELDS])
     kept = sales.kept_sales(rows, [F.col("fetched_at")])
     order = sales.newest_first(F.col("fetched_at"))
     source = latest_per_key(kept, sales.MERGE_KEY, order)

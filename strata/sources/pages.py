@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import normalize_key
+from strata.functions.text import normalize_key, normalize_key_column
 
 RUN = ["endpoint", "fetched_at"]
 PAGE = RUN + ["page_offset"]
@@ -129,6 +129,15 @@ def explode_records(pages: DataFrame, keep: list[str]) -> DataFrame:
     return pages.select(*keep, F.explode("records").alias("rec"))
 
 
+def with_normalised_keys(records: DataFrame) -> DataFrame:
+    """Record maps keyed by normalised column names, computed on the executors.
+
+    Lets a job read known fields without first listing every key. Two keys that
+    normalise alike make the map invalid and fail the job, as a landing would.
+    """
+    return records.withColumn("rec", F.transform_keys("rec", lambda k, v: normalize_key_column(k)))
+
+
 def discover_keys(records: DataFrame) -> list[str]:
     """Distinct record keys. Only the key set, bounded by the schema, reaches the driver."""
     keys = records.select(F.explode(F.map_keys("rec")).alias("k")).distinct()

@@ -96,3 +96,13 @@ def test_key_normalisation_agrees_in_python_and_spark(spark):
     got = [r.n for r in df.select(normalize_key_column("k").alias("n")).collect()]
     assert got == [normalize_key(k) for k in keys]
     assert got[:4] == ["sale_amount", "_region_1", "2nd", "tab"]
+
+
+def test_in_record_normalisation_fails_on_clashing_keys(spark):
+    rows = [page(0, records({"A-B": "1", "a b": "2"})), page(2, "[]")]
+    recs = pg.with_normalised_keys(pg.explode_records(pg.landable_pages(frame(spark, rows)), []))
+    with pytest.raises(Exception):
+        recs.collect()
+    ok = [page(0, records({" Sale Amount ": "5"})), page(2, "[]")]
+    got = pg.with_normalised_keys(pg.explode_records(pg.landable_pages(frame(spark, ok)), []))
+    assert got.select(F.col("rec")["sale_amount"]).first()[0] == "5"
