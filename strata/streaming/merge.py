@@ -47,6 +47,21 @@ class SilverMerger:
         m = self.store.manifest("silver_sales")
         return m.get("epoch", -1), m.get("base_version", m["version"])
 
+    def _base(self, base_version: int) -> DataFrame:
+        """The silver the stream started from, readable by year.
+
+        A starting version not stored by year is copied once into ``silver_base``
+        partitioned by year, so later batches read only the years they touch.
+        """
+        store, col = self.store, sales.PARTITION_COLUMN
+        start = store.manifest("silver_sales", base_version)
+        if start.get("partition_by") == col:
+            return store.read("silver_sales", base_version)
+        if not store.exists("silver_base"):
+            store.replace("silver_base", store.read("silver_sales", base_version), partition_by=col,
+                          base_version=base_version)
+        return store.read("silver_base")
+
     def _publish(self, name: str, part: DataFrame, whole, schema=None, required=(), **meta) -> None:
         """Rewrite the touched partitions, or the whole table if it is not partitioned yet."""
         store, col = self.store, sales.PARTITION_COLUMN
@@ -81,8 +96,7 @@ class SilverMerger:
             store.replace("merge_winners", fresh, partition_by=col, epoch=epoch)
         winners = store.read("merge_winners").where(in_years).join(touched, keys, "left_semi")
 
-        base = (store.read("silver_sales", base_version).where(in_years)
-                .join(touched, keys, "left_semi"))
+        base = self._base(base_version).where(in_years).join(touched, keys, "left_semi")
         merged = merge_into_silver(base, winners, self.run_time).persist(StorageLevel.MEMORY_AND_DISK)
         current = store.read("silver_sales")
         if self.with_star:
