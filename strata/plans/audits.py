@@ -106,8 +106,8 @@ def silver_fact_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.col("s.town").alias("silver_town"), F.col("f.town").alias("fact_town"),
                    changed_names("s", "f", DRIFT_COLUMNS).alias("changed"),
                    (F.col("s._n") * F.col("f._n")).alias("_pairs"))
-    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_pairs").cast("int")))).drop(
-        "_pairs", "_copy")
+    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_pairs").cast("long")))
+                          ).drop("_pairs", "_copy")
 
 
 def fact_ratio_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
