@@ -1,5 +1,6 @@
 """Laws the jobs promise, checked on the shared tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import audits, dashboard, gold, ingest, profiling, refresh, sales, silver
@@ -149,3 +150,24 @@ def test_loading_the_same_pages_twice_doubles_bronze_not_silver(spark, sf_small)
     second = ingest.land_pages(store, pages, "2027-01-15T06:00:00+00:00")
     assert first == second and store.read("bronze_sales").count() == 2 * first
     assert sales.latest_sales(store.read("bronze_sales")).count() == once
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_results_do_not_depend_on_partitioning(spark, sf_small, partitions):
+    bronze = read_table(spark, sf_small, "bronze_sales")
+    jobs = {
+        "dedup": lambda b: sales.latest_sales(b),
+        "yearly": lambda b: dashboard.yearly_from_bronze_rows(b),
+        "rejects": lambda b: silver.reject_summary_of(b),
+        "merge": lambda b: silver.merge_into_silver(read_table(spark, sf_small, "silver_sales"),
+                                                    sales.latest_sales(b), RUN),
+    }
+    want = {k: rows_of(f(bronze)) for k, f in jobs.items()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        spread = bronze.repartition(int(partitions) + 2)
+        got = {k: rows_of(f(spread)) for k, f in jobs.items()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == want
