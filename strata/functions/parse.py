@@ -39,15 +39,16 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def parse_date_prefix(c: Column | str, width: int = 10) -> Column:
-    """The first ``width`` characters as a real calendar date, else NULL.
+    """The first ``width`` characters as a real calendar date (years 0001-9999), else NULL.
 
     A time of day or zone after the prefix is ignored; impossible dates such as
     ``2021-02-30`` give NULL.
     """
     head = F.substring(_col(c), 1, width)
     # Once the shape is checked, Spark's string-to-date cast (which takes 1- or
-    # 2-digit month and day) is exact and cheaper than a formatter.
-    return F.when(head.rlike(DATE_TEXT), head.try_cast("date"))
+    # 2-digit month and day) is exact and cheaper than a formatter. Years run
+    # from 0001 to 9999, as SQL dates do; year 0000 is not a date.
+    return F.when(head.rlike(DATE_TEXT) & (F.substring(head, 1, 4) != "0000"), head.try_cast("date"))
 
 
 def parse_instant(c: Column | str) -> Column:

@@ -260,7 +260,7 @@ def sql_decimal(x: str) -> str:
 
 def sql_date(x: str) -> str:
     return (f"CASE WHEN regexp_full_match(left({x}, 10), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
-            f"THEN CAST(try_strptime(left({x}, 10), '%Y-%m-%d') AS DATE) END")
+            f"AND left({x}, 4) <> '0000' THEN CAST(try_strptime(left({x}, 10), '%Y-%m-%d') AS DATE) END")
 
 
 def sql_clean(x: str) -> str:

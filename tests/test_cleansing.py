@@ -88,7 +88,7 @@ def test_decimals(spark, text, expected):
 @pytest.mark.parametrize("text,expected", [
     ("2020-1-5", dt.date(2020, 1, 5)), ("2020-01-05T00:00:00.000", dt.date(2020, 1, 5)),
     ("2020-1-15T00:00:00", None), ("01/05/2020", None), ("2021-02-30", None), ("nan", None),
-    ("2020-13-01", None)])
+    ("2020-13-01", None), ("0000-01-05", None), ("0001-01-05", dt.date(1, 1, 5))])
 def test_dates(spark, text, expected):
     from strata.functions.parse import parse_date_prefix
     df = spark.createDataFrame([(text,)], "s string")
