@@ -68,3 +68,52 @@ def test_dates(spark, values):
 @given(st.lists(st.text(alphabet="abcXYZ019 .,#&'-\t_é", max_size=14), min_size=1, max_size=60))
 def test_clean_text(spark, values):
     assert run(spark, values, clean_text) == [py_clean(v) for v in values]
+
+
+ROW = st.tuples(st.integers(1, 3), st.sampled_from(["2024-10-15T06:00:00+00:00", "2024-11-01T06:00:00+00:00",
+                                                    "2024-11-01T07:00:00+01:00", "bad stamp"]),
+                st.sampled_from(["a", "b", None]), st.sampled_from([1.0, 2.0, None]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=25))
+def test_latest_version_matches_brute_force(spark, rows):
+    from pyspark.sql import functions as F
+    from strata.functions.parse import parse_instant
+    from strata.operators.dedup import latest_per_key
+    df = spark.createDataFrame(rows, "k int, stamp string, town string, amount double")
+    order = [parse_instant("stamp").desc_nulls_last(), F.col("town").asc_nulls_first(),
+             F.col("amount").asc_nulls_first(), F.col("stamp").asc_nulls_first()]
+    got = {r.k: (r.stamp, r.town, r.amount) for r in latest_per_key(df, ["k"], order).collect()}
+
+    def instant(s):
+        try:
+            return dt.datetime.fromisoformat(s).timestamp()
+        except ValueError:
+            return None
+
+    def sort_key(r):
+        t = instant(r[1])
+        return ((0, -t) if t is not None else (1, 0), (r[2] is not None, r[2] or ""),
+                (r[3] is not None, r[3] or 0.0), r[1])
+
+    want = {}
+    for k in {r[0] for r in rows}:
+        best = sorted((r for r in rows if r[0] == k), key=sort_key)[0]
+        want[k] = (best[1], best[2], best[3])
+    assert got == want
+
+
+PART = st.one_of(st.none(), st.text(alphabet="ab|:v1n ", max_size=4))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(PART, PART), min_size=1, max_size=40))
+def test_keys_are_equal_exactly_for_equal_parts(spark, pairs):
+    from strata.functions.keys import fingerprint64
+    df = spark.createDataFrame(pairs, "a string, b string")
+    keys = {}
+    for r in df.select("a", "b", fingerprint64("a", "b").alias("k")).collect():
+        keys.setdefault(r.k, set()).add((r.a, r.b))
+    assert all(len(v) == 1 for v in keys.values())
+    assert len(keys) == len(set(pairs))
