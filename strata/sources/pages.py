@@ -108,13 +108,18 @@ def last_delivery(pages: DataFrame, usable: Column) -> DataFrame:
     """Per (endpoint, fetched_at, page_offset), the ``usable`` row received last.
 
     Identical redeliveries collapse to one; ties on arrival time are settled by
-    record count and a body hash so that the choice is repeatable.
+    record count and a body hash so that the choice is repeatable. The raw body
+    is hashed and dropped before rows are shuffled by page, so only the parsed
+    records travel. Returns the page columns, status, arrival time and records.
     """
+    slim = pages.where(usable).select(
+        *PAGE, "page_limit", "http_status", "received_at", "records",
+        F.xxhash64("body").alias("_body_hash"))
     order = [F.col("received_at").desc_nulls_last(), F.size("records").desc_nulls_last(),
-             F.xxhash64("body").desc()]
+             F.col("_body_hash").desc()]
     w = Window.partitionBy(*PAGE).orderBy(*order)
-    return (pages.where(usable).withColumn("_pick", F.row_number().over(w))
-            .where(F.col("_pick") == 1).drop("_pick"))
+    return (slim.withColumn("_pick", F.row_number().over(w))
+            .where(F.col("_pick") == 1).drop("_pick", "_body_hash"))
 
 
 def landable_pages(pages: DataFrame) -> DataFrame:
