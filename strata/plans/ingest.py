@@ -214,6 +214,7 @@ def land_pages(store, pages: DataFrame, run_time: str) -> int:
     complete = pg.complete_runs(pages).select(*pg.RUN)
     incomplete = pages.select(*pg.RUN).distinct().join(complete, pg.RUN, "left_anti")
     store.replace("landing_incomplete_runs", incomplete)
+    # One row per incomplete fetch run: a handful, so they are logged from the driver.
     for r in store.read("landing_incomplete_runs").collect():
         log.warning("fetch run %s at %s is incomplete; nothing landed from it", r.endpoint, r.fetched_at)
     counts = (pg.landable_pages(pages).select(*pg.PAGE, F.size("records").cast("long").alias("records")))
