@@ -60,8 +60,9 @@ def page_status(pages: DataFrame) -> DataFrame:
     ).withColumn("records", F.col("_last.n_elements").cast("long")).drop("_last")
 
 
-# Pages per bucket of a running total; a run's buckets are summed in one small window.
-PAGES_PER_BUCKET = 4096
+# Record offsets per bucket of a running total (about 4 million, so thousands of
+# pages at common page sizes); a run's buckets are summed in one small window.
+OFFSETS_PER_BUCKET = 1 << 22
 
 
 def running_totals(per_page: DataFrame, value: str, out: str) -> DataFrame:
@@ -71,8 +72,7 @@ def running_totals(per_page: DataFrame, value: str, out: str) -> DataFrame:
     the run: pages are grouped into offset buckets, bucket totals are prefix-summed
     (one row per bucket), and each bucket is summed on its own.
     """
-    span = F.greatest(F.col("page_limit").cast("long"), F.lit(1)) * PAGES_PER_BUCKET
-    b = per_page.withColumn("_bucket", F.floor(F.col("page_offset") / span))
+    b = per_page.withColumn("_bucket", F.floor(F.col("page_offset") / F.lit(OFFSETS_PER_BUCKET)))
     totals = b.groupBy(*pg.RUN, "_bucket").agg(F.sum(value).alias("_bt"))
     before = (Window.partitionBy(*pg.RUN).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))

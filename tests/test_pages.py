@@ -106,3 +106,13 @@ def test_in_record_normalisation_fails_on_clashing_keys(spark):
     ok = [page(0, records({" Sale Amount ": "5"})), page(2, "[]")]
     got = pg.with_normalised_keys(pg.explode_records(pg.landable_pages(frame(spark, ok)), []))
     assert got.select(F.col("rec")["sale_amount"]).first()[0] == "5"
+
+
+def test_running_totals_cross_buckets_in_offset_order(spark):
+    from strata.plans import ingest
+    span = ingest.OFFSETS_PER_BUCKET
+    offsets = [0, 1000, span - 1000, span, span + 1000, 3 * span]
+    df = spark.createDataFrame([("e", T0, o, 1000, 1) for o in offsets],
+                               "endpoint string, fetched_at timestamp, page_offset long, page_limit int, n long")
+    got = sorted((r.page_offset, r.total) for r in ingest.running_totals(df, "n", "total").collect())
+    assert got == [(o, i + 1) for i, o in enumerate(offsets)]
