@@ -4,7 +4,10 @@ The source asks for pages with a record limit and a growing offset, as the
 upstream API expects (``$limit`` and ``$offset`` query parameters). Spark plans
 the offsets up front, so the caller names how many pages to request
 (``pages``, or ``total_rows`` with ``page_limit``); one or more requests past
-the last record return the empty page ``[]`` that marks a complete run.
+the last record return the empty page ``[]`` that marks a complete run. Without
+either, the record count is found on the driver with one-record requests,
+doubling the offset until a page is empty and then bisecting, which takes
+about 2 log2(n) small requests.
 Partitions are contiguous offset ranges, each fetched by one task with a pause
 between requests and a bounded number of retries, and ``max_partitions`` caps
 how many tasks hit the API at once.
@@ -22,12 +25,13 @@ API in tests and replays, with a missing file read as a 404.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -36,6 +40,33 @@ SCHEMA = ("endpoint string, fetched_at timestamp, page_offset bigint, page_limit
           "http_status int, received_at timestamp, body string")
 
 
+def find_record_count(records_at: Callable[[int], int | None]) -> int:
+    """The number of records a source serves, from probes of one record each.
+
+    ``records_at(offset)`` returns how many records (0 or 1) a one-record request
+    at ``offset`` returns, or None when the request fails. Offsets are doubled
+    until an empty answer, then the boundary is bisected.
+    """
+    def has(offset: int) -> bool:
+        n = records_at(offset)
+        if n is None:
+            raise IOError(f"probe at offset {offset} failed")
+        return n > 0
+
+    if not has(0):
+        return 0
+    low, high = 0, 1
+    while has(high):
+        low, high = high, high * 2
+    while high - low > 1:
+        mid = (low + high) // 2
+        if has(mid):
+            low = mid
+        else:
+            high = mid
+    return high
+
+
 class OffsetRange(InputPartition):
     def __init__(self, offsets: list[int]):
         self.offsets = offsets
@@ -64,19 +95,29 @@ class PagedJsonReader(DataSourceReader):
         self.base = options["url"]
         self.endpoint = options.get("endpoint", "")
         self.limit = int(options.get("page_limit", "50000"))
+        self.timeout = float(options.get("timeout_seconds", "60"))
         if "pages" in options:
             self.pages = int(options["pages"])
         else:
+            if "total_rows" in options:
+                total = int(options["total_rows"])
+            else:
+                total = find_record_count(self._probe)
             # One extra request past the last record returns the closing empty page.
-            self.pages = math.ceil(int(options["total_rows"]) / self.limit) + 1
+            self.pages = math.ceil(total / self.limit) + 1
         self.max_partitions = int(options.get("max_partitions", "4"))
         self.pause = float(options.get("pause_seconds", "0.25"))
         self.retries = int(options.get("retries", "2"))
-        self.timeout = float(options.get("timeout_seconds", "60"))
         fetched = options.get("fetched_at")
         self.fetched_at = (dt.datetime.fromisoformat(fetched) if fetched
                            else dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)
 
+    def _probe(self, offset: int) -> int | None:
+        status, body = fetch_page(self.base, self.endpoint, 1, offset, self.timeout)
+        if status != 200 or body is None:
+            return None
+        return len(json.loads(body))
+
     def partitions(self) -> list[OffsetRange]:
         offsets = [i * self.limit for i in range(self.pages)]
         n = max(1, min(self.max_partitions, len(offsets)))

@@ -68,3 +68,18 @@ def test_stand_in_tokens(spark):
     pages = read(spark, root, "res", 2)
     rows = landed_rows(pages, "t", ["a", "b"], stand_in_tokens=True)
     assert sorted((r.a, r.b) for r in rows.collect()) == [("1", "None"), ("2", "nan")]
+
+
+def test_record_count_is_found_by_doubling_and_bisection():
+    import pytest
+    from strata.sources.paged_json import find_record_count
+    for n in [0, 1, 2, 3, 5, 64, 1000, 50001]:
+        calls = []
+
+        def records_at(offset, n=n, calls=calls):
+            calls.append(offset)
+            return 1 if offset < n else 0
+        assert find_record_count(records_at) == n
+        assert len(calls) <= 2 * max(n, 1).bit_length() + 2
+    with pytest.raises(IOError):
+        find_record_count(lambda offset: None)
