@@ -221,6 +221,19 @@ class TableStore:
         self._commit(name, segments, schema, mode="append", rows=rows, **meta)
         return rows
 
+    def compact(self, name: str) -> int:
+        """Rewrite the current version as one segment (or one folder per partition).
+
+        Appends leave a segment of small files per batch; compaction publishes the
+        same rows in fewer, larger files as a new version. Older versions and their
+        files stay readable. Returns the number of rows written.
+        """
+        m = self.manifest(name)
+        if m is None:
+            raise FileNotFoundError(f"table {name} has no published version under {self.root}")
+        return self.replace(name, self.read(name), partition_by=m.get("partition_by"),
+                            compacted_from=m["version"])
+
     def read_added(self, name: str, since: int) -> DataFrame:
         """Rows of segments added to ``name`` after version ``since``, in the current schema."""
         now = self.manifest(name)

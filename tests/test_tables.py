@@ -64,3 +64,15 @@ def test_partition_rewrite_touches_only_its_partitions(spark):
     assert got == [(1, 2020, "a"), (2, 2021, "B"), (3, 2022, "c"), (4, 2021, "d")]
     assert store.read("t").columns == ["k", "y", "v"]
     assert store.read("t").where("y = 2020").count() == 1
+
+
+def test_compaction_keeps_rows_and_history(spark):
+    store = TableStore(spark, scratch_folder(spark, "test-store"))
+    for i in range(3):
+        store.append("t", spark.createDataFrame([(i, f"v{i}")], "k long, v string"))
+    assert len(store.manifest("t")["segments"]) == 3
+    assert store.compact("t") == 3
+    m = store.manifest("t")
+    assert len(m["segments"]) == 1 and m["compacted_from"] == 3
+    assert sorted(r.k for r in store.read("t").collect()) == [0, 1, 2]
+    assert store.read("t", 2).count() == 2
