@@ -94,28 +94,36 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
+    def read(self, name: str, version: int | None = None, hidden: bool = False) -> DataFrame:
+        """The table at ``version`` (default: current).
+
+        Hidden partition columns (such as a hash bucket) are dropped unless
+        ``hidden`` is set.
+        """
         m = self.manifest(name, version)
         if m is None:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
         schema = StructType.fromJson(m["schema"])
+        shown = [f for f in schema.fieldNames() if hidden or f not in m.get("hidden", [])]
         if "parts" in m:
             paths = list(m["parts"].values())
             if not paths:
-                return self.spark.createDataFrame([], schema)
-            pcol = m["partition_by"]
-            read_schema = StructType([f for f in schema.fields if f.name != pcol]
-                                     + [StructField(SEGMENT_COL, StringType()), schema[pcol]])
+                return self.spark.createDataFrame([], schema).select(*shown)
+            pcols = _as_list(m["partition_by"])
+            read_schema = StructType([f for f in schema.fields if f.name not in pcols]
+                                     + [StructField(SEGMENT_COL, StringType())]
+                                     + [schema[c] for c in pcols])
             df = (self.spark.read.option("basePath", self.table_path(name)).schema(read_schema)
                   .parquet(*paths))
-            return df.select(*schema.fieldNames())
+            return df.select(*shown)
         if not m["segments"]:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*m["segments"])
+            return self.spark.createDataFrame([], schema).select(*shown)
+        return self.spark.read.schema(schema).parquet(*m["segments"]).select(*shown)
 
-    def partition_by(self, name: str) -> str | None:
+    def partition_by(self, name: str) -> list[str] | None:
+        """The partition columns of the current version, or None if not partitioned."""
         m = self.manifest(name)
-        return m.get("partition_by") if m else None
+        return _as_list(m["partition_by"]) if m and m.get("partition_by") else None
 
     # -- writes --------------------------------------------------------------
     def register(self, name: str, paths: list[str]) -> int:
@@ -136,7 +144,7 @@ class TableStore:
             raise NullKeyError(f"{name}: NULL in required column(s) {', '.join(bad)}; not published")
         return seg, int(stats.get("_rows", 0))
 
-    def _write_partitioned(self, name: str, df: DataFrame, column: str,
+    def _write_partitioned(self, name: str, df: DataFrame, columns: list[str],
                            required: tuple[str, ...]) -> tuple[dict[str, str], int]:
         seg = f"{self.table_path(name)}/{SEGMENT_COL}={uuid.uuid4().hex}"
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
@@ -145,45 +153,59 @@ class TableStore:
         # Rebalancing on the partition column gives each write task rows of one
         # value; adaptive execution splits a large value into advisory-sized
         # tasks and merges small ones, so files stay few and evenly sized.
-        out = df.observe(obs, *checks).hint("rebalance", column)
-        out.write.mode("errorifexists").partitionBy(column).parquet(seg)
+        out = df.observe(obs, *checks).hint("rebalance", *columns)
+        out.write.mode("errorifexists").partitionBy(*columns).parquet(seg)
         stats = obs.get
         bad = [c for i, c in enumerate(required) if stats.get(f"_null_{i}", 0)]
         if bad:
             self._remove_own(seg)
             raise NullKeyError(f"{name}: NULL in required column(s) {', '.join(bad)}; not published")
-        parts = {}
-        for st in self._fs.listStatus(self._path_cls(seg)):
-            dname = st.getPath().getName()
-            if st.isDirectory() and dname.startswith(f"{column}="):
-                parts[dname[len(column) + 1:]] = f"{seg}/{dname}"
-        return parts, int(stats.get("_rows", 0))
+        return self._list_parts(seg, columns), int(stats.get("_rows", 0))
+
+    def _list_parts(self, folder: str, columns: list[str]) -> dict[str, str]:
+        """Leaf partition folders under ``folder``, keyed by their values joined with '/'."""
+        found = {"": folder}
+        for col in columns:
+            deeper = {}
+            for key, path in found.items():
+                for st in self._fs.listStatus(self._path_cls(path)):
+                    dname = st.getPath().getName()
+                    if st.isDirectory() and dname.startswith(f"{col}="):
+                        value = dname[len(col) + 1:]
+                        deeper[f"{key}/{value}" if key else value] = f"{path}/{dname}"
+            found = deeper
+        return found
 
     @staticmethod
-    def _cast(df: DataFrame, schema: StructType | None) -> DataFrame:
+    def _cast(df: DataFrame, schema: StructType | None, keep: list[str] = ()) -> DataFrame:
+        """Cast to the declared schema; ``keep`` columns outside it (hidden ones) stay."""
         if schema is None:
             return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        extra = [c for c in keep if c not in schema.fieldNames()]
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *extra)
 
     def replace(self, name: str, df: DataFrame, schema: StructType | None = None,
-                required: tuple[str, ...] = (), partition_by: str | None = None, **meta) -> int:
+                required: tuple[str, ...] = (), partition_by: str | list[str] | None = None,
+                hidden: list[str] = (), **meta) -> int:
         """Write ``df`` as the whole next version; publish only if ``required`` has no NULL.
 
         ``schema`` casts the columns to the declared types and order first;
-        ``partition_by`` stores one folder per value of that column. Returns the
-        number of rows written.
+        ``partition_by`` stores one folder per value (or value combination) of
+        those columns; ``hidden`` columns are stored and partitioned on but left
+        out of reads. Returns the number of rows written.
         """
-        df = self._cast(df, schema)
+        df = self._cast(df, schema, list(hidden))
         if partition_by:
-            parts, rows = self._write_partitioned(name, df, partition_by, required)
-            self._commit(name, [], df.schema, mode="replace", rows=rows, partition_by=partition_by,
-                         parts=parts, **meta)
+            cols = _as_list(partition_by)
+            parts, rows = self._write_partitioned(name, df, cols, required)
+            self._commit(name, [], df.schema, mode="replace", rows=rows, partition_by=cols,
+                         parts=parts, hidden=list(hidden), **meta)
             return rows
         seg, rows = self._write_segment(name, df, required)
         self._commit(name, [seg], df.schema, mode="replace", rows=rows, **meta)
         return rows
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: str,
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str | list[str],
                            schema: StructType | None = None, required: tuple[str, ...] = (),
                            **meta) -> int:
         """Publish a version in which the partitions present in ``df`` hold exactly its rows.
@@ -191,14 +213,18 @@ class TableStore:
         Other partitions are carried over without being read or written. A table
         not yet partitioned on ``partition_by`` must be replaced whole first.
         """
+        cols = _as_list(partition_by)
         old = self.manifest(name)
-        if old is None or old.get("partition_by") != partition_by:
-            raise ValueError(f"{name} is not partitioned by {partition_by}; replace it whole first")
-        df = self._cast(df, schema)
-        parts, rows = self._write_partitioned(name, df, partition_by, required)
+        if old is None or _as_list(old.get("partition_by") or []) != cols:
+            raise ValueError(f"{name} is not partitioned by {cols}; replace it whole first")
+        hidden = old.get("hidden", [])
+        df = self._cast(df, schema, hidden)
+        parts, rows = self._write_partitioned(name, df, cols, required)
         merged = {**old["parts"], **parts}
+        keep = {k: v for k, v in old.items() if k not in (
+            "version", "segments", "schema", "mode", "rows", "partition_by", "parts", "hidden")}
         self._commit(name, [], df.schema, mode="replace_partitions", rows=rows,
-                     partition_by=partition_by, parts=merged, **meta)
+                     partition_by=cols, parts=merged, hidden=hidden, **{**keep, **meta})
         return rows
 
     def append(self, name: str, df: DataFrame, **meta) -> int:
@@ -231,8 +257,8 @@ class TableStore:
         m = self.manifest(name)
         if m is None:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
-        return self.replace(name, self.read(name), partition_by=m.get("partition_by"),
-                            compacted_from=m["version"])
+        return self.replace(name, self.read(name, hidden=True), partition_by=m.get("partition_by"),
+                            hidden=m.get("hidden", []), compacted_from=m["version"])
 
     def read_added(self, name: str, since: int) -> DataFrame:
         """Rows of segments added to ``name`` after version ``since``, in the current schema."""
@@ -245,6 +271,10 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*added)
 
 
+def _as_list(cols) -> list[str]:
+    return [cols] if isinstance(cols, str) else list(cols)
+
+
 def widen(old: StructType, new: StructType) -> StructType:
     """``old``'s fields followed by the fields only ``new`` has."""
     names = {f.name for f in old.fields}

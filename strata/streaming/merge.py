@@ -12,7 +12,7 @@ rewrites the same rows.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parse import parse_instant
@@ -31,91 +31,146 @@ def _winner_order() -> list:
     return sales.newest_first(parse_instant(stamp)) + [F.col(stamp).asc_nulls_first()]
 
 
+# Stream-maintained tables are stored by list year and a hash bucket of the merge
+# key, so that a batch rewrites only the (year, bucket) folders it touches. The
+# bucket count is fixed when the stream first converts silver, from its size:
+# about this many rows per folder, for tables spread over about 25 list years.
+BUCKET_COLUMN = "merge_bucket"
+LAYOUT = [sales.PARTITION_COLUMN, BUCKET_COLUMN]
+ROWS_PER_FOLDER = 4_000_000
+YEARS_SPREAD = 25
+
+
+def bucket_count(rows: int) -> int:
+    """The power of two that keeps (year, bucket) folders near ``ROWS_PER_FOLDER`` rows."""
+    n = 1
+    while n * YEARS_SPREAD * ROWS_PER_FOLDER < rows:
+        n *= 2
+    return n
+
+
+def with_bucket(df: DataFrame, n: int) -> DataFrame:
+    return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*sales.MERGE_KEY), F.lit(n)))
+
+
+def in_folders(folders: list[str]) -> Column:
+    """Rows of the listed ``year/bucket`` folders; partition pruning reads only those."""
+    return F.concat_ws("/", F.col(sales.PARTITION_COLUMN).cast("string"),
+                       F.col(BUCKET_COLUMN).cast("string")).isin(folders)
+
+
 class SilverMerger:
     """The ``foreachBatch`` body: merge one batch into the stored tables, once.
 
-    Only the list-year partitions a batch touches are read and rewritten; the
-    first batch converts an unpartitioned starting table once.
+    Only the (list year, bucket) folders a batch touches are read and rewritten;
+    the first batch converts an unpartitioned starting table once.
     """
 
-    def __init__(self, store: TableStore, run_time, with_star: bool = False):
+    def __init__(self, store: TableStore, run_time, with_star: bool = False, buckets: int | None = None):
         self.store = store
         self.run_time = run_time
         self.with_star = with_star
+        self.buckets = buckets
 
     def _state(self) -> tuple[int, int]:
         m = self.store.manifest("silver_sales")
         return m.get("epoch", -1), m.get("base_version", m["version"])
 
-    def _base(self, base_version: int) -> DataFrame:
-        """The silver the stream started from, readable by year.
+    def _bucket_count(self, base_version: int) -> int:
+        m = self.store.manifest("silver_sales")
+        if m.get("buckets"):
+            return m["buckets"]
+        if self.buckets:
+            return self.buckets
+        # First batch only: sized from the starting silver (one count).
+        return bucket_count(self.store.read("silver_sales", base_version).count())
+
+    def _laid_out(self, name: str, n: int, version: int | None = None) -> DataFrame:
+        """A table with its bucket column, whether or not it is stored by bucket yet."""
+        store = self.store
+        m = store.manifest(name, version)
+        if m.get("partition_by") == LAYOUT:
+            return store.read(name, version, hidden=True)
+        return with_bucket(store.read(name, version), n)
 
-        A starting version not stored by year is copied once into ``silver_base``
-        partitioned by year, so later batches read only the years they touch.
+    def _base(self, base_version: int, n: int) -> DataFrame:
+        """The silver the stream started from, readable by folder.
+
+        A starting version not stored by (year, bucket) is copied once into
+        ``silver_base`` in that layout, so later batches read only their folders.
         """
-        store, col = self.store, sales.PARTITION_COLUMN
-        start = store.manifest("silver_sales", base_version)
-        if start.get("partition_by") == col:
-            return store.read("silver_sales", base_version)
+        store = self.store
+        if store.manifest("silver_sales", base_version).get("partition_by") == LAYOUT:
+            return store.read("silver_sales", base_version, hidden=True)
         if not store.exists("silver_base"):
-            store.replace("silver_base", store.read("silver_sales", base_version), partition_by=col,
-                          base_version=base_version)
-        return store.read("silver_base")
-
-    def _publish(self, name: str, part: DataFrame, whole, schema=None, required=(), **meta) -> None:
-        """Rewrite the touched partitions, or the whole table if it is not partitioned yet."""
-        store, col = self.store, sales.PARTITION_COLUMN
-        if store.partition_by(name) == col:
-            store.replace_partitions(name, part, col, schema, required, **meta)
+            store.replace("silver_base", with_bucket(store.read("silver_sales", base_version), n),
+                          partition_by=LAYOUT, hidden=[BUCKET_COLUMN], base_version=base_version)
+        return store.read("silver_base", hidden=True)
+
+    def _publish(self, name: str, part, whole, n: int, schema=None, required=(), **meta) -> None:
+        """Rewrite the touched folders, or the whole table once if it is not laid out yet."""
+        store = self.store
+        if store.partition_by(name) == LAYOUT:
+            store.replace_partitions(name, part(), LAYOUT, schema, required, **meta)
         else:
-            store.replace(name, whole(), schema, required, partition_by=col, **meta)
+            store.replace(name, whole(), schema, required, partition_by=LAYOUT,
+                          hidden=[BUCKET_COLUMN], buckets=n, **meta)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        store, keys, col = self.store, sales.MERGE_KEY, sales.PARTITION_COLUMN
+        store, keys = self.store, sales.MERGE_KEY
         last_epoch, base_version = self._state()
         if epoch <= last_epoch:
             return
+        n = self._bucket_count(base_version)
         # The batch's newest rows feed several steps; they are kept for the batch
         # (lineage stays, so lost blocks are recomputed) and released at the end.
-        fresh = sales.latest_sales(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        # The list years of one batch are bounded by the calendar, so they are
-        # listed on the driver and used to prune partitions statically.
-        years = [r[0] for r in fresh.select(col).distinct().collect()]
-        if not years:
+        fresh = with_bucket(sales.latest_sales(batch), n).persist(StorageLevel.MEMORY_AND_DISK)
+        # The folders of one batch are bounded by list years times buckets, so
+        # they are listed on the driver and used to prune partitions statically.
+        folders = [f"{r[0]}/{r[1]}" for r in
+                   fresh.select(sales.PARTITION_COLUMN, BUCKET_COLUMN).distinct().collect()]
+        if not folders:
             fresh.unpersist()
             return
-        in_years = F.col(col).isin(years)
+        here = in_folders(folders)
         touched = fresh.select(*keys).distinct()
         if store.exists("merge_winners"):
-            old = store.read("merge_winners").where(in_years)
+            old = store.read("merge_winners", hidden=True).where(here)
             candidates = old.join(touched, keys, "left_semi").unionByName(fresh)
             best = latest_per_key(candidates, keys, _winner_order())
             winners = old.join(touched, keys, "left_anti").unionByName(best)
-            store.replace_partitions("merge_winners", winners, col, epoch=epoch)
+            store.replace_partitions("merge_winners", winners, LAYOUT, epoch=epoch)
         else:
-            store.replace("merge_winners", fresh, partition_by=col, epoch=epoch)
-        winners = store.read("merge_winners").where(in_years).join(touched, keys, "left_semi")
-
-        base = self._base(base_version).where(in_years).join(touched, keys, "left_semi")
-        merged = merge_into_silver(base, winners, self.run_time).persist(StorageLevel.MEMORY_AND_DISK)
-        current = store.read("silver_sales")
+            store.replace("merge_winners", fresh, partition_by=LAYOUT, hidden=[BUCKET_COLUMN],
+                          epoch=epoch, buckets=n)
+        winners = store.read("merge_winners", hidden=True).where(here).join(touched, keys, "left_semi")
+
+        base = self._base(base_version, n).where(here).join(touched, keys, "left_semi")
+        merged = with_bucket(merge_into_silver(base.drop(BUCKET_COLUMN), winners.drop(BUCKET_COLUMN),
+                                               self.run_time), n).persist(StorageLevel.MEMORY_AND_DISK)
+        current = self._laid_out("silver_sales", n)
         if self.with_star:
-            self._refresh_star(merged, in_years)
+            self._refresh_star(merged, here, n)
         self._publish(
-            "silver_sales", current.where(in_years).join(touched, keys, "left_anti").unionByName(merged),
+            "silver_sales",
+            lambda: current.where(here).join(touched, keys, "left_anti").unionByName(merged),
             lambda: current.join(touched, keys, "left_anti").unionByName(merged),
-            sales.SILVER_SCHEMA, sales.SILVER_REQUIRED, epoch=epoch, base_version=base_version)
+            n, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED, epoch=epoch, base_version=base_version)
         merged.unpersist()
         fresh.unpersist()
 
-    def _refresh_star(self, touched_silver: DataFrame, in_years) -> None:
+    def _refresh_star(self, touched_silver: DataFrame, here: Column, n: int) -> None:
         store = self.store
-        dim = extend_dimension(store.read("dim_property"), touched_silver)
+        silver_rows = touched_silver.drop(BUCKET_COLUMN)
+        dim = extend_dimension(store.read("dim_property"), silver_rows)
         store.replace("dim_property", dim, sales.DIM_SCHEMA, sales.DIM_REQUIRED)
-        source, _ = fact_merge_source(touched_silver, store.read("dim_property"))
-        fact = store.read("fact_real_estate")
-        self._publish("fact_real_estate", merge_into_fact(fact.where(in_years), source),
-                      lambda: merge_into_fact(fact, source), sales.FACT_SCHEMA, sales.FACT_REQUIRED)
+        source, _ = fact_merge_source(silver_rows, store.read("dim_property"))
+        fact = self._laid_out("fact_real_estate", n)
+        self._publish(
+            "fact_real_estate",
+            lambda: with_bucket(merge_into_fact(fact.where(here).drop(BUCKET_COLUMN), source), n),
+            lambda: with_bucket(merge_into_fact(fact.drop(BUCKET_COLUMN), source), n),
+            n, sales.FACT_SCHEMA, sales.FACT_REQUIRED)
 
 
 def _run(spark: SparkSession, tables_dir: str, label: str, seeds: list[str], run_time,

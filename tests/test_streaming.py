@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from strata.plans import dashboard, silver
+from strata.plans import dashboard, sales, silver
 from strata.plans.ingest import land_api_pages
 from strata.session import scratch_folder
 from strata.streaming import counts, landing, merge
@@ -94,12 +94,31 @@ def test_batch_rewrites_only_the_years_it_touches(spark, sf_small):
     before = store.manifest("silver_sales")["parts"]
     merger(bronze.where(F.col("listyear") == "2019"), 1)
     after = store.manifest("silver_sales")["parts"]
-    changed = {y for y in after if after[y] != before.get(y)}
+    changed = {k.split("/")[0] for k in after if after[k] != before.get(k)}
     assert changed == {"2019"}
     whole = silver.scd1_merge_silver(spark, sf_small, RUN)
     assert rows_of(store.read("silver_sales")) == rows_of(whole)
 
 
+def test_batch_rewrites_only_the_buckets_it_touches(spark, sf_small):
+    from strata.plans.catalog import table_path
+    from strata.sources.tables import TableStore
+    store = TableStore(spark, scratch_folder(spark, "buckets"))
+    store.register("silver_sales", [table_path(sf_small, "silver_sales")])
+    merger = merge.SilverMerger(store, RUN, buckets=4)
+    bronze = spark.read.parquet(f"{sf_small}/bronze_sales.parquet")
+    one_sale = bronze.where(F.col("serialnumber").rlike("^[0-9]+$")).select("serialnumber").first()[0]
+    merger(bronze.where(F.col("serialnumber") != one_sale), 0)
+    before = store.manifest("silver_sales")["parts"]
+    assert len({k.split("/")[1] for k in before}) == 4
+    merger(bronze.where(F.col("serialnumber") == one_sale), 1)
+    after = store.manifest("silver_sales")["parts"]
+    changed = [k for k in after if after[k] != before.get(k)]
+    assert 1 <= len(changed) <= 2
+    assert store.read("silver_sales").columns == sales.SILVER_COLUMNS
+    assert rows_of(store.read("silver_sales")) == rows_of(silver.scd1_merge_silver(spark, sf_small, RUN))
+
+
 def test_older_versions_arriving_later_do_not_win(spark, sf_small):
     full = spark.read.parquet(f"{sf_small}/bronze_sales.parquet")
     newest = full.agg(F.max(F.substring("ingestion_timestamp", 1, 10))).first()[0]
