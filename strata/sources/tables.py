@@ -13,7 +13,8 @@ Existing Parquet folders can be registered as a first version without copying.
 File operations go through the Hadoop FileSystem of the session, so the store
 works on any filesystem Spark can write to. It assumes one writer per table;
 two writers racing for a version number fail on the manifest create instead of
-overwriting each other.
+overwriting each other, on filesystems whose create-if-absent is atomic (HDFS,
+local disks, Azure and Google storage; S3 with conditional writes).
 """
 
 from __future__ import annotations
