@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +18,15 @@ from strata.sources.tables import TableStore
 log = logging.getLogger(__name__)
 
 
-def newest_conflicts(bronze: DataFrame) -> DataFrame:
-    """Merge keys whose rows at the newest ingestion instant hold different versions.
+def newest_conflicts(kept: DataFrame) -> DataFrame:
+    """Merge keys whose kept rows at the newest ingestion instant hold different versions.
 
-    Copies collapse to distinct versions first (aggregated before the shuffle), and
-    the newest instant per key is an aggregate, so a key repeated many times costs
-    one row per version.
+    ``kept`` holds typed, valid rows with their ingestion stamp. Copies collapse
+    to distinct versions first (aggregated before the shuffle), and the newest
+    instant per key is an aggregate, so a key repeated many times costs one row
+    per version.
     """
-    rows = sales.kept_sales(bronze, [parse_instant(sales.INGESTION_STAMP).alias("_at")])
+    rows = kept.withColumn("_at", parse_instant(sales.INGESTION_STAMP))
     versions = rows.select(*sales.MERGE_KEY, "_at", *sales.SILVER_TRACKED).distinct()
     newest = versions.groupBy(*sales.MERGE_KEY).agg(F.max("_at").alias("_newest"))
     top = versions.join(newest, sales.MERGE_KEY).where(F.col("_at").eqNullSafe(F.col("_newest")))
@@ -34,14 +36,17 @@ def newest_conflicts(bronze: DataFrame) -> DataFrame:
 
 def rebuild_silver(store: TableStore, run_time: str) -> DataFrame:
     """Replace silver with the newest valid row per merge key of all stored bronze."""
-    bronze = store.read("bronze_sales")
-    store.replace("silver_conflicts", newest_conflicts(bronze))
+    # Bronze is typed and filtered once; the kept rows serve both passes below
+    # (lineage stays, so lost blocks are recomputed) and are released after.
+    kept = sales.kept_with_stamp(store.read("bronze_sales")).persist(StorageLevel.MEMORY_AND_DISK)
+    store.replace("silver_conflicts", newest_conflicts(kept))
     n = store.manifest("silver_conflicts").get("rows", 0)
     if n:
         log.warning("%d merge keys hold different newest versions; the smallest was kept", n)
-    silver = sales.latest_sales(bronze).withColumn("process_timestamp", sales.time_literal(run_time))
+    silver = sales.latest_of(kept).withColumn("process_timestamp", sales.time_literal(run_time))
     store.replace("silver_sales", silver, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED,
                   partition_by=sales.PARTITION_COLUMN)
+    kept.unpersist()
     return store.read("silver_sales")
 
 

@@ -187,15 +187,24 @@ def newest_first(stamp: Column) -> list[Column]:
     return [stamp.desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in SILVER_TRACKED]
 
 
+def kept_with_stamp(bronze: DataFrame) -> DataFrame:
+    """Kept rows in silver's columns (no processing time) plus the ingestion stamp text."""
+    return kept_sales(bronze, [F.col(INGESTION_STAMP)])
+
+
+def latest_of(kept: DataFrame) -> DataFrame:
+    """One row per merge key of already kept rows: the newest by ingestion instant."""
+    order = newest_first(parse_instant(INGESTION_STAMP)) + [F.col(INGESTION_STAMP).asc_nulls_first()]
+    return latest_per_key(kept, MERGE_KEY, order).select(*DEDUP_COLUMNS)
+
+
 def latest_sales(bronze: DataFrame) -> DataFrame:
     """One kept row per merge key: the newest by ingestion instant, ties by value.
 
     Filtering comes first, so a newer invalid version never hides an older valid
     one. Output: silver's columns without the processing time, plus the stamp text.
     """
-    rows = kept_sales(bronze, [F.col(INGESTION_STAMP)])
-    order = newest_first(parse_instant(INGESTION_STAMP)) + [F.col(INGESTION_STAMP).asc_nulls_first()]
-    return latest_per_key(rows, MERGE_KEY, order).select(*DEDUP_COLUMNS)
+    return latest_of(kept_with_stamp(bronze))
 
 
 def ingestion_run(c: str = INGESTION_STAMP) -> Column:

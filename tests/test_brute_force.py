@@ -154,3 +154,31 @@ def test_pending_changes_match_sql_over_landed_rows(spark, data_root, tmp_path):
     want = {r[0]: r[1] for r in run_sql(d, sql)}
     got = {r.status: r.keys for r in ingest.pending_page_changes(spark, d).collect() if r.keys}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_page_counts_match_plain_python(spark, data_root, folder):
+    d = str(data_root / folder)
+    pages = page_rows(spark, d)
+    runs = defaultdict(list)
+    for p in pages:
+        runs[(p["endpoint"], p["fetched_at"])].append(p)
+    want = set()
+    for run, rows in runs.items():
+        landed = python_landing(rows)
+        if not landed and not any(p["body"] and p["body"].strip() == "[]" for p in rows):
+            continue
+        per_offset = {}
+        for p in rows:
+            recs = record_array(p["body"]) if p["http_status"] == 200 else None
+            if recs is not None and (p["page_offset"] not in per_offset
+                                     or p["received_at"] > per_offset[p["page_offset"]][0]):
+                per_offset[p["page_offset"]] = (p["received_at"], len(recs))
+        if sum(n for _, n in per_offset.values()) != len(landed):
+            continue  # an incomplete run lands nothing and is not counted
+        total = 0
+        for off in sorted(per_offset):
+            total += per_offset[off][1]
+            want.add((run[0], run[1], off, per_offset[off][1], total))
+    got = {tuple(r) for r in ingest.landing_page_counts(spark, d).collect()}
+    assert got == want
