@@ -1,15 +1,11 @@
 """Column expressions shared by every operator; all of them are JVM built-ins."""
 
-from strata.functions.parse import (
-    parse_whole_number,
-    parse_decimal,
-    parse_date_prefix,
-    parse_instant,
-    run_date,
-)
-from strata.functions.text import clean_text, default_category, normalize_key
-from strata.functions.keys import fingerprint64
-from strata.functions.measures import round_half_away, mean_measures
+from strata.functions.keys import fingerprint64, key_encoding
+from strata.functions.measures import (exact_mean, finish_measures, mean_measures, mean_parts,
+                                       round_half_away)
+from strata.functions.parse import (parse_date_prefix, parse_decimal, parse_instant,
+                                    parse_whole_number, run_date)
+from strata.functions.text import clean_text, default_category, normalize_key, normalize_key_column
 
 __all__ = [
     "parse_whole_number",
@@ -20,7 +16,12 @@ __all__ = [
     "clean_text",
     "default_category",
     "normalize_key",
+    "normalize_key_column",
     "fingerprint64",
+    "key_encoding",
     "round_half_away",
+    "mean_parts",
+    "exact_mean",
     "mean_measures",
+    "finish_measures",
 ]
