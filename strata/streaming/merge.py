@@ -6,7 +6,8 @@ that across batches the newest ingestion wins however files were split. Silver
 rows of the keys a batch touches are recomputed from the silver version the
 stream started from and the current winners, so the final silver equals one
 merge of the whole bronze table into the starting silver, and replaying a batch
-rewrites the same rows.
+rewrites the same rows. The tables are stored by list year and a hash bucket of
+the merge key, and a batch reads and rewrites only the folders its keys fall in.
 """
 
 from __future__ import annotations
