@@ -53,3 +53,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables and state."""
     return f"{checkpoint_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Bytes of shuffled data a task should handle; adaptive execution merges smaller
+# partitions up to its advisory size, so erring high on the count is cheap.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of Parquet on ``cores`` executor cores.
+
+    The shuffle partition count keeps each partition near 256 MB (and at least a
+    few waves of tasks), scans split files at the same size, and adaptive
+    execution coalesces and splits partitions at run time from there.
+    """
+    partitions = max(cores * 3, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+    }

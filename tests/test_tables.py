@@ -76,3 +76,11 @@ def test_compaction_keeps_rows_and_history(spark):
     assert len(m["segments"]) == 1 and m["compacted_from"] == 3
     assert sorted(r.k for r in store.read("t").collect()) == [0, 1, 2]
     assert store.read("t", 2).count() == 2
+
+
+def test_sizing_scales_with_input():
+    from strata.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, cores=8)
+    big = sizing_conf(100 * 1024 ** 4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
