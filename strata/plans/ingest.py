@@ -381,3 +381,21 @@ SELECT r.endpoint, timezone('UTC', r.fetched_at) AS fetched_at, r.requests, r.pa
   d.endpoint IS NOT NULL AS complete
 FROM r LEFT JOIN done d ON r.endpoint = d.endpoint AND r.fetched_at = d.fetched_at
 """
+_WS = "[ \\t\\n\\r\\f\\v]"
+NORMALIZE_COLUMN_NAMES_SQL = f"""
+WITH r AS (SELECT unnest(json_extract(body, '$[*]')) AS rec FROM api_pages WHERE {_IS_RECORDS}),
+k AS (SELECT unnest(json_keys(rec)) AS raw_key FROM r),
+c AS (SELECT raw_key, count(*) AS records FROM k GROUP BY raw_key),
+n AS (SELECT *, regexp_replace(lower(regexp_replace(raw_key, '^{_WS}+|{_WS}+$', '', 'g')),
+                               '[^a-z0-9]+', '_', 'g') AS column_name FROM c)
+SELECT raw_key, column_name, count(*) OVER (PARTITION BY column_name) > 1 AS clash, records FROM n
+"""
+LANDING_PAGE_COUNTS_SQL = f"""
+WITH done AS ({_COMPLETE_RUNS_SQL}),
+l AS (SELECT p.endpoint, p.fetched_at, p.page_offset, CAST(json_array_length(p.body) AS BIGINT) AS records
+      FROM ({_LAST_RECORD_PAGES_SQL}) p JOIN done d ON p.endpoint = d.endpoint AND p.fetched_at = d.fetched_at)
+SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset, records,
+  CAST(sum(records) OVER (PARTITION BY endpoint, fetched_at ORDER BY page_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+FROM l
+"""

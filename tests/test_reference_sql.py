@@ -52,6 +52,8 @@ CASES = {
     "page_row_counts": (ingest.page_row_counts, ingest.PAGE_ROW_COUNTS_SQL),
     "failed_fetch_report": (ingest.failed_fetch_report, ingest.FAILED_FETCH_REPORT_SQL),
     "page_overlap_report": (ingest.page_overlap_report, ingest.PAGE_OVERLAP_REPORT_SQL),
+    "normalize_column_names": (ingest.normalize_column_names, ingest.NORMALIZE_COLUMN_NAMES_SQL),
+    "landing_page_counts": (ingest.landing_page_counts, ingest.LANDING_PAGE_COUNTS_SQL),
     "fetch_run_latency": (ingest.fetch_run_latency, ingest.FETCH_RUN_LATENCY_SQL),
     "json_records_to_table": (ingest.json_records_to_table, ingest.JSON_RECORDS_TO_TABLE_SQL),
     "paged_fetch_until_stop": (ingest.paged_fetch_until_stop, ingest.PAGED_FETCH_UNTIL_STOP_SQL),
