@@ -88,3 +88,10 @@ def materialize_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = open_store(spark, tables_dir, "materialize_summaries", [])
     return write_summaries(store, read_table(spark, tables_dir, "fact_real_estate"),
                            read_table(spark, tables_dir, "dim_property"))
+
+
+MATERIALIZE_SUMMARIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS summary, count(*) AS row_count FROM ({sql}) s"
+    for name, sql in [("yearly_summary", dashboard.YEARLY_SUMMARY_SQL),
+                      ("type_summary", dashboard.TYPE_SUMMARY_SQL),
+                      ("top_towns", dashboard.TOP_TOWNS_SQL)])

@@ -328,3 +328,19 @@ UNION ALL
 SELECT serial_number, list_year, date_recorded, {", ".join(sales.SILVER_TRACKED)}, {stamp}
 FROM l b WHERE NOT EXISTS (SELECT 1 FROM silver_sales a WHERE {_KEY_EQ})
 """
+
+
+_PLAIN_CHANGED = ("(b._s IS NOT NULL AND (" + " OR ".join(
+    f"coalesce(a.{c} <> b.{c}, false)" for c in sales.SILVER_TRACKED) + "))")
+SCD1_MERGE_SILVER_LITERAL_SQL = f"""
+WITH l AS (SELECT *, true AS _s FROM ({sales.LATEST_SQL}) x)
+SELECT a.serial_number, a.list_year, a.date_recorded,
+  {", ".join(f"CASE WHEN {_PLAIN_CHANGED} THEN b.{c} ELSE a.{c} END AS {c}"
+             for c in sales.SILVER_UPDATED_LITERAL)},
+  a.residential_type, timezone('UTC', a.process_timestamp) AS process_timestamp
+FROM silver_sales a LEFT JOIN l b ON {_KEY_EQ}
+UNION ALL
+SELECT serial_number, list_year, date_recorded, town, address, assessed_value, sale_amount, sales_ratio,
+  property_type, residential_type, CAST(NULL AS TIMESTAMP)
+FROM ({sales.KEPT_SQL}) b WHERE NOT EXISTS (SELECT 1 FROM silver_sales a WHERE {_KEY_EQ})
+"""

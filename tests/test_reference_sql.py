@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import audits, dashboard, gold, ingest, profiling, silver
+from strata.plans import audits, dashboard, gold, ingest, profiling, refresh, silver
 from tests.sql_harness import norm_rows, run_sql
 
 CASES = {
@@ -54,6 +54,8 @@ CASES = {
     "page_overlap_report": (ingest.page_overlap_report, ingest.PAGE_OVERLAP_REPORT_SQL),
     "normalize_column_names": (ingest.normalize_column_names, ingest.NORMALIZE_COLUMN_NAMES_SQL),
     "landing_page_counts": (ingest.landing_page_counts, ingest.LANDING_PAGE_COUNTS_SQL),
+    "scd1_merge_silver_literal": (silver.scd1_merge_silver_literal, silver.SCD1_MERGE_SILVER_LITERAL_SQL),
+    "materialize_summaries": (refresh.materialize_summaries, refresh.MATERIALIZE_SUMMARIES_SQL),
     "fetch_run_latency": (ingest.fetch_run_latency, ingest.FETCH_RUN_LATENCY_SQL),
     "json_records_to_table": (ingest.json_records_to_table, ingest.JSON_RECORDS_TO_TABLE_SQL),
     "paged_fetch_until_stop": (ingest.paged_fetch_until_stop, ingest.PAGED_FETCH_UNTIL_STOP_SQL),
