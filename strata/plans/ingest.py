@@ -399,3 +399,35 @@ SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset, records
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
 FROM l
 """
+_LANDED_FIELDS_SQL = f"""
+WITH done AS ({_COMPLETE_RUNS_SQL}),
+lp AS (SELECT p.* FROM ({_LAST_RECORD_PAGES_SQL}) p
+       JOIN done d ON p.endpoint = d.endpoint AND p.fetched_at = d.fetched_at),
+r AS (SELECT fetched_at, unnest(json_extract(body, '$[*]')) AS rec FROM lp)
+SELECT fetched_at, '' AS ingestion_timestamp,
+  {", ".join(f"json_extract_string(rec, '$.{k}') AS {k}" for k in sales.RECORD_FIELDS)}
+FROM r
+"""
+_PENDING_KEPT_SQL = sales.KEPT_SQL.replace("FROM bronze_sales", f"FROM ({_LANDED_FIELDS_SQL}) landed").replace(
+    "ingestion_timestamp, run_date", "ingestion_timestamp, run_date, fetched_at")
+_PENDING_DIFF = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in sales.SILVER_TRACKED)
+_PENDING_KEY_EQ = " AND ".join(f"a.{k} = b.{k}" for k in sales.MERGE_KEY)
+PENDING_PAGE_CHANGES_SQL = f"""
+WITH src AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY serial_number, list_year, date_recorded
+      ORDER BY fetched_at DESC, town ASC NULLS FIRST, address ASC NULLS FIRST, assessed_value ASC NULLS FIRST,
+        sale_amount ASC NULLS FIRST, sales_ratio ASC NULLS FIRST, property_type ASC NULLS FIRST,
+        residential_type ASC NULLS FIRST) AS rn
+    FROM ({_PENDING_KEPT_SQL}) k) WHERE rn = 1),
+j AS (SELECT coalesce(a.serial_number, b.serial_number) AS s, coalesce(a.list_year, b.list_year) AS y,
+        coalesce(a.date_recorded, b.date_recorded) AS dr, a._t IS NOT NULL AS in_t, b._s IS NOT NULL AS in_s,
+        a._t IS NOT NULL AND b._s IS NOT NULL AND ({_PENDING_DIFF}) AS diff
+      FROM (SELECT *, true AS _t FROM silver_sales) a
+      FULL OUTER JOIN (SELECT *, true AS _s FROM src) b ON {_PENDING_KEY_EQ}),
+per AS (SELECT s, y, dr, bool_or(in_t) AS in_t, bool_or(in_s) AS in_s, bool_or(diff) AS diff FROM j GROUP BY ALL),
+st AS (SELECT CASE WHEN NOT in_t THEN 'new' WHEN NOT in_s THEN 'target_only' WHEN diff THEN 'changed'
+                   ELSE 'unchanged' END AS status FROM per)
+SELECT v.status, CAST(coalesce(c.keys, 0) AS BIGINT) AS keys
+FROM (VALUES ('new'), ('changed'), ('unchanged'), ('target_only')) v(status)
+LEFT JOIN (SELECT status, count(*) AS keys FROM st GROUP BY status) c ON v.status = c.status
+"""

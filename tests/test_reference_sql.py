@@ -54,6 +54,7 @@ CASES = {
     "page_overlap_report": (ingest.page_overlap_report, ingest.PAGE_OVERLAP_REPORT_SQL),
     "normalize_column_names": (ingest.normalize_column_names, ingest.NORMALIZE_COLUMN_NAMES_SQL),
     "landing_page_counts": (ingest.landing_page_counts, ingest.LANDING_PAGE_COUNTS_SQL),
+    "pending_page_changes": (ingest.pending_page_changes, ingest.PENDING_PAGE_CHANGES_SQL),
     "scd1_merge_silver_literal": (silver.scd1_merge_silver_literal, silver.SCD1_MERGE_SILVER_LITERAL_SQL),
     "materialize_summaries": (refresh.materialize_summaries, refresh.MATERIALIZE_SUMMARIES_SQL),
     "fetch_run_latency": (ingest.fetch_run_latency, ingest.FETCH_RUN_LATENCY_SQL),
