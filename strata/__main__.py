@@ -17,7 +17,8 @@ from strata.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="strata", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="job",
+                        help="a job name from strata/jobs.py, such as yearly_summary or full_refresh")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
