@@ -46,3 +46,23 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<date_recorded:date,assessed_value:double,sale_amount:double,sales_ratio:double>" in p
     p = plan(silver.dedup_latest(spark, sf_small))
     assert "assessorremarks" not in p and "geo_coordinates" not in p
+
+
+def test_partitioned_reads_prune_to_touched_folders(spark, sf_small):
+    from strata.session import scratch_folder
+    from strata.sources.tables import TableStore
+    from strata.streaming.merge import LAYOUT, BUCKET_COLUMN, in_folders, with_bucket
+    store = TableStore(spark, scratch_folder(spark, "plans"))
+    silver_rows = with_bucket(read_table(spark, sf_small, "silver_sales"), 2)
+    store.replace("s", silver_rows, partition_by=LAYOUT, hidden=[BUCKET_COLUMN])
+    folders = sorted(store.manifest("s")["parts"])
+    df = store.read("s", hidden=True).where(in_folders(folders[:1]))
+    p = plan(df)
+    assert "PartitionFilters" in p and "merge_bucket" in p
+    assert df.count() == silver_rows.where(in_folders(folders[:1])).count()
+
+
+def test_partitioned_write_is_rebalanced(spark, sf_small):
+    df = read_table(spark, sf_small, "silver_sales").hint("rebalance", "list_year")
+    p = plan(df)
+    assert "REBALANCE_PARTITIONS_BY_COL" in p or "RebalancePartitions" in p
