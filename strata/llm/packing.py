@@ -24,8 +24,10 @@ from strata.llm.tokens import encoder
 
 #: Tokens that a task packs at a time.
 WINDOW_TOKENS = 4_000_000
-#: Fillings that the search tries for each window before it settles for the best packing so far.
-EFFORT = 2_000
+#: Steps of the search for each window before it settles for the best packing so far.
+EFFORT = 5_000
+#: Of a large packing, the emptiest sequences, which the search packs anew; fuller ones have no room to win.
+SEARCHED = 24
 #: Tasks whose last sequences are packed again together.
 TASKS_TOGETHER = 2_048
 
@@ -51,11 +53,12 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
     return out
 
 
-def fillings(rest: list[int], room: int) -> Iterator[list[int]]:
+def fillings(rest: list[int], room: int, budget: list[int]) -> Iterator[list[int]]:
     """Undominated ways to fill ``room`` from the sorted lengths ``rest``, longest items first.
 
     A filling is left out if another item still fits, or if one of its items can be
     replaced by a longer one: whatever packs the rest then also packs it after the exchange.
+    ``budget`` holds the steps left and stops the enumeration at 0.
     """
     have = Counter(rest)
     sizes = sorted(have)
@@ -63,7 +66,8 @@ def fillings(rest: list[int], room: int) -> Iterator[list[int]]:
     def grow(room: int, most: int, chosen: list[int]) -> Iterator[list[int]]:
         at = bisect_right(sizes, min(room, most)) - 1
         ended = True
-        while at >= 0:
+        while at >= 0 and budget[0]:
+            budget[0] -= 1
             size = sizes[at]
             if have[size]:
                 ended = False
@@ -81,23 +85,25 @@ def fillings(rest: list[int], room: int) -> Iterator[list[int]]:
 
 
 def complete_bins(lengths: list[int], room: int, effort: int = EFFORT) -> list[list[int]]:
-    """``lengths`` in as few groups of at most ``room`` as ``effort`` tried fillings can find."""
-    best, total = best_fit(lengths, room), sum(lengths)
+    """``lengths`` in as few groups of at most ``room`` as ``effort`` steps can find."""
+    packed = sorted(best_fit(lengths, room), key=sum, reverse=True)
+    full, best, budget = packed[:-SEARCHED], packed[-SEARCHED:], [effort]
+    lengths = [length for group in best for length in group]
+    total = sum(lengths)
     least = -(-total // room)
     path: list[tuple[list[int], list[int], int, Iterator[list[int]]]] = []
 
     def enter(rest: list[int], wasted: int) -> None:
-        path.append(([], rest, wasted, fillings(rest[:-1], room - rest[-1])))
+        path.append(([], rest, wasted, fillings(rest[:-1], room - rest[-1], budget)))
 
     if len(best) > least:
         enter(sorted(lengths), 0)
-    while path and effort and len(best) > least:
+    while path and budget[0] and len(best) > least:
         _, rest, wasted, options = path[-1]
         filling = next(options, None)
         if filling is None:
             path.pop()
             continue
-        effort -= 1
         chosen = [rest[-1], *filling]
         waste = wasted + room - sum(chosen)
         if waste > (len(best) - 1) * room - total:
@@ -110,7 +116,7 @@ def complete_bins(lengths: list[int], room: int, effort: int = EFFORT) -> list[l
             enter(left, waste)
         elif len(path) < len(best):
             best = [p[0] for p in path]
-    return best
+    return full + best
 
 
 def _place(pieces: list[tuple], room: int, first: int) -> list[tuple]:
