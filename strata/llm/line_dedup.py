@@ -21,26 +21,22 @@ def _checked(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _chunk(one: Column, at: Column, end: Column) -> Column:
+    return F.struct(at.alias("at"), (end - at).alias("lines"), F.get(one["marks"], at)["long"].alias("long"),
+                    F.xxhash64(F.transform(F.slice(one["marks"], at + 1, end - at), lambda m: m["h"])).alias("hash"))
+
+
 def _chunks(lines: Column, mean_lines: int, long_words: int) -> Column:
     """``(at, lines, hash)`` of each chunk that is removed if it repeats: two lines or more, or one long line."""
-    n = F.size(lines)
-    marks = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("h"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1 >= long_words).alias("long")))
-    bounded = F.transform(F.sequence(F.lit(1), n), lambda i: i)
-
     def ends(marks: Column) -> Column:
         """Numbers of lines after which a chunk ends."""
-        return F.filter(bounded, lambda i: (i == n) | F.get(marks, i - 1)["long"] | F.get(marks, i)["long"]
+        return F.filter(F.sequence(F.lit(1), F.size(marks)), lambda i: (i == F.size(marks)) | F.get(marks, i - 1)["long"] | F.get(marks, i)["long"]
                         | (F.pmod(F.xxhash64(F.get(marks, i - 2)["h"], F.get(marks, i - 1)["h"]), F.lit(mean_lines)) == 0))
 
-    def cut(one: Column) -> Column:
-        return F.transform(one["ends"], lambda end, j: F.struct(
-            F.coalesce(F.get(one["ends"], j - 1), F.lit(0)).alias("at"), end.alias("end")))
-
-    # Arrays of one element bind a value to a name, so that it is computed once.
+    # Spark computes an expression anew wherever a lambda names it. Arrays of one element bind a value to a name instead, so that each text is split once.
+    marks = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("h"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1 >= long_words).alias("long")))
     bound = F.transform(F.array(marks), lambda m: F.struct(m.alias("marks"), ends(m).alias("ends")))
-    chunks = F.flatten(F.transform(bound, lambda one: F.transform(cut(one), lambda c: F.struct(
-        c["at"].alias("at"), (c["end"] - c["at"]).alias("lines"), F.get(one["marks"], c["at"])["long"].alias("long"),
-        F.xxhash64(F.transform(F.slice(one["marks"], c["at"] + 1, c["end"] - c["at"]), lambda m: m["h"])).alias("hash")))))
+    chunks = F.flatten(F.transform(bound, lambda one: F.transform(one["ends"], lambda end, j: _chunk(one, F.coalesce(F.get(one["ends"], j - 1), F.lit(0)), end))))
     return F.filter(chunks, lambda c: c["long"] | (c["lines"] > 1))
 
 
@@ -55,7 +51,9 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = 3, long_words: int
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = F.split("text", "\n")
-    chunked = docs.where("id IS NOT NULL AND text IS NOT NULL").select("id", lines.alias("all"), F.explode(_chunks(lines, mean_lines, long_words)).alias("c"))
+    # For a plain explode, Spark would compute the chunks again to filter out texts without any.
+    chunked = (docs.where("id IS NOT NULL AND text IS NOT NULL")
+               .select("id", lines.alias("all"), F.explode_outer(_chunks(lines, mean_lines, long_words)).alias("c")).where("c IS NOT NULL"))
     repeated = stored(chunked.groupBy("c.hash").agg(F.min(F.struct("id", "c.at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "passages")
     found = stored(chunked.select("id", "c.*", F.array_join(F.slice("all", F.col("c.at") + 1, F.col("c.lines")), "\n").alias("passage"))
                    .join(_checked(repeated), "hash"), "repeats")
@@ -64,7 +62,8 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = 3, long_words: int
     later = found.where(~is_first).join(firsts, "hash").where("passage = kept")
     gone = stored(later.select("id", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("lines") - 1)).alias("line"))
                   .groupBy("id").agg(F.collect_set("line").alias("gone")), "removals")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i))
+    kept = F.get(F.transform(F.array(lines), lambda all_: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), "gone"), lambda i: F.get(all_, i))), 0)
     few = gone.agg(F.coalesce(F.sum(F.size("gone")), F.lit(0))).first()[0] <= BROADCAST_ROWS
     return docs.join(F.broadcast(gone) if few else gone, "id", "left").select(
         F.col("id").alias(id_column), F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(text_column),
