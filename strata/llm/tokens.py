@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 
@@ -20,7 +21,7 @@ class TextEncoder:
     """
 
     #: Words remembered at most; then the store starts anew.
-    WORDS = 600_000
+    WORDS = 1_500_000
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
@@ -72,4 +73,5 @@ def encoder(path: str) -> TextEncoder:
     """The process's encoder for a file, so that tasks after the first find the words of earlier ones."""
     if path not in _ENCODERS:
         _ENCODERS[path] = TextEncoder(path)
+        gc.freeze()  # else every full garbage collection walks through all remembered words
     return _ENCODERS[path]
