@@ -71,7 +71,7 @@ def _pairs(words: np.ndarray):
                 found = (text or b"").lower().split()
                 line = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
                 pair, n = np.unique(np.append((1 << _SHIFT) - 1, line[:-1])[:len(line)] << _SHIFT | line, return_counts=True)
-                docs.append(np.full(len(pair), doc))
+                docs.append(np.full(len(pair), doc, np.int64))
                 pairs.append(pair)
                 times.append(n)
             if docs:
@@ -100,13 +100,14 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     no_id = -(1 << 63)
     exploded = (rows.withColumn("row", F.coalesce("row", F.lit(no_id))).mapInArrow(_pairs(words), "row long, pair long, n int")
                 .repartition("pair"))
-    # Both sides of the join are dealt by pair already, so the pairs are shuffled once.
-    tables = exploded.groupBy("pair").agg(F.sum("n").alias("everywhere"))
+    # Both sides of the join are dealt by pair already, and read the same columns, so the pairs are shuffled once.
+    tables = exploded.groupBy("pair").agg(F.sum("n").alias("everywhere"), F.max("row").alias("last_row"))
     first, second = (vocabulary.toDF(f"number_{i}", f"times_{i}") for i in (1, 2))
     scored = (exploded.join(tables, "pair")
               .join(F.broadcast(first), F.shiftright("pair", _SHIFT) == F.col("number_1"), "left")
               .join(F.broadcast(second), F.col("pair").bitwiseAND(F.lit((1 << _SHIFT) - 1)) == F.col("number_2")))
-    others = F.col("everywhere") - F.col("n")
+    # Of a pair that several documents have, ``last_row`` is another document for all but one of them.
+    others = F.when(F.col("last_row").isNotNull(), F.col("everywhere") - F.col("n"))
     score = F.when((others > 0) & F.col("times_1").isNotNull(), F.log(others / F.col("times_1"))).otherwise(F.log(BACKOFF * F.col("times_2") / F.lit(float(total or 1))))
     sums = scored.groupBy("row").agg(F.sum("n").alias("words"), F.sum(score * F.col("n")).alias("logs"))
     ids = rows.select("row").withColumn("key", F.coalesce("row", F.lit(no_id)))
