@@ -45,7 +45,8 @@ class TermAutomaton:
 
     def __init__(self, terms: list[str]) -> None:
         self.next: list[dict[str, int]] = [{}]
-        self.depth_left: list[int] = [0]
+        self.longest: list[int] = [0]
+        self.depth: list[int] = [0]
         self.final = [False]
         for term in terms:
             node, path = 0, [0]
@@ -54,12 +55,13 @@ class TermAutomaton:
                     self.next[node][ch] = len(self.next)
                     self.next.append({})
                     self.final.append(False)
-                    self.depth_left.append(0)
+                    self.longest.append(0)
+                    self.depth.append(self.depth[node] + 1)
                 node = self.next[node][ch]
                 path.append(node)
             self.final[node] = True
             for n in path:  # the longest term through a node decides whether an edit is allowed there
-                self.depth_left[n] = max(self.depth_left[n], len(term))
+                self.longest[n] = max(self.longest[n], len(term))
         self.states: list[frozenset[tuple[int, int]]] = []
         self.numbers: dict[frozenset[tuple[int, int]], int] = {}
         self.steps: list[dict[str, int]] = []
@@ -68,7 +70,7 @@ class TermAutomaton:
 
     def _closed(self, state: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
         """With the nodes reached by leaving out a letter of the term; a node reached without edits covers one reached with."""
-        state |= {(child, 1) for node, edits in state if not edits and self.depth_left[node] >= FUZZY_LENGTH
+        state |= {(child, 1) for node, edits in state if not edits and self.longest[node] >= FUZZY_LENGTH
                   for child in self.next[node].values()}
         return frozenset((n, e) for n, e in state if not (e and (n, 0) in state))
 
@@ -77,7 +79,7 @@ class TermAutomaton:
             self.numbers[state] = len(self.states)
             self.states.append(state)
             self.steps.append({})
-            self.ends.append(max((2 - e for n, e in state if self.final[n] and (not e or self.depth_left[n] >= FUZZY_LENGTH)), default=0))
+            self.ends.append(max((2 - e for n, e in state if self.final[n] and (not e or self.depth[n] >= FUZZY_LENGTH)), default=0))
         return self.numbers[state]
 
     def _step(self, number: int, ch: str) -> int:
@@ -85,7 +87,7 @@ class TermAutomaton:
         for node, edits in self.states[number]:
             if ch in self.next[node]:
                 to.add((self.next[node][ch], edits))
-            if not edits and self.depth_left[node] >= FUZZY_LENGTH:
+            if not edits and self.longest[node] >= FUZZY_LENGTH:
                 to.add((node, 1))  # a letter too many
                 to |= {(child, 1) for child in self.next[node].values()}  # another letter
         self.steps[number][ch] = found = self._number(self._closed(to))

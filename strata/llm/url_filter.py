@@ -4,9 +4,9 @@ Host names run words together, so a filter that only splits at dots and hyphens
 sees a new word in each. Here the most probable split into known words is found by
 dynamic programming over unigram frequencies (Viterbi), and a multinomial naive
 Bayes model scores the words of host and path. It is trained on the URLs
-themselves: those that name an unwanted topic as a word of its own are examples of
+themselves: those whose words, once split, name an unwanted topic are examples of
 what to block, all others of what to allow, so it also learns the words that go
-with such topics and finds them in run-together names.
+with such topics.
 """
 
 from __future__ import annotations
@@ -80,8 +80,9 @@ def _count_tokens(words: dict[str, int], unwanted: frozenset[str]):
         segmenter, counts = Segmenter(words), np.zeros((2, PLACES + 1), np.int64)
         for b in batches:
             for host, path in zip(b["host"].to_pylist(), b["path"].to_pylist()):
-                kind = int(not unwanted.isdisjoint(_LETTERS.findall(f"{host} {path.lower()}")))
-                np.add.at(counts[kind], [*_places(segmenter.tokens(host, path)), -1], 1)
+                tokens = segmenter.tokens(host, path)
+                kind = int(not unwanted.isdisjoint(t[1:] for t in tokens))
+                np.add.at(counts[kind], [*_places(tokens), -1], 1)
         kind, place = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(place), pa.array(counts[kind, place])], ["kind", "place", "n"])
 
