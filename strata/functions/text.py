@@ -25,7 +25,7 @@ def clean_text(c: Column | str) -> Column:
     expression replacement, several times dearer, for the values left clean.
     """
     low = F.translate(F.lower(_col(c)), _ASCII_PUNCTUATION, "")
-    kept = F.when(low.rlike("^[a-z0-9 ]*$"), low).otherwise(F.regexp_replace(low, "[^a-z0-9 ]+", ""))
+    kept = F.when(low.rlike(r"^[a-z0-9 ]*\z"), low).otherwise(F.regexp_replace(low, "[^a-z0-9 ]+", ""))
     return F.trim(kept)
 
 
@@ -44,9 +44,9 @@ def default_category(c: Column | str, default: str = "unspecified",
 
 
 _NOT_ALNUM = re.compile(r"[^a-z0-9]+")
-# White space stripped from the ends of a key: the ASCII set, the same in Python
-# and in the JVM's regular expressions.
-_BLANKS = " \t\n\r\f\v"
+# White space stripped from the ends of a key: Unicode's, the same in Python and in
+# the JVM's regular expressions.
+_BLANKS = " \t\n\r\f\v\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 def normalize_key(key: str) -> str:
@@ -56,5 +56,5 @@ def normalize_key(key: str) -> str:
 
 def normalize_key_column(c: Column | str) -> Column:
     """The same normalisation as :func:`normalize_key`, as a column expression."""
-    stripped = F.regexp_replace(_col(c), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", "")
+    stripped = F.regexp_replace(_col(c), f"^[{_BLANKS}]+|[{_BLANKS}]+\\z", "")
     return F.regexp_replace(F.lower(stripped), "[^a-z0-9]+", "_")

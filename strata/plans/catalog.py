@@ -13,8 +13,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A warehouse table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A warehouse table stored as ``<tables_dir>/<name>.parquet``, with the columns of all its files."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(tables_dir, name))
 
 
 def open_store(spark: SparkSession, tables_dir: str, label: str, tables: list[str]) -> TableStore:

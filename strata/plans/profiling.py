@@ -86,7 +86,7 @@ def bronze_null_token_profile(spark: SparkSession, tables_dir: str) -> DataFrame
         aggs += [F.count_if(col.isNull()).alias(f"n{i}"),
                  F.count_if(col == MISSING_TOKEN).alias(f"m{i}"),
                  F.count_if(col == NULL_TOKEN).alias(f"z{i}"),
-                 F.count_if(col.rlike("^ *$")).alias(f"e{i}")]
+                 F.count_if(col.rlike(r"^ *\z")).alias(f"e{i}")]
     totals = bronze.agg(*aggs)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
                         F.col(f"n{i}").alias("null_rows"), F.col(f"m{i}").alias("nan_rows"),

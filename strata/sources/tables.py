@@ -129,7 +129,7 @@ class TableStore:
     # -- writes --------------------------------------------------------------
     def register(self, name: str, paths: list[str]) -> int:
         """Publish existing Parquet folders or files as the table's next version, uncopied."""
-        schema = self.spark.read.parquet(*paths).schema
+        schema = self.spark.read.option("mergeSchema", "true").parquet(*paths).schema
         return self._commit(name, list(paths), schema, mode="register")
 
     def _write_segment(self, name: str, df: DataFrame, required: tuple[str, ...]) -> tuple[str, int]:

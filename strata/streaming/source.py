@@ -18,7 +18,7 @@ def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -
     The schema is read from the table at each start, so columns the table gained
     since the last run are picked up.
     """
-    schema = spark.read.parquet(path).schema
+    schema = spark.read.option("mergeSchema", "true").parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
