@@ -29,11 +29,11 @@ GRAPH_NEIGHBOURS = 10
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row by inner product, in blocks."""
-    out = []
-    for i in range(0, len(x), 1024):
-        near = x[i:i + 1024] @ x.T
+    out, x = [], x.astype(np.float32)
+    for i in range(0, len(x), 128):  # few rows at a time, as this runs on the driver
+        near = x[i:i + 128] @ x.T
         near[np.arange(len(near)), np.arange(i, i + len(near))] = -np.inf
-        out.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        out.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(out)
 
 
