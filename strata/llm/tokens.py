@@ -8,7 +8,9 @@ from array import array
 
 from tokenizers import Tokenizer
 
-_PLAIN = re.compile(r"([A-Za-z]+)([.,!?;:]*)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"([{_LETTERS}]+)([.,!?;:]*)")
+_LINES = re.compile(rf"[{_LETTERS}.,!?;:]+(\n[{_LETTERS}.,!?;:]+)+")
 
 
 class TextEncoder:
@@ -20,13 +22,14 @@ class TextEncoder:
     past a space is encoded in one piece if the tokenizer keeps white space.
     """
 
-    #: Words remembered at most; then the store starts anew.
+    #: Words remembered at most. The newer half is kept when the older one goes.
     WORDS = 1_500_000
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.spaced = bool(self._encode(" a") != self._encode("a"))
         self.lower = self._encode("A") == self._encode("a")
+        self.line_end = self._encode("a\nb")[len(self._encode("a")):-len(self._encode("b"))]
         self.later = _Words(self, " " if self.spaced else "")
         self.first = _Words(self, "") if self.spaced else self.later
 
@@ -48,18 +51,30 @@ class _Words(dict):
         super().__init__()
         self.encoder, self.before = encoder, before
         # How the model spells a leading space.
-        self.mark = encoder.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1] if before else ""
+        spell = encoder.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.mark = spell(" a")[0][0][:-1] if before else ""
+        # Byte-level models spell letters beyond ASCII as several characters.
+        self.letters = {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100) if chr(c).isalpha()}
+        self.older: dict[str, bytes | None] = {}
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) > TextEncoder.WORDS:
+        if len(self) > TextEncoder.WORDS // 2:
+            self.older = dict(self)
             self.clear()
+        if word in self.older:
+            self[word] = ids = self.older.pop(word)
+            return ids
         plain = _PLAIN.fullmatch(word)
         if plain and plain[2]:  # letters and punctuation are tokens of their own
             ids = self[plain[1]] + (self.encoder.first[plain[2]])
-        elif plain:  # ASCII letters need no normalising or splitting, which costs more than the merges
-            ids = array("I", [t.id for t in self.encoder.tokenizer.model.tokenize(self.mark + (word.lower() if self.encoder.lower else word))]).tobytes()
+        elif plain:  # these letters need no normalising or splitting, which costs more than the merges
+            spelt = (word.lower() if self.encoder.lower else word).translate(self.letters)
+            ids = array("I", [t.id for t in self.encoder.tokenizer.model.tokenize(self.mark + spelt)]).tobytes()
         elif self.encoder.spaced and (not word or word[-1].isspace()):
             ids = None
+        elif _LINES.fullmatch(word):  # a single line end between two words is a token of its own, or none
+            line, *later = word.split("\n")
+            ids = self[line] + b"".join(self.encoder.line_end + self.encoder.first[x] for x in later)
         else:
             ids = self.encoder._encode(self.before + word)
         self[word] = ids
