@@ -23,7 +23,7 @@ class TextEncoder:
     """
 
     #: Words remembered at most. The newer half is kept when the older one goes.
-    WORDS = 1_500_000
+    WORDS = 750_000
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)

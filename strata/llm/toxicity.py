@@ -111,7 +111,7 @@ class _Matches(dict):
         self.automaton = TermAutomaton(terms)
 
     def __missing__(self, piece: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         found = max((self.automaton.match(w) for w in _TOKEN.findall(piece.lower())), default=0)
         self[piece] = found
