@@ -189,7 +189,13 @@ def landed_rows(pages: DataFrame, run_time: str, columns: list[str] | None = Non
     page columns in front; ``stand_in_tokens`` writes missing and null values as
     the texts ``nan`` and ``None``.
     """
-    recs = pg.explode_records(pg.landable_pages(pages), keep or [])
+    return page_rows(pg.landable_pages(pages), run_time, columns, keep, stand_in_tokens)
+
+
+def page_rows(pages: DataFrame, run_time: str, columns: list[str] | None = None,
+              keep: list[str] | None = None, stand_in_tokens: bool = False) -> DataFrame:
+    """``landed_rows`` of pages already chosen for landing, one delivery per offset."""
+    recs = pg.explode_records(pages, keep or [])
     names = pg.normalised_names(pg.discover_keys(recs))
     base = [c for c in (sales.RECORD_FIELDS if columns is None else columns)
             if c != sales.INGESTION_STAMP]

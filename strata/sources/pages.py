@@ -33,6 +33,16 @@ def ok_status() -> Column:
     return F.col("http_status") == 200
 
 
+def _whole_json(body: Column, kind: str) -> Column:
+    """The body parsed as ``kind``, NULL if anything follows the JSON value.
+
+    Spark's reader stops after the first value, so the body is read as the only
+    element of a field with another field behind it.
+    """
+    framed = F.from_json(F.concat(F.lit('{"value":['), body, F.lit('],"end":1}')), f"value array<{kind}>, end int", JSON_OPTIONS)
+    return F.when((framed["end"] == 1) & (F.size(framed["value"]) == 1), framed["value"][0])
+
+
 def parsed_records(body: Column | str = "body") -> Column:
     """The body as an array of records (key -> JSON text), NULL unless it is a JSON
     array whose every element is an object.
@@ -40,7 +50,7 @@ def parsed_records(body: Column | str = "body") -> Column:
     A number, boolean or nested value becomes its JSON text; a JSON null is NULL.
     """
     b = F.col(body) if isinstance(body, str) else body
-    recs = F.from_json(b, RECORDS_TYPE, JSON_OPTIONS)
+    recs = _whole_json(b, RECORDS_TYPE)
     # A bare object would be read as an array of one; require the bracket.
     recs = F.when(b.rlike(_OPENS_ARRAY), recs)
     return F.when(F.exists(recs, lambda r: r.isNull()), F.lit(None)).otherwise(recs)
@@ -49,7 +59,7 @@ def parsed_records(body: Column | str = "body") -> Column:
 def array_length(body: Column | str = "body") -> Column:
     """Number of elements when the body is any JSON array, else NULL."""
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, ANY_ARRAY_TYPE, JSON_OPTIONS)
+    parsed = _whole_json(b, ANY_ARRAY_TYPE)
     # size() of NULL is -1 when ANSI mode is off, so test for NULL first.
     return F.when(b.rlike(_OPENS_ARRAY) & parsed.isNotNull(), F.size(parsed))
 

@@ -1,71 +1,60 @@
 """Landing raw pages into bronze as they arrive, read as a stream.
 
-Each micro-batch of page deliveries is added to a ``page_buffer`` table. A run
-is landed as soon as the buffer shows it complete; the set of landed runs is
-published in the same bronze manifest as their rows, so a run is appended
-exactly once even if a batch is replayed after a failure. Pages of landed runs
-leave the buffer.
+Each micro-batch of page deliveries is added to a ``page_buffer`` table. Once the
+buffer shows a run complete, its readable pages are landed and listed in
+``landed_pages``. A page of such a run that only arrives in readable form later,
+after a cut-off delivery, is landed then. Batches replayed after a failure land nothing twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.catalog import table_path
-from strata.plans.ingest import iso_now, landed_rows
+from strata.plans.ingest import iso_now, page_rows
 from strata.session import scratch_folder
 from strata.sources import pages as pg
 from strata.sources.tables import TableStore
 from strata.streaming.source import run_available, stream_table
 
 
-def _run_key(endpoint: str, fetched_at) -> str:
-    if isinstance(fetched_at, dt.datetime):
-        fetched_at = fetched_at.isoformat()
-    return f"{endpoint}|{fetched_at}"
-
-
 class PageLander:
-    """The ``foreachBatch`` body: buffer pages, land newly complete runs once."""
+    """The ``foreachBatch`` body: buffer pages, land each page of complete runs once."""
 
     def __init__(self, store: TableStore, run_time: str):
         self.store = store
         self.run_time = run_time
 
+    def _done(self, table: str, epoch: int) -> bool:
+        """Has this batch, or a later one, already been published in the table?"""
+        manifest = self.store.manifest(table)
+        return manifest is not None and manifest.get("epoch", -1) >= epoch
+
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         store = self.store
-        buffered = store.manifest("page_buffer")
-        if buffered is None or buffered.get("epoch", -1) < epoch:
+        if not self._done("page_buffer", epoch):
             store.append("quarantine", pg.quarantine(batch).where(F.col("reason") != "http_error"))
             store.append("page_buffer", batch, epoch=epoch)
         if not store.exists("page_buffer"):
             return
-        bronze = store.manifest("bronze_sales")
-        landed = set(bronze.get("landed_runs", []))
         buffer = store.read("page_buffer")
-        # Complete runs are few (one per fetch), so their names come to the driver.
-        complete = pg.complete_runs(buffer).select(*pg.RUN).collect()
-        new_runs = [r for r in complete if _run_key(r.endpoint, r.fetched_at) not in landed]
-        if not new_runs:
-            if complete:
-                self._prune(buffer, epoch)
-            return
-        runs = store.spark.createDataFrame(new_runs, buffer.select(*pg.RUN).schema)
-        pages = pg.parse_once(buffer.join(F.broadcast(runs), pg.RUN, "left_semi"))
-        rows = landed_rows(pages, self.run_time, store.read("bronze_sales").columns)
-        keys = sorted(landed | {_run_key(r.endpoint, r.fetched_at) for r in new_runs})
-        store.append("bronze_sales", rows, landed_runs=keys, epoch=epoch)
-        pages.unpersist()
-        self._prune(buffer, epoch)
-
-    def _prune(self, buffer: DataFrame, epoch: int) -> None:
-        """Drop pages of complete runs from the buffer: each was landed, now or before,
-        so late redeliveries of a landed run do not pile up."""
-        remaining = buffer.join(pg.complete_runs(buffer).select(*pg.RUN), pg.RUN, "left_anti")
-        self.store.replace("page_buffer", remaining, epoch=epoch)
+        complete = pg.complete_runs(buffer).select(*pg.RUN)
+        landed = store.read("landed_pages") if store.exists("landed_pages") else None
+        if landed is not None:  # pages are only landed from complete runs
+            complete = complete.union(landed.select(*pg.RUN)).distinct()
+        ready = pg.parse_once(buffer.join(complete, pg.RUN, "left_semi"))
+        if not ready.isEmpty():
+            due = pg.last_delivery(ready, pg.ok_status() & F.col("records").isNotNull())
+            if landed is not None:
+                due = due.join(landed, pg.PAGE, "left_anti")
+            if not self._done("bronze_sales", epoch):
+                rows = page_rows(due, self.run_time, store.read("bronze_sales").columns)
+                store.append("bronze_sales", rows, epoch=epoch)
+            store.append("landed_pages", due.select(*pg.PAGE))
+            # Whatever else the buffer holds of these runs is unreadable or a repeat.
+            store.replace("page_buffer", buffer.join(complete, pg.RUN, "left_anti"), epoch=epoch)
+        ready.unpersist()
 
 
 def stream_land_pages(spark: SparkSession, tables_dir: str, run_time: str | None = None,

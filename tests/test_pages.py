@@ -116,3 +116,12 @@ def test_running_totals_cross_buckets_in_offset_order(spark):
                                "endpoint string, fetched_at timestamp, page_offset long, page_limit int, n long")
     got = sorted((r.page_offset, r.total) for r in ingest.running_totals(df, "n", "total").collect())
     assert got == [(o, i + 1) for i, o in enumerate(offsets)]
+
+
+def test_text_after_the_array_makes_a_body_unreadable(spark):
+    # Made-up damaged bodies.
+    bodies = ['[{"a":"1"}]', ' [{"a":"1"}] \n', '[]', '[{"a":"1"}] x', '[{"a":"1"}][]', '[{"a":"1"}', '[{"a":"1"}],"end":1', '{"a":"1"}', '', None]
+    df = frame(spark, [page(i, b) for i, b in enumerate(bodies)])
+    got = df.select("page_offset", pg.parsed_records().isNotNull().alias("r"), pg.array_length().isNotNull().alias("n")).collect()
+    assert {r.page_offset for r in got if r.r} == {0, 1, 2}
+    assert {r.page_offset for r in got if r.n} == {0, 1, 2}

@@ -83,6 +83,25 @@ def test_page_stream_lands_what_batch_lands(spark, sf_small):
     assert rows_of(got) == rows_of(want)
 
 
+def test_page_repaired_after_its_run_ended_is_landed(spark):
+    from strata.plans.ingest import landed_rows
+    from strata.sources.tables import TableStore
+    from tests.test_pages import frame, page, records
+    # Made-up deliveries: offset 2 is cut off at first and arrives whole after the empty page.
+    first = [page(0, records({"a": "1"}, {"a": "2"})), page(2, '[{"a": "3"}, {"a"'), page(4, "[]")]
+    repaired = page(2, records({"a": "3"}, {"a": "4"}), secs=60)
+    want = rows_of(landed_rows(frame(spark, [*first, repaired]), RUN, ["a"]))
+    assert len(want) == 4
+    for number, batches in enumerate([[first, [repaired]], [[repaired], first], [first[2:], first[:2], [repaired], [repaired]]]):
+        store = TableStore(spark, scratch_folder(spark, f"repaired-{number}"))
+        store.replace("bronze_sales", spark.createDataFrame([], "a string, ingestion_timestamp string"))
+        for epoch, rows in enumerate(batches):
+            landing.PageLander(store, RUN)(frame(spark, rows), epoch)
+            landing.PageLander(store, RUN)(frame(spark, rows), epoch)  # a replay
+        assert rows_of(store.read("bronze_sales")) == want
+        assert store.read("page_buffer").isEmpty()
+
+
 def test_batch_rewrites_only_the_years_it_touches(spark, sf_small):
     from strata.plans.catalog import table_path
     from strata.sources.tables import TableStore
