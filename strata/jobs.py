@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, dashboard, gold, ingest, profiling, refresh, silver
+from strata.plans import audits, dashboard, gold, ingest, profiling, refresh, silver, studies
 from strata.streaming import counts, landing, merge
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -45,6 +45,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_arrivals": silver.late_arrivals,
     "run_over_run_changes": silver.run_over_run_changes,
     "approx_distinct_sales_per_year": silver.approx_distinct_sales_per_year,
+    "sale_history": studies.sale_history,
+    "repeat_sales_index": studies.repeat_sales_index,
     # gold
     "build_dim_property": gold.build_dim_property,
     "dim_upsert": gold.dim_upsert,
@@ -52,6 +54,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "silver_to_star": gold.silver_to_star,
     "scd1_merge_fact": gold.scd1_merge_fact,
     "scd1_merge_fact_literal": gold.scd1_merge_fact_literal,
+    "sales_ratio_study": studies.sales_ratio_study,
     # audits
     "silver_key_audit": audits.silver_key_audit,
     "fact_utid_audit": audits.fact_utid_audit,
