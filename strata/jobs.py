@@ -79,6 +79,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # refreshes and streams
     "full_refresh_silver": refresh.full_refresh_silver,
     "full_refresh": refresh.full_refresh,
+    "expire_table_versions": refresh.expire_table_versions,
     "materialize_summaries": refresh.materialize_summaries,
     "incremental_refresh": merge.incremental_refresh,
     "stream_silver_upsert": merge.stream_silver_upsert,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from strata.operators.merge import classify_keys
 from strata.plans import sales
 from strata.plans.catalog import open_store, read_table
 from strata.sources import pages as pg
+from strata.sources.paged_json import fetch_requests
 
 log = logging.getLogger(__name__)
 
@@ -230,16 +232,94 @@ def land_pages(store, pages: DataFrame, run_time: str) -> int:
     return appended
 
 
-def ingest_with_counts(store, pages: DataFrame, run_time: str | None = None) -> tuple[int, DataFrame]:
-    """Land freshly fetched pages (for example from ``format("paged_json")``) into the
-    stored bronze; return the rows written and the per-page counts.
+class IncompleteFetchError(IOError):
+    """A fetch did not get every page up to the empty one."""
 
-    The total comes from the write itself; the per-page counts are a stored table
-    (``landing_page_counts``), returned as a DataFrame rather than collected.
+
+def append_runs(store, pages: DataFrame, run_time: str, keep: list[str]) -> DataFrame:
+    """Append the records of whole fetch runs to the stored bronze; return the rows written per page.
+
+    ``pages`` carry ``records``, one status-200 row per offset or, if a request was
+    repeated, the last one counts. Pages count up to the first empty one. A run
+    that lacks one of them, or has no empty page, fails the job before anything is
+    written. A page whose body is no record array writes 0 rows. ``keep`` names
+    page columns for the result (``landing_page_counts`` in the store).
     """
-    run_time = run_time or iso_now()
-    total = land_pages(store, pages, run_time)
-    return total, store.read("landing_page_counts")
+    pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
+    good = pg.ok_status()
+    ends = pages.groupBy(*pg.RUN).agg(F.min(F.when(good & (F.size("records") == 0), F.col("page_offset"))).alias("end"),
+                                      F.min("page_limit").alias("limit"))
+    before = pages.where(good).join(ends, pg.RUN).where("page_offset >= 0 AND page_offset < end AND page_offset % limit = 0")
+    got = before.groupBy(*pg.RUN).agg(F.count_distinct("page_offset").alias("got"))
+    broken = (ends.join(got, pg.RUN, "left").where("end IS NULL OR coalesce(got, 0) < ceil(end / limit)")
+              .select("endpoint", F.col("fetched_at").cast("string")).limit(5).collect())
+    if broken:
+        pages.unpersist()
+        raise IncompleteFetchError("pages are missing, nothing was landed: " + ", ".join(f"{r[0]} of {r[1]}" for r in broken))
+    last = latest_per_key(before, pg.PAGE, [F.col("received_at").desc_nulls_last(), F.xxhash64(F.to_json("records"))])
+    columns = store.read("bronze_sales").columns if store.exists("bronze_sales") else None
+    store.append("bronze_sales", page_rows(last, run_time, columns))
+    written = F.greatest(F.coalesce(F.size("records"), F.lit(0)), F.lit(0)).cast("long")
+    store.replace("landing_page_counts", last.select(*pg.PAGE, *keep, written.alias("rows_written")))
+    pages.unpersist()
+    return store.read("landing_page_counts")
+
+
+def fetched_once(store, pages: DataFrame) -> DataFrame:
+    """Freshly fetched pages, stored so that no later step asks the source again.
+
+    Bodies that are not record arrays are listed in ``landing_quarantine``.
+    """
+    store.replace("fetched_pages", pages)
+    pages = store.read("fetched_pages")
+    store.replace("landing_quarantine", pg.quarantine(pages).where("reason <> 'http_error'"))
+    return pages
+
+
+def ingest_with_counts(store, pages: DataFrame, run_time: str | None = None) -> DataFrame:
+    """Fetch whole runs (``pages`` from ``format("paged_json")``) and append them to the stored bronze.
+
+    Returns per page, in offset order up to the empty one, the rows written, their
+    running total and the run's total, to reconcile bronze with the source.
+    """
+    pages = pg.with_records(fetched_once(store, pages)).drop("body")
+    counts = append_runs(store, pages, run_time or iso_now(), [])
+    totals = counts.groupBy(*pg.RUN).agg(F.sum("rows_written").alias("total_rows"))
+    return (running_totals(counts, "rows_written", "running_total").join(totals, pg.RUN)
+            .select("endpoint", "page_offset", "rows_written", "running_total", "total_rows"))
+
+
+def missing_pages(pages: DataFrame, usable: DataFrame) -> DataFrame:
+    """The requests that finish each run of ``pages``, given its usable deliveries.
+
+    These are the gaps before the run's empty page. A run without one also needs
+    whatever follows its last usable page (``read_on``).
+    """
+    known = usable.groupBy(*pg.RUN).agg(F.min(F.when(F.size("records") == 0, F.col("page_offset"))).alias("end"),
+                                        F.max("page_offset").alias("last"))
+    runs = pages.groupBy(*pg.RUN).agg(F.min("page_limit").alias("page_limit")).join(known, pg.RUN, "left")
+    step = F.col("page_limit").cast("long")
+    stop = F.coalesce("end", F.col("last") + step, F.lit(0).cast("long"))
+    wanted = (runs.withColumn("page_offset", F.explode(F.sequence(F.lit(0).cast("long"), stop, step)))
+              .withColumn("read_on", F.col("end").isNull() & (F.col("page_offset") == stop)))
+    return (wanted.join(usable.select(*pg.PAGE), pg.PAGE, "left_anti")
+            .select(*pg.PAGE, "page_limit", "read_on"))
+
+
+def resume_fetch(store, pages: DataFrame, source: dict[str, str], run_time: str | None = None) -> DataFrame:
+    """Finish the broken-off runs among ``pages`` and append them whole to the stored bronze.
+
+    Only pages without a usable delivery are requested, from the paged source that
+    ``source`` describes. Returns the rows written per page, and whether it was requested now.
+    """
+    broken = pg.with_records(pages.join(pg.complete_runs(pages), pg.RUN, "left_anti"))
+    usable = pg.last_delivery(broken, pg.ok_status() & F.col("records").isNotNull())
+    # Offsets between the multiples of the page limit belong to no page of the run.
+    usable = usable.where("page_offset >= 0 AND page_offset % page_limit = 0")
+    fetched = fetched_once(store, fetch_requests(missing_pages(broken, usable), source))
+    fetched = pg.with_records(fetched).drop("body").withColumn("requested", F.lit(True))
+    whole = usable.withColumn("requested", F.lit(False)).unionByName(fetched)
+    return append_runs(store, whole, run_time or iso_now(), ["requested"]).select(*pg.PAGE, "requested", "rows_written")
 
 
 def land_api_pages(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:

@@ -58,6 +58,34 @@ def full_refresh_silver(spark: SparkSession, tables_dir: str, run_time: str | No
     return rebuild_silver(store, run_time)
 
 
+def silver_per_run(store: TableStore, keep: int) -> DataFrame:
+    """Publish silver after each ingestion run of the stored bronze, keeping only the newest ``keep`` versions.
+
+    Each version adds one run to the one before it. Bronze rows without an ingestion
+    date belong to no run. Returns the versions that can still be read: the run that
+    published each, its rows, and whether it is the current one.
+    """
+    bronze = store.read("bronze_sales")
+    run = sales.ingestion_run()
+    published = {}
+    # One row per ingestion run reaches the driver.
+    for r in bronze.select(run.alias("run_date")).where("run_date IS NOT NULL").distinct().orderBy("run_date").collect():
+        rows = sales.kept_with_stamp(bronze.where(run == F.lit(r.run_date)))
+        if published:
+            rows = store.read("silver_sales").unionByName(rows)
+        store.replace("silver_sales", sales.latest_of(rows), required=sales.SILVER_REQUIRED, partition_by=sales.PARTITION_COLUMN)
+        published[store.versions("silver_sales")[-1]] = r.run_date
+        store.expire("silver_sales", keep)
+    left = store.versions("silver_sales")
+    return store.spark.createDataFrame([(published[v], store.read("silver_sales", v).count(), v == left[-1]) for v in left],
+                                       "run_date date, row_count bigint, is_current boolean")
+
+
+def expire_table_versions(spark: SparkSession, tables_dir: str, keep: int = 2) -> DataFrame:
+    """Silver refreshed run by run with bounded storage; returns the versions still readable."""
+    return silver_per_run(open_store(spark, tables_dir, "expire_table_versions", ["bronze_sales"]), keep)
+
+
 def write_summaries(store: TableStore, fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Store the yearly, category and top-town summaries; one row per table written."""
     counts = []

@@ -33,6 +33,8 @@ _MANIFEST = re.compile(r"^v(\d{8})\.json$")
 # Hive-style name of a segment folder, so that partition folders of several
 # segments read back together under the table folder.
 SEGMENT_COL = "table_segment"
+# Size that compaction gives the files of an unpartitioned table.
+FILE_BYTES = 256 * 1024 * 1024
 
 
 class TableStore:
@@ -44,6 +46,7 @@ class TableStore:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_cls(self.root).getFileSystem(self._conf)
+        self._written: set[str] = set()  # segments and manifests of this object
 
     # -- paths and manifests -------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -80,11 +83,13 @@ class TableStore:
         v = (vs[-1] + 1) if vs else 1
         body = json.dumps({"version": v, "segments": segments,
                            "schema": json.loads(schema.json()), **meta}, default=str).encode("utf-8")
-        out = self._fs.create(self._path_cls(f"{self._manifest_dir(name)}/v{v:08d}.json"), False)
+        path = f"{self._manifest_dir(name)}/v{v:08d}.json"
+        out = self._fs.create(self._path_cls(path), False)
         try:
             out.write(bytearray(body))
         finally:
             out.close()
+        self._written.add(path)
         return v
 
     def _remove_own(self, path: str) -> None:
@@ -134,6 +139,7 @@ class TableStore:
 
     def _write_segment(self, name: str, df: DataFrame, required: tuple[str, ...]) -> tuple[str, int]:
         seg = f"{self.table_path(name)}/seg-{uuid.uuid4().hex}"
+        self._written.add(seg)
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
         checks = [F.count(F.lit(1)).alias("_rows")]
         checks += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(required)]
@@ -148,6 +154,7 @@ class TableStore:
     def _write_partitioned(self, name: str, df: DataFrame, columns: list[str],
                            required: tuple[str, ...]) -> tuple[dict[str, str], int]:
         seg = f"{self.table_path(name)}/{SEGMENT_COL}={uuid.uuid4().hex}"
+        self._written.add(seg)
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
         checks = [F.count(F.lit(1)).alias("_rows")]
         checks += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(required)]
@@ -258,9 +265,41 @@ class TableStore:
         m = self.manifest(name)
         if m is None:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
-        return self.replace(name, self.read(name, hidden=True), partition_by=m.get("partition_by"),
+        rows = self.read(name, hidden=True)
+        if not m.get("partition_by"):
+            size = sum(self._fs_of(p).getContentSummary(self._path_cls(p)).getLength() for p in m["segments"])
+            # Merging read tasks needs no shuffle. It never raises their number.
+            rows = rows.coalesce(max(1, -(-size // FILE_BYTES)))
+        return self.replace(name, rows, partition_by=m.get("partition_by"),
                             hidden=m.get("hidden", []), compacted_from=m["version"])
 
+    def _fs_of(self, path: str):
+        return self._path_cls(path).getFileSystem(self._conf)
+
+    def expire(self, name: str, keep: int) -> list[int]:
+        """Drop all versions but the newest ``keep`` and delete the files only they used.
+
+        A version that a kept one names as its ``base_version`` stays too. Only
+        versions and files written through this object are deleted: registered
+        folders and the versions of earlier runs stay. Returns the versions dropped.
+        """
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        manifests = {v: self.manifest(name, v) for v in self.versions(name)}
+        kept = set(sorted(manifests)[-keep:])
+        kept |= {manifests[v].get("base_version") for v in kept}
+        gone = [v for v in manifests if v not in kept and f"{self._manifest_dir(name)}/v{v:08d}.json" in self._written]
+        used = {p for v, m in manifests.items() if v not in gone for p in _paths(m)}
+        for v in gone:
+            # Without its manifest a version can no longer be read, so its files are free.
+            self._fs.delete(self._path_cls(f"{self._manifest_dir(name)}/v{v:08d}.json"), False)
+        for path in {p for v in gone for p in _paths(manifests[v])} - used:
+            segment = next((s for s in self._written if path == s or path.startswith(s + "/")), None)
+            if segment:
+                alone = not any(p == segment or p.startswith(segment + "/") for p in used)
+                self._fs.delete(self._path_cls(segment if alone else path), True)
+        return gone
+
     def read_added(self, name: str, since: int) -> DataFrame:
         """Rows of segments added to ``name`` after version ``since``, in the current schema."""
         now = self.manifest(name)
@@ -272,6 +311,10 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*added)
 
 
+def _paths(manifest: dict) -> list[str]:
+    return [*manifest["segments"], *manifest.get("parts", {}).values()]
+
+
 def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 

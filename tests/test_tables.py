@@ -84,3 +84,29 @@ def test_sizing_scales_with_input():
     big = sizing_conf(100 * 1024 ** 4, cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_expiry_deletes_only_files_that_no_kept_version_uses(spark):
+    from pathlib import Path
+    root = scratch_folder(spark, "expiry")
+    outside = f"{root}/outside"
+    spark.range(3).write.parquet(outside)
+    store = TableStore(spark, f"{root}/store")
+    store.register("t", [outside])
+    for n in (10, 20):
+        store.append("t", spark.range(n))
+    store.replace("t", spark.range(5).selectExpr("id", "id % 2 AS part"), partition_by="part")
+    store.replace_partitions("t", spark.range(7).selectExpr("id", "1L AS part"), "part")
+    assert store.expire("t", 2) == [1, 2, 3]
+    assert store.versions("t") == [4, 5]
+    assert [store.read("t", v).count() for v in (4, 5)] == [5, 10]
+    assert store.expire("t", 1) == [4]
+    assert store.read("t").count() == 10
+    folder = Path(f"{root}/store/t".replace("file:", ""))
+    assert sorted(p.name for p in folder.glob("*/part=*")) == ["part=0", "part=1"]
+    assert not list(folder.glob("seg-*"))
+    assert spark.read.parquet(outside).count() == 3
+    # A store opened later deletes nothing that it did not write.
+    store.append("u", spark.range(1))
+    store.append("u", spark.range(1))
+    assert TableStore(spark, f"{root}/store").expire("u", 1) == []
