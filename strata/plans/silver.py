@@ -82,12 +82,16 @@ def merge_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- silver merge -------------------------------------------------------------------------
-def merge_into_silver(target: DataFrame, source: DataFrame, run_time=None) -> DataFrame:
-    """Insert new sales, overwrite changed ones (null-safe), stamp what changed."""
+def merge_into_silver(target: DataFrame, source: DataFrame, run_time=None, stamp_column: str | None = None) -> DataFrame:
+    """Insert new sales, overwrite changed ones (null-safe), stamp what changed.
+
+    The stamp is ``run_time``, or each source row's ``stamp_column`` if one is named.
+    """
+    stamp = F.col(f"s.{stamp_column}") if stamp_column else sales.time_literal(run_time)
     return scd1_merge(
-        target, source.select(*sales.SILVER_COLUMNS[:-1]), sales.MERGE_KEY,
+        target, source.select(*sales.SILVER_COLUMNS[:-1], *([stamp_column] if stamp_column else [])), sales.MERGE_KEY,
         compare=sales.SILVER_TRACKED, update=sales.SILVER_TRACKED,
-        stamp="process_timestamp", stamp_value=sales.time_literal(run_time))
+        stamp="process_timestamp", stamp_value=stamp)
 
 
 def scd1_merge_silver(spark: SparkSession, tables_dir: str, run_time=None) -> DataFrame:

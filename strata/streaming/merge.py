@@ -6,14 +6,16 @@ that across batches the newest ingestion wins however files were split. Silver
 rows of the keys a batch touches are recomputed from the silver version the
 stream started from and the current winners, so the final silver equals one
 merge of the whole bronze table into the starting silver, and replaying a batch
-rewrites the same rows. The tables are stored by list year and a hash bucket of
+rewrites the same rows. Each winner carries the run time at which its values first
+won, which stamps its silver row: a source served again unchanged alters no silver
+row and rewrites no silver folder. The tables are stored by list year and a hash bucket of
 the merge key, and a batch reads and rewrites only the folders its keys fall in.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parse import parse_instant
@@ -54,6 +56,22 @@ def with_bucket(df: DataFrame, n: int) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*sales.MERGE_KEY), F.lit(n)))
 
 
+# When the values of a winning row first won, and whether they won before this batch.
+WON_AT, HELD = "won_at", "held"
+# Versions of each maintained table that stay readable while a stream runs.
+VERSIONS_KEPT = 2
+
+
+def best_versions(old: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The winner of each key; values that already won keep their ``won_at`` and are marked ``held``."""
+    rows = old.withColumn(HELD, F.lit(True)).unionByName(fresh.withColumn(HELD, F.lit(False)))
+    # Both windows need rows together by key, so one shuffle serves them.
+    same_values = Window.partitionBy(*sales.MERGE_KEY, *sales.SILVER_TRACKED)
+    rows = (rows.repartition(*sales.MERGE_KEY).withColumn(WON_AT, F.min(WON_AT).over(same_values))
+            .withColumn(HELD, F.max(HELD).over(same_values)))
+    return latest_per_key(rows, sales.MERGE_KEY, _winner_order())
+
+
 def in_folders(folders: list[str]) -> Column:
     """Rows of the listed ``year/bucket`` folders; partition pruning reads only those."""
     return F.concat_ws("/", F.col(sales.PARTITION_COLUMN).cast("string"),
@@ -118,37 +136,60 @@ class SilverMerger:
                           hidden=[BUCKET_COLUMN], buckets=n, **meta)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        store, keys = self.store, sales.MERGE_KEY
+        store = self.store
         last_epoch, base_version = self._state()
         if epoch <= last_epoch:
             return
         n = self._bucket_count(base_version)
         # The batch's newest rows feed several steps; they are kept for the batch
         # (lineage stays, so lost blocks are recomputed) and released at the end.
-        fresh = with_bucket(sales.latest_sales(batch), n).persist(StorageLevel.MEMORY_AND_DISK)
-        # The folders of one batch are bounded by list years times buckets, so
-        # they are listed on the driver and used to prune partitions statically.
-        folders = [f"{r[0]}/{r[1]}" for r in
-                   fresh.select(sales.PARTITION_COLUMN, BUCKET_COLUMN).distinct().collect()]
-        if not folders:
-            fresh.unpersist()
-            return
-        here = in_folders(folders)
-        touched = fresh.select(*keys).distinct()
-        if store.exists("merge_winners"):
-            old = store.read("merge_winners", hidden=True).where(here)
-            candidates = old.join(touched, keys, "left_semi").unionByName(fresh)
-            best = latest_per_key(candidates, keys, _winner_order())
-            winners = old.join(touched, keys, "left_anti").unionByName(best)
-            store.replace_partitions("merge_winners", winners, LAYOUT, epoch=epoch)
-        else:
+        fresh = (with_bucket(sales.latest_sales(batch), n).withColumn(WON_AT, sales.time_literal(self.run_time))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        folders = self._folders(fresh)
+        if folders:
+            winners = self._update_winners(fresh, in_folders(folders), epoch, n)
+            changed = winners.where(~F.col(HELD))
+            folders = self._folders(changed)
+            if folders:
+                self._update_silver(changed, in_folders(folders), epoch, base_version, n)
+            winners.unpersist()
+            for name in ("merge_winners", "silver_sales", "dim_property", "fact_real_estate"):
+                if store.exists(name):
+                    store.expire(name, VERSIONS_KEPT)
+        fresh.unpersist()
+
+    @staticmethod
+    def _folders(rows: DataFrame) -> list[str]:
+        """The ``year/bucket`` folders of a batch's rows, bounded by list years times buckets.
+
+        They are listed on the driver to prune partitions statically.
+        """
+        return [f"{r[0]}/{r[1]}" for r in rows.select(*LAYOUT).distinct().collect()]
+
+    def _update_winners(self, fresh: DataFrame, here: Column, epoch: int, n: int) -> DataFrame:
+        """Store the winners after this batch; return the batch's own, ``held`` if silver has them already."""
+        store, keys = self.store, sales.MERGE_KEY
+        if not store.exists("merge_winners"):
             store.replace("merge_winners", fresh, partition_by=LAYOUT, hidden=[BUCKET_COLUMN],
                           epoch=epoch, buckets=n)
-        winners = store.read("merge_winners", hidden=True).where(here).join(touched, keys, "left_semi")
-
+            return fresh.withColumn(HELD, F.lit(False))
+        # If a batch stopped after storing its winners, silver still lacks all of them.
+        replayed = store.manifest("merge_winners")["epoch"] >= epoch
+        touched = fresh.select(*keys)
+        old = store.read("merge_winners", hidden=True).where(here)
+        best = best_versions(old.join(touched, keys, "left_semi"), fresh)
+        best = (best.withColumn(HELD, F.lit(False)) if replayed else best).persist(StorageLevel.MEMORY_AND_DISK)
+        store.replace_partitions("merge_winners", old.join(touched, keys, "left_anti").unionByName(best.drop(HELD)),
+                                 LAYOUT, epoch=epoch)
+        return best
+
+    def _update_silver(self, winners: DataFrame, here: Column, epoch: int, base_version: int, n: int) -> None:
+        """Recompute the silver rows of the given winners, and the star schema's if asked for."""
+        store, keys = self.store, sales.MERGE_KEY
+        touched = winners.select(*keys)
         base = self._base(base_version, n).where(here).join(touched, keys, "left_semi")
-        merged = with_bucket(merge_into_silver(base.drop(BUCKET_COLUMN), winners.drop(BUCKET_COLUMN),
-                                               self.run_time), n).persist(StorageLevel.MEMORY_AND_DISK)
+        merged = with_bucket(merge_into_silver(base.drop(BUCKET_COLUMN), winners, stamp_column=WON_AT),
+                             n).persist(StorageLevel.MEMORY_AND_DISK)
         current = self._laid_out("silver_sales", n)
         if self.with_star:
             self._refresh_star(merged, here, n)
@@ -158,14 +199,15 @@ class SilverMerger:
             lambda: current.join(touched, keys, "left_anti").unionByName(merged),
             n, sales.SILVER_SCHEMA, sales.SILVER_REQUIRED, epoch=epoch, base_version=base_version)
         merged.unpersist()
-        fresh.unpersist()
 
     def _refresh_star(self, touched_silver: DataFrame, here: Column, n: int) -> None:
         store = self.store
         silver_rows = touched_silver.drop(BUCKET_COLUMN)
         dim = extend_dimension(store.read("dim_property"), silver_rows)
         store.replace("dim_property", dim, sales.DIM_SCHEMA, sales.DIM_REQUIRED)
-        source, _ = fact_merge_source(silver_rows, store.read("dim_property"))
+        source, conflicts = fact_merge_source(silver_rows, store.read("dim_property"))
+        # Keys left out of the fact because silver holds several sales under them.
+        store.append("fact_conflicts", conflicts)
         fact = self._laid_out("fact_real_estate", n)
         self._publish(
             "fact_real_estate",

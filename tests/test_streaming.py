@@ -66,6 +66,31 @@ def test_replayed_batch_changes_nothing(spark, sf_small):
     assert rows_of(store.read("silver_sales")) == once
 
 
+def test_source_served_again_changes_nothing(spark, sf_small):
+    from strata.plans.catalog import table_path
+    from strata.sources.tables import TableStore
+    store = TableStore(spark, scratch_folder(spark, "served-again"))
+    for name in ["silver_sales", "dim_property", "fact_real_estate"]:
+        store.register(name, [table_path(sf_small, name)])
+    batch = spark.read.parquet(f"{sf_small}/bronze_sales.parquet")
+    merge.SilverMerger(store, RUN, with_star=True)(batch, 0)
+    once, versions = rows_of(store.read("silver_sales")), store.versions("silver_sales")
+    again = merge.SilverMerger(store, "2027-01-15T00:00:00+00:00", with_star=True)
+    again(batch, 1)
+    assert store.versions("silver_sales") == versions
+    assert rows_of(store.read("silver_sales")) == once
+    # One sale moves to another town: only its row is stamped with the later time.
+    sale = sales.latest_sales(batch).first()
+    moved = (batch.where(sales.parse_whole_number("serialnumber") == sale.serial_number)
+             .where(sales.parse_whole_number("listyear") == sale.list_year)
+             .where(F.col("ingestion_timestamp") == sale.ingestion_timestamp)
+             .withColumns({"town": F.lit("Elsewhere"), "ingestion_timestamp": F.lit("2027-01-10T00:00:00+00:00")}))
+    again(moved, 2)
+    stamped = store.read("silver_sales").where("process_timestamp = '2027-01-15'").collect()
+    assert stamped and {(r.serial_number, r.list_year, r.town) for r in stamped} == {(sale.serial_number, sale.list_year, "elsewhere")}
+    assert len(store.versions("merge_winners")) == 2
+
+
 def test_incremental_refresh_matches_whole_merge(spark, sf_small):
     src = split_copy(spark, f"{sf_small}/bronze_sales.parquet", 3)
     got = merge.incremental_refresh(spark, sf_small, RUN, bronze_path=src, max_files=1)
