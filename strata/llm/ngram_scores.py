@@ -20,18 +20,20 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import read, stored
 
-#: Words with at least this share of all words make up the vocabulary, so it has at most a million words. All others count as one unknown word.
-WORD_SHARE = 1e-6
+#: So many of the most frequent words, at most, travel as small numbers and have their counts sent to all executors. All others travel as hashes, and their counts are joined.
+COMMON_WORDS = 1_000_000
 #: Factor for each step of backing off.
 BACKOFF = 0.4
-_SHIFT = 21
+#: Stands before a document's first word.
+_START = 0
+_SIGN = -(1 << 63)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[bytes] = Counter()
 
     def out() -> pa.RecordBatch:
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, counts)), ">i8").astype(np.int64)
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, counts)), ">i8").astype(np.int64) | _SIGN
         columns = [pa.array(hashes), pa.array(counts.values(), pa.int64())]
         counts.clear()
         return pa.RecordBatch.from_arrays(columns, ["word", "n"])
@@ -45,7 +47,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Numbers(dict):
-    """Each word's place in the vocabulary, from 1; 0 for unknown words. ``words`` are sorted hashes."""
+    """Each common word's number, from 1; other words' hashes, which are negative. ``words`` are the common words' sorted hashes."""
 
     def __init__(self, words: np.ndarray) -> None:
         super().__init__()
@@ -54,33 +56,41 @@ class _Numbers(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > 500_000:
             self.clear()
-        h = np.frombuffer(xxhash.xxh64_digest(word), ">i8")[0]
+        h = np.int64(xxhash.xxh64_intdigest(word) % (1 << 63) + _SIGN)
         at = int(np.searchsorted(self.words, h))
-        self[word] = number = at + 1 if at < len(self.words) and self.words[at] == h else 0
+        self[word] = number = at + 1 if at < len(self.words) and self.words[at] == h else int(h)
         return number
 
 
 def _pairs(words: np.ndarray):
-    """The different word pairs of each document, with how often they occur. The first word follows the number 2^21 - 1."""
+    """The different word pairs of each document, with how often they occur."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers(words)
         for b in batches:
-            docs, pairs, times = [], [], []
+            columns = []
             for doc, text in zip(b["row"].to_pylist(), b["text"].cast(pa.binary()).to_pylist()):
                 found = (text or b"").lower().split()
-                line = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
-                pair, n = np.unique(np.append((1 << _SHIFT) - 1, line[:-1])[:len(line)] << _SHIFT | line, return_counts=True)
-                docs.append(np.full(len(pair), doc, np.int64))
-                pairs.append(pair)
-                times.append(n)
-            if docs:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(docs)), pa.array(np.concatenate(pairs)),
-                                                  pa.array(np.concatenate(times).astype(np.int32))], ["row", "pair", "n"])
+                second = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
+                first = np.append(_START, second[:-1])[:len(second)]
+                order = np.lexsort((second, first))
+                first, second = first[order], second[order]
+                starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[:len(second)])
+                columns.append((np.full(len(starts), doc, np.int64), first[starts], second[starts], np.diff(starts, append=len(second)).astype(np.int32)))
+            if columns:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns)], ["row", "first", "second", "n"])
 
     return run
 
 
+def _common(counts: DataFrame) -> pa.Table:
+    """Hashes and counts of the most frequent words, ``COMMON_WORDS`` at most. Words of equal count are all in it or none."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow().sort_by([("n", "descending")])
+    fit = int(np.searchsorted(np.cumsum(sizes["words"].to_numpy()), COMMON_WORDS, "right"))
+    least = sizes["n"][fit - 1].as_py() if fit else (1 << 63) - 1
+    return counts.where(F.col("n") >= least).toArrow().sort_by("word")
+
+
 def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, words, score)``: the mean natural logarithm of each document's word scores.
 
@@ -90,26 +100,32 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     rows = docs.select(F.col(id_column).cast("long").alias("row"), F.col(text_column).cast("string").alias("text"))
     counts = stored(rows.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known = counts.where(F.col("n") >= max(1.0, total * WORD_SHARE)).orderBy("word").toArrow()
-    words, times = known["word"].to_numpy(), known["n"].to_numpy()
-    numbered = pa.table({"number": np.arange(len(words) + 1), "times": np.append(max(1, total - times.sum()), times)})
-    vocabulary = docs.sparkSession.createDataFrame(numbered)  # at most 1 / WORD_SHARE rows
+    total = float(counts.agg(F.sum("n")).first()[0] or 1)
+    known = _common(counts)
+    words = known["word"].to_numpy()
+    common = docs.sparkSession.createDataFrame(pa.table({"word": np.arange(1, len(words) + 1), "times": known["n"]}))  # at most COMMON_WORDS rows
 
     # NULL ids need a value to travel with; no document has this one.
     no_id = -(1 << 63)
-    exploded = (rows.withColumn("row", F.coalesce("row", F.lit(no_id))).mapInArrow(_pairs(words), "row long, pair long, n int")
-                .repartition("pair"))
-    # Both sides of the join are dealt by pair already, and read the same columns, so the pairs are shuffled once.
-    tables = exploded.groupBy("pair").agg(F.sum("n").alias("everywhere"), F.max("row").alias("last_row"))
-    first, second = (vocabulary.toDF(f"number_{i}", f"times_{i}") for i in (1, 2))
-    scored = (exploded.join(tables, "pair")
-              .join(F.broadcast(first), F.shiftright("pair", _SHIFT) == F.col("number_1"), "left")
-              .join(F.broadcast(second), F.col("pair").bitwiseAND(F.lit((1 << _SHIFT) - 1)) == F.col("number_2")))
+    exploded = (rows.withColumn("row", F.coalesce("row", F.lit(no_id))).mapInArrow(_pairs(words), "row long, first long, second long, n int")
+                .where("row IS NOT NULL AND first IS NOT NULL AND second IS NOT NULL").repartition("first", "second"))
+    # Both sides of the join are dealt by pair already, and read the same columns, so the pairs are shuffled once. The filter
+    # removes nothing, but without it Spark would add a different one to each side and shuffle the pairs twice.
+    tables = exploded.groupBy("first", "second").agg(F.sum("n").alias("everywhere"), F.max("row").alias("last_row"))
     # Of a pair that several documents have, ``last_row`` is another document for all but one of them.
     others = F.when(F.col("last_row").isNotNull(), F.col("everywhere") - F.col("n"))
-    score = F.when((others > 0) & F.col("times_1").isNotNull(), F.log(others / F.col("times_1"))).otherwise(F.log(BACKOFF * F.col("times_2") / F.lit(float(total or 1))))
-    sums = scored.groupBy("row").agg(F.sum("n").alias("words"), F.sum(score * F.col("n")).alias("logs"))
+    backed = (others > 0) & (F.col("first") != _START)
+    # A score is others / times(first) or BACKOFF * times(second) / total, so its logarithm needs the count of one word: ``sign`` times that count's logarithm is added.
+    scored = exploded.join(tables, ["first", "second"]).select(
+        "row", "n", F.when(backed, F.col("first")).otherwise(F.col("second")).alias("word"), F.when(backed, -F.col("n")).otherwise(F.col("n")).alias("sign"),
+        F.when(backed, F.log(others)).otherwise(F.log(F.lit(BACKOFF / total))).alias("log"))
+    # What needs no other word's count is summed by document, under a key that is no word's hash and differs between documents.
+    key = F.when(F.col("times").isNull(), F.col("word")).otherwise(F.xxhash64("row").bitwiseAND(F.lit((1 << 63) - 1)))
+    added = lambda times: F.coalesce(F.col("sign") * F.log(times), F.lit(0.0))
+    parts = (scored.join(F.broadcast(common), "word", "left").groupBy("row", key.alias("word"))
+             .agg(F.sum("n").alias("words"), F.sum(F.col("log") * F.col("n") + added("times")).alias("logs"), F.sum("sign").alias("sign")))
+    sums = (parts.join(counts.withColumnRenamed("n", "times"), "word", "left")
+            .groupBy("row").agg(F.sum("words").alias("words"), F.sum(F.col("logs") + added("times")).alias("logs")))
     ids = rows.select("row").withColumn("key", F.coalesce("row", F.lit(no_id)))
     return ids.join(sums.withColumnRenamed("row", "key"), "key", "left").select(
         F.col("row").alias(id_column), F.coalesce("words", F.lit(0)).alias("words"), (F.col("logs") / F.col("words")).alias("score"))

@@ -233,6 +233,20 @@ def test_backoff_scores(spark, docs, none):
     assert backoff_scores(docs).count() == docs.count() and backoff_scores(none).count() == 0
 
 
+@pytest.mark.parametrize("common_words", [1_000_000, 3, 0])
+def test_rare_words_keep_their_own_counts(spark, monkeypatch, common_words):
+    from strata.llm import ngram_scores
+    monkeypatch.setattr(ngram_scores, "COMMON_WORDS", common_words, raising=False)
+    rows = [(1, "brook trout"), (2, "brook trout mill"), (3, "trout stone"), (4, "mill")]
+    many = 4_000_000  # next to so many words, each of the others is less than a millionth
+    df = spark.createDataFrame(rows, "doc_id long, text string").union(spark.range(5, 6).select("id", F.repeat(F.lit("a "), many)))
+    got = {r.doc_id: r for r in backoff_scores(df).collect()}
+    back = lambda n: np.log(0.4 * n / (many + 8))
+    want = {1: [back(2), np.log(1 / 2)], 2: [back(2), np.log(1 / 2), back(2)], 3: [back(3), back(1)], 4: [back(2)], 5: [back(many)]}
+    for doc, scores in want.items():
+        assert got[doc].score == pytest.approx(np.mean(scores)), doc
+
+
 def test_automaton_matches_words_within_one_edit():
     terms, rng = ["rotten", "fool", "foolish"], random.Random(1)
     near = lambda a, b: any(a == x for i in range(len(b) + 1) for x in [b, b[:i] + b[i + 1:], *(b[:i] + c + b[j:] for c in "abfhilnorstex" for j in (i, i + 1))])
