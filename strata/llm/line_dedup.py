@@ -1,8 +1,9 @@
-"""Repeated passages, found as content-defined chunks of lines.
+"""Repeated passages, found as windows of whole lines.
 
-A hash rolling over the last two line hashes decides where a chunk ends, so text
-inserted above a passage moves its boundaries along with it. A line of many words
-is a chunk of its own. Chunks whose hash occurs more than once are compared byte by byte with the first one, and later copies are removed from
+For every line, the shortest window of enough words that starts with it and the one
+that ends with it are looked up by hash. What a window holds depends on its own lines only, so
+a repeated passage has the same windows wherever it stands, and together they cover all its lines. Windows whose hash occurs more
+than once are compared with the first one by SHA-256, and later copies are removed from
 their documents. Everything here is built-in Spark functions.
 """
 
@@ -21,31 +22,38 @@ def _checked(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _chunk(one: Column, at: Column, end: Column) -> Column:
-    return F.struct(at.alias("at"), (end - at).alias("lines"), F.get(one["marks"], at)["long"].alias("long"),
-                    F.xxhash64(F.transform(F.slice(one["marks"], at + 1, end - at), lambda m: m["h"])).alias("hash"))
+def _windows(lines: Column, least_words: int) -> Column:
+    """``(at, lines, hash)`` of the shortest windows of ``least_words`` words that start or end with each line."""
+    def reach(words: Column) -> Column:
+        """How many of the first lines have enough words; null if all have too few."""
+        return F.aggregate(words, F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), lambda r, w: F.when(r["words"] >= least_words, r).otherwise(
+            F.struct((r["words"] + w).alias("words"), (r["lines"] + 1).alias("lines"))), lambda r: F.when(r["words"] >= least_words, r["lines"]))
 
+    # Each line counts as a word at least, so no window has more than ``least_words`` lines. A window is one number until doubles are gone.
+    code = lambda at, n: at.cast("long") * (least_words + 1) + n
+    # Spark computes an expression anew wherever a lambda names it. Arrays of one element bind a value to a name instead, so that each text is split once.
+    marks = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("h"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words")))
+    bound = F.transform(F.array(marks), lambda m: F.struct(m["h"].alias("h"), m["words"].alias("words")))
+    starting = lambda one: F.transform(one["words"], lambda _, i: code(i, reach(F.slice(one["words"], i + 1, least_words))))
 
-def _chunks(lines: Column, mean_lines: int, long_words: int) -> Column:
-    """``(at, lines, hash)`` of each chunk that is removed if it repeats: two lines or more, or one long line."""
-    def ends(marks: Column) -> Column:
-        """Numbers of lines after which a chunk ends."""
-        return F.filter(F.sequence(F.lit(1), F.size(marks)), lambda i: (i == F.size(marks)) | F.get(marks, i - 1)["long"] | F.get(marks, i)["long"]
-                        | (F.pmod(F.xxhash64(F.get(marks, i - 2)["h"], F.get(marks, i - 1)["h"]), F.lit(mean_lines)) == 0))
+    def ending(one: Column) -> Column:
+        first = lambda i: F.greatest(i + 1 - least_words, F.lit(0))
+        back = F.transform(one["words"], lambda _, i: reach(F.reverse(F.slice(one["words"], first(i) + 1, i + 1 - first(i)))))
+        return F.transform(back, lambda n, i: code(i + 1 - n, n))
 
-    # Spark computes an expression anew wherever a lambda names it. Arrays of one element bind a value to a name instead, so that each text is split once.
-    marks = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("h"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1 >= long_words).alias("long")))
-    bound = F.transform(F.array(marks), lambda m: F.struct(m.alias("marks"), ends(m).alias("ends")))
-    chunks = F.flatten(F.transform(bound, lambda one: F.transform(one["ends"], lambda end, j: _chunk(one, F.coalesce(F.get(one["ends"], j - 1), F.lit(0)), end))))
-    return F.filter(chunks, lambda c: c["long"] | (c["lines"] > 1))
+    def window(one: Column, c: Column) -> Column:
+        at, n = F.floor(c / (least_words + 1)).cast("int"), (c % (least_words + 1)).cast("int")
+        return F.struct(at.alias("at"), n.alias("lines"), F.xxhash64(F.slice(one["h"], at + 1, n)).alias("hash"))
+
+    return F.flatten(F.transform(bound, lambda one: F.transform(F.array_compact(F.array_distinct(F.concat(starting(one), ending(one)))), lambda c: window(one, c))))
 
 
-def drop_repeated_passages(docs: DataFrame, mean_lines: int = 3, long_words: int = 50,
+def drop_repeated_passages(docs: DataFrame, least_words: int = 50,
                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents without the passages that occur earlier, in another document or the same one.
 
-    The copy in the smallest id, and there the first, stays. A chunk has about ``mean_lines`` lines; a line of ``long_words``
-    words or more stands alone. Columns: the id, the text, ``removed_lines``.
+    A passage is a run of whole lines with ``least_words`` words or more, counted by spaces; an empty line counts as one.
+    The copy in the smallest id, and there the first, stays. Columns: the id, the text, ``removed_lines``.
     Null texts stay null; rows with a null id stay whole; rows that repeat an id lose the same lines. An empty
     table gives an empty result.
     """
@@ -53,13 +61,15 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = 3, long_words: int
     lines = F.split("text", "\n")
     # For a plain explode, Spark would compute the chunks again to filter out texts without any.
     chunked = (docs.where("id IS NOT NULL AND text IS NOT NULL")
-               .select("id", lines.alias("all"), F.explode_outer(_chunks(lines, mean_lines, long_words)).alias("c")).where("c IS NOT NULL"))
+               .select("id", lines.alias("all"), F.explode_outer(_windows(lines, least_words)).alias("c")).where("c IS NOT NULL"))
     repeated = stored(chunked.groupBy("c.hash").agg(F.min(F.struct("id", "c.at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "passages")
-    found = stored(chunked.select("id", "c.*", F.array_join(F.slice("all", F.col("c.at") + 1, F.col("c.lines")), "\n").alias("passage"))
+    found = stored(chunked.select("id", "c.*", F.unhex(F.sha2(F.array_join(F.slice("all", F.col("c.at") + 1, F.col("c.lines")), "\n"), 256)).alias("passage"))
                    .join(_checked(repeated), "hash"), "repeats")
     is_first = (F.col("id") == F.col("first.id")) & (F.col("at") == F.col("first.at"))
     firsts = found.where(is_first).groupBy("hash").agg(F.first("passage").alias("kept"))
-    later = found.where(~is_first).join(firsts, "hash").where("passage = kept")
+    # A copy that overlaps the first one is part of what stays.
+    apart = (F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.at") + F.col("lines"))
+    later = found.where(apart).join(firsts, "hash").where("passage = kept")
     gone = stored(later.select("id", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("lines") - 1)).alias("line"))
                   .groupBy("id").agg(F.collect_set("line").alias("gone")), "removals")
     kept = F.get(F.transform(F.array(lines), lambda all_: F.transform(

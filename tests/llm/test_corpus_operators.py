@@ -222,6 +222,26 @@ def test_repeated_passages_go(spark, none):
     assert drop_repeated_passages(none).count() == 0
 
 
+def test_repeated_runs_of_short_lines_go_whole(spark):
+    rng = random.Random(7)
+    line = lambda: " ".join(rng.choices(WORDS, k=rng.randint(1, 30)))
+    passages = [[line() for _ in range(rng.randint(2, 7))] for _ in range(12)] + [["again and again"] * 40]
+    texts = [[x for _ in range(4) for x in (line(), *rng.choice(passages))] for _ in range(30)]
+    seen, want = {}, {}
+    for doc, lines in enumerate(texts):
+        gone = set()
+        for at in range(len(lines)):
+            for end in range(at + 1, len(lines) + 1):
+                run = tuple(lines[at:end])
+                if sum(x.count(" ") + 1 for x in run) >= 50:
+                    first = seen.setdefault(run, (doc, at))
+                    if first[0] != doc or at >= first[1] + len(run):
+                        gone.update(range(at, end))
+        want[doc] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    df = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_passages(df).collect()} == want
+
+
 def test_backoff_scores(spark, docs, none):
     rows = [(1, "a b a b"), (2, "A b c"), (3, None)]
     got = {r.doc_id: r for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
