@@ -2,8 +2,9 @@
 
 A sample's neighbour graph is cut into balanced parts that keep neighbours
 together. A small classifier then learns which part a vector belongs to. It
-assigns every vector of the table to one part, and sends every query to the few
+assigns every vector of the table to one part, and sends every query to the
 most probable ones, where all candidates are ranked by the exact inner product.
+How many parts that takes is measured on vectors the classifier has not seen.
 """
 
 from __future__ import annotations
@@ -83,15 +84,24 @@ def train_classifier(x: np.ndarray, part: np.ndarray, parts: int, steps: int = 1
     return w
 
 
+def probes_needed(w: np.ndarray, x: np.ndarray, k: int, share: float) -> int:
+    """How many of its most probable parts a row must search to meet ``share`` of all rows' ``k`` nearest others."""
+    order = np.argsort(-(x @ w[:-1] + w[-1]), axis=1, kind="stable")
+    place = np.argsort(order, axis=1)
+    near = neighbour_graph(x, k)
+    return int(np.quantile(place[np.arange(len(x))[:, None], order[near, 0]], share, method="higher")) + 1
+
+
 def _route(w: np.ndarray, most: int):
-    """Each vector with its most probable parts."""
+    """Each query with its most probable parts, each other vector with its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
                 x = _matrix(b["vector"])
-                best = np.argsort(-(x @ w[:-1] + w[-1]), axis=1, kind="stable")[:, :most]
-                yield pa.RecordBatch.from_arrays([b["node"], pa.array(best.astype(np.int32).tolist(), pa.list_(pa.int32()))], ["node", "parts"])
+                best = np.argsort(-(x @ w[:-1] + w[-1]), axis=1, kind="stable")[:, :most].astype(np.int32)
+                parts = [row if asks else row[:1] for row, asks in zip(best, b["asks"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([b["node"], pa.array(parts, pa.list_(pa.int32()))], ["node", "parts"])
 
     return run
 
@@ -121,9 +131,10 @@ def _rank(k: int):
     return run
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, probes: int = 8, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` rows found nearest to each query row, by inner product in double precision.
 
+    Each query searches as many parts as it takes to find the share ``recall`` of held-out vectors' neighbours, all parts if need be.
     ``is_query`` is a condition over the input's columns. A query is no candidate of its own; equal scores go by the
     smaller id. Equal vectors are one point of the index, so a vector repeated many
     times costs one comparison, and stands for its ``k + 1`` smallest ids, as no more of them can be among ``k`` results. Vectors that are null, zero,
@@ -142,9 +153,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, probes: int = 8, id_colum
     if parts > 1:
         sample = points.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").toArrow()
         x, rng = _matrix(sample["vector"]), np.random.default_rng(5)
+        held, x = x[::5], np.delete(x, np.s_[::5], axis=0)
         w = train_classifier(x, balanced_parts(x, neighbour_graph(x, GRAPH_NEIGHBOURS), parts, rng), parts)
+        # Among fewer vectors, fewer are as near as the ``k`` nearest of the table.
+        probes = probes_needed(w, held, min(len(held) - 1, -(-k * len(held) // n)), recall)
     else:
-        w = np.zeros(((shape.n if shape else 1) + 1, 1))
+        probes, w = 1, np.zeros(((shape.n if shape else 1) + 1, 1))
     routed = stored(points.mapInArrow(_route(w, probes), "node long, parts array<int>"), "routes").withColumnRenamed("node", "node_")
     placed = points.join(routed, F.col("node") == F.col("node_")).drop("node_")
     sizes = placed.groupBy(F.col("parts")[0].alias("part")).agg(F.count("*").alias("n"), F.sum(F.col("asks").cast("int")).alias("q"))

@@ -325,3 +325,16 @@ def test_nearest_neighbours(spark, monkeypatch):
         assert len(near[q]) == 20
     assert hits >= 0.9 * 20 * 45 and set(near) == set(range(0, 900, 20))
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_neighbours_are_found_among_many_parts(spark, monkeypatch):
+    from strata.llm import vector_search
+    monkeypatch.setattr(vector_search, "PART_ROWS", 40)
+    x = np.random.default_rng(8).normal(size=(4000, 12))  # no clusters: neighbours are spread over many of the 100 parts
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest(df, F.col("vec_id") % 20 == 0, k=20).collect()}
+    near = x[::20] @ x.T
+    near[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    want = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-near, axis=1)[:, :20]) for i in row}
+    assert len(got & want) >= 0.9 * len(want)
