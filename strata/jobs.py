@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, dashboard, gold, ingest, profiling, refresh, silver, studies
+from strata.plans import audits, comparisons, dashboard, gold, ingest, profiling, refresh, silver, studies
 from strata.streaming import counts, landing, merge
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -46,6 +46,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "run_over_run_changes": silver.run_over_run_changes,
     "approx_distinct_sales_per_year": silver.approx_distinct_sales_per_year,
     "sale_history": studies.sale_history,
+    # sales beside other sales
+    "comparable_sales": comparisons.comparable_sales,
+    "previous_sale_nearby": comparisons.previous_sale_nearby,
+    "sales_within_radius": comparisons.sales_within_radius,
+    "overlapping_versions": comparisons.overlapping_versions,
+    "address_variants": comparisons.address_variants,
     "repeat_sales_index": studies.repeat_sales_index,
     # gold
     "build_dim_property": gold.build_dim_property,

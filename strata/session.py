@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package expects; each can be overridden by the cluster.
 DEFAULT_CONF = {
@@ -55,6 +55,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new scratch folder and read back.
+
+    Later steps then read the same rows however often they run, also after an
+    executor is lost, and do not repeat the work behind them.
+    """
+    path = scratch_folder(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Bytes of shuffled data a task should handle; adaptive execution merges smaller
 # partitions up to its advisory size, so erring high on the count is cheap.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
