@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small
 from strata.session import stored
 
 
@@ -17,7 +16,7 @@ def alike_sets(sets: DataFrame, within: list[str], name: str, pieces: str, perce
     sorted by how often they occur. So only those are looked up, and no pair is missed.
     """
     rows = sets.where(F.size(pieces) > 0).select(*within, name, F.explode(F.array_distinct(pieces)).alias("_piece"))
-    known = broadcast_if_small(rows.groupBy("_piece").agg(F.count("*").alias("_uses")))
+    known = rows.groupBy("_piece").agg(F.count("*").alias("_uses"))
     ranked = (rows.join(known, "_piece").groupBy(*within, name).agg(F.sort_array(F.collect_list(F.struct("_uses", "_piece")))["_piece"].alias("_pieces"))
               .withColumn("_n", F.size("_pieces")))
     first = F.col("_n") - F.ceil(F.col("_n") * percent / 100).cast("int") + 1
