@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, comparisons, dashboard, gold, ingest, profiling, refresh, silver, studies
-from strata.streaming import counts, landing, merge
+from strata.plans import audits, comparisons, dashboard, estimates, gold, ingest, profiling, refresh, silver, studies
+from strata.streaming import counts, landing, merge, requests
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # raw pages
@@ -52,6 +52,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sales_within_radius": comparisons.sales_within_radius,
     "overlapping_versions": comparisons.overlapping_versions,
     "address_variants": comparisons.address_variants,
+    # figures from small summaries
+    "run_overlap_estimate": estimates.run_overlap_estimate,
+    "quality_adjusted_index": estimates.quality_adjusted_index,
     "repeat_sales_index": studies.repeat_sales_index,
     # gold
     "build_dim_property": gold.build_dim_property,
@@ -90,6 +93,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "incremental_refresh": merge.incremental_refresh,
     "stream_silver_upsert": merge.stream_silver_upsert,
     "stream_land_pages": landing.stream_land_pages,
+    "stream_request_errors": requests.stream_request_errors,
+    "stream_stalled_fetches": requests.stream_stalled_fetches,
+    "stream_answered_retries": requests.stream_answered_retries,
     "stream_reject_counts": counts.stream_reject_counts,
     "stream_yearly_from_bronze": counts.stream_yearly_from_bronze,
 }

@@ -89,6 +89,11 @@ def with_array_length(pages: DataFrame) -> DataFrame:
     return pages.withColumn("n_elements", F.when(ok_status(), array_length("body")))
 
 
+def is_empty_page() -> Column:
+    """Whether a body is the empty array that ends a run."""
+    return F.coalesce(F.col("body").rlike(_EMPTY_ARRAY), F.lit(False))
+
+
 def complete_runs(pages: DataFrame) -> DataFrame:
     """Fetch runs that reached their end: one row per complete (endpoint, fetched_at).
 
@@ -98,7 +103,7 @@ def complete_runs(pages: DataFrame) -> DataFrame:
     """
     ok = pages.where(ok_status()).select(
         *RUN, "page_offset", "page_limit",
-        F.coalesce(F.col("body").rlike(_EMPTY_ARRAY), F.lit(False)).alias("is_empty"))
+        is_empty_page().alias("is_empty"))
     ends = ok.where("is_empty").groupBy(*RUN).agg(
         F.min(F.struct("page_offset", "page_limit")).alias("_end"))
     ends = ends.select(*RUN, F.col("_end.page_offset").alias("end_offset"),
