@@ -28,6 +28,8 @@ WORD_SHARE = 1e-6
 LONGEST_WORD = 24
 #: Tokens are counted by hash into this many places, which bounds the model at any input size.
 PLACES = 1 << 16
+#: Added to each token's count in either class, so that none is impossible.
+SMOOTHING = 0.1
 #: Words that name what most corpora leave out: adult content, gambling, pharmacy spam, pirated software, advertising and link farms.
 UNWANTED = ("adult", "porn", "sex", "xxx", "casino", "poker", "bet", "bets", "betting", "slots", "pills", "viagra", "pharmacy", "warez", "torrent", "ads", "spam")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -146,8 +148,10 @@ def filter_urls(pages: DataFrame, words: DataFrame, rules: dict[str, str], unwan
         counts[r.kind, r.place] = r.n
     urls, counts = counts[:, -1], counts[:, :-1]
     if urls.all():
-        chance = (counts + 1) / (counts.sum(1, keepdims=True) + PLACES)
-        weight, prior = np.log(chance[1] / chance[0]), log(urls[1] / urls[0])
+        # Only tokens that occur share the smoothing: the rest would drown the few URLs to block.
+        occurs = counts.any(0)
+        chance = (counts + SMOOTHING) / (counts.sum(1, keepdims=True) + SMOOTHING * occurs.sum())
+        weight, prior = np.where(occurs, np.log(chance[1] / chance[0]), 0.0), log(urls[1] / urls[0])
     else:
         weight, prior = np.zeros(PLACES), -1.0
 

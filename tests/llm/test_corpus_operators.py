@@ -338,3 +338,14 @@ def test_neighbours_are_found_among_many_parts(spark, monkeypatch):
     near[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
     want = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-near, axis=1)[:, :20]) for i in row}
     assert len(got & want) >= 0.9 * len(want)
+
+
+def test_urls_with_unwanted_names_are_blocked(spark):
+    """Made-up hosts: few of many URLs name an unwanted topic, some only in a run-together name."""
+    hosts = [f"{a}{b}.example.net" for a in ("river", "stone", "garden", "school") for b in ("house", "news", "club")]
+    rows = [(i, f"https://{hosts[i % 12]}/en/{i}") for i in range(600)]
+    rows += [(600 + i, f"https://m.{name}.example.net/en/{i}") for i, name in enumerate(["casinowin", "casino-win", "adult-x", "bestpills"] * 2)]
+    words = spark.createDataFrame([(w, 50) for w in "river stone garden school house news club win best example net en".split()], "word string, count long")
+    got = {r.page_id: (r.verdict, r.score) for r in filter_urls(spark.createDataFrame(rows, "page_id long, url string"), words, {}).collect()}
+    assert {i for i, (verdict, _) in got.items() if verdict == "block"} == set(range(600, 608))
+    assert all((verdict == "block") == (score > 0) for verdict, score in got.values())
