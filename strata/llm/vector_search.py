@@ -118,14 +118,23 @@ def _rank(k: int):
         out = {"query": [], "node": [], "score": []}
         if queries.num_rows and rows.num_rows:
             q, x, names = _matrix(queries["vector"]), _matrix(rows["vector"]), rows["node"].to_numpy()
+            own = queries["node"].to_numpy()
+            most = min(k + 4, len(x))
             for i in range(0, len(q), 512):
                 near = q[i:i + 512] @ x.T
-                best = np.argpartition(-near, min(k + 4, len(x)) - 1, axis=1)[:, :k + 4]
+                best = np.argpartition(-near, most - 1, axis=1)[:, :most]
+                last = np.take_along_axis(near, best, axis=1).min(axis=1, keepdims=True)
+                tied = (near >= last - 1e-9 * np.maximum(1, np.abs(last))).sum(axis=1) > most
+                pairs = [(np.repeat(np.flatnonzero(~tied), most), best[~tied].ravel())]
+                for j in np.flatnonzero(tied):  # more than fit share the last score: those of smallest id count
+                    at = np.flatnonzero(near[j] >= last[j] - 1e-9 * max(1, abs(last[j, 0])))
+                    at = at[np.lexsort((names[at], -(q[i + j] * x[at]).sum(-1)))][:k]
+                    pairs.append((np.full(len(at), j), at))
+                row, found = (np.concatenate(c) for c in zip(*pairs))
+                out["query"].append(own[i + row])
+                out["node"].append(names[found])
                 # Summed in one order wherever a vector stands, so that equal pairs score equally.
-                score = (q[i:i + 512, None, :] * x[best]).sum(-1)
-                out["query"].append(np.repeat(queries["node"].to_numpy()[i:i + 512], best.shape[1]))
-                out["node"].append(names[best].ravel())
-                out["score"].append(score.ravel())
+                out["score"].append((q[i + row] * x[found]).sum(-1))
         return pa.table({n: np.concatenate([np.zeros(0, np.float64 if n == "score" else np.int64), *v]) for n, v in out.items()})
 
     return run

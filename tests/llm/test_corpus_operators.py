@@ -349,3 +349,9 @@ def test_urls_with_unwanted_names_are_blocked(spark):
     got = {r.page_id: (r.verdict, r.score) for r in filter_urls(spark.createDataFrame(rows, "page_id long, url string"), words, {}).collect()}
     assert {i for i, (verdict, _) in got.items() if verdict == "block"} == set(range(600, 608))
     assert all((verdict == "block") == (score > 0) for verdict, score in got.values())
+
+
+def test_neighbours_of_equal_score_go_by_id(spark):
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [1.0, float(i), float(-i)]) for i in range(200, 0, -1)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=20).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 1.0) for i in range(1, 21)]
