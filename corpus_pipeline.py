@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in stages that each read their predecessor's output.
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame. All but the last
-return documents, with the columns they came with.
+return documents, with the columns they came with, whatever these are called. Null texts count as
+empty, rows without an id stay unless their text is a copy, ties go to the smaller id, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,11 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it. Documents without words count nothing and are left out."""
     copies = (mix_sources(docs, repeating_weights(docs, [5, 2, 1]), share=1.5, cap=2)
-              .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies").dropDuplicates(["_id", "_source"]))
-    taken = docs.join(copies, docs.doc_id.eqNullSafe(copies._id) & docs.source.eqNullSafe(copies._source)).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+              .select(F.col("doc_id").alias("id"), F.col("source").alias("of"), "copies").dropDuplicates(["id", "of"]))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))  # so that no column of the documents can clash
+    taken = whole.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("id")) & F.col("doc.source").eqNullSafe(F.col("of"))).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
