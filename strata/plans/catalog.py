@@ -17,13 +17,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(table_path(tables_dir, name))
 
 
-def open_store(spark: SparkSession, tables_dir: str, label: str, tables: list[str]) -> TableStore:
+def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def open_store(spark: SparkSession, tables_dir: str, label: str, tables: list[str], optional: tuple[str, ...] = ()) -> TableStore:
     """A fresh table store under the checkpoint root, seeded with the given tables.
 
     The seed tables are registered in place as each table's first version, so
     nothing is copied; new versions are written beside them in the store.
+    ``optional`` tables may be absent: their first write creates them.
     """
     store = TableStore(spark, scratch_folder(spark, label))
-    for name in tables:
+    for name in [*tables, *[t for t in optional if table_exists(spark, tables_dir, t)]]:
         store.register(name, [table_path(tables_dir, name)])
     return store

@@ -114,18 +114,23 @@ def fetch_run_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch run: requests, retries, first and last arrival, elapsed seconds, completeness.
 
     Sizes the pause between requests and the number of parallel readers: a run's
-    retries and elapsed time show how hard the source pushes back.
+    retries and elapsed time show how hard the source pushes back. A retry is an attempt
+    received after a failed one of the same page; a page delivered twice is none.
     """
     pages = _pages(spark, tables_dir)
-    per_run = pages.groupBy(*pg.RUN).agg(
-        F.count(F.lit(1)).alias("requests"),
+    # A page's attempts are few, and equal ones are one request.
+    failed = F.min(F.when(~F.coalesce(pg.ok_status(), F.lit(False)), F.col("received_at"))).over(Window.partitionBy(*pg.PAGE))
+    attempts = (pages.groupBy(*pg.PAGE, "http_status", "received_at").agg(F.count(F.lit(1)).alias("copies"))
+                .withColumn("retry", F.coalesce(F.col("received_at") > failed, F.lit(False))))
+    per_run = attempts.groupBy(*pg.RUN).agg(
+        F.sum("copies").alias("requests"), F.count_if("retry").alias("retries"),
         F.count_distinct("page_offset").alias("pages"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
     done = pg.complete_runs(pages).select(*pg.RUN, F.lit(True).alias("complete"))
     return per_run.join(done, pg.RUN, "left").select(
         *pg.RUN, F.col("requests").cast("long"), F.col("pages").cast("long"),
-        (F.col("requests") - F.col("pages")).cast("long").alias("retries"),
+        F.col("retries").cast("long"),
         "first_received", "last_received",
         ((F.unix_micros("last_received") - F.unix_micros("first_received")) / F.lit(1e6))
         .alias("elapsed_seconds"),
@@ -325,11 +330,13 @@ def resume_fetch(store, pages: DataFrame, source: dict[str, str], run_time: str
 def land_api_pages(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:
     """Land complete fetch runs into bronze; returns the rows appended."""
     run_time = run_time or iso_now()
-    store = open_store(spark, tables_dir, "land_api_pages", ["bronze_sales"])
-    before = store.versions("bronze_sales")[-1]
+    store = open_store(spark, tables_dir, "land_api_pages", [], optional=("bronze_sales",))
+    before = store.versions("bronze_sales")
     land_pages(store, _pages(spark, tables_dir), run_time)
     after = store.manifest("bronze_sales")
-    if after["version"] == before:
+    if after is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in sales.BRONZE_COLUMNS))
+    if after["version"] in before:
         return spark.createDataFrame([], store.read("bronze_sales").schema)
     schema = store.read("bronze_sales").schema
     return spark.read.schema(schema).parquet(after["segments"][-1])
@@ -457,15 +464,20 @@ FROM r
 """
 FETCH_RUN_LATENCY_SQL = f"""
 WITH done AS ({_COMPLETE_RUNS_SQL}),
+f AS (SELECT endpoint, fetched_at, page_offset, min(received_at) AS failed FROM api_pages WHERE http_status IS DISTINCT FROM 200 GROUP BY ALL),
+again AS (SELECT endpoint, fetched_at, count(*) AS retries FROM (
+  SELECT DISTINCT endpoint, fetched_at, page_offset, http_status, received_at FROM api_pages JOIN f USING (endpoint, fetched_at, page_offset)
+  WHERE received_at > failed) GROUP BY ALL),
 r AS (SELECT endpoint, fetched_at, count(*) AS requests, count(DISTINCT page_offset) AS pages,
         min(received_at) AS first_received, max(received_at) AS last_received
       FROM api_pages GROUP BY endpoint, fetched_at)
 SELECT r.endpoint, timezone('UTC', r.fetched_at) AS fetched_at, r.requests, r.pages,
-  r.requests - r.pages AS retries, timezone('UTC', r.first_received) AS first_received,
+  coalesce(again.retries, 0) AS retries, timezone('UTC', r.first_received) AS first_received,
   timezone('UTC', r.last_received) AS last_received,
   (epoch_us(r.last_received) - epoch_us(r.first_received)) / 1e6 AS elapsed_seconds,
   d.endpoint IS NOT NULL AS complete
 FROM r LEFT JOIN done d ON r.endpoint = d.endpoint AND r.fetched_at = d.fetched_at
+LEFT JOIN again ON r.endpoint = again.endpoint AND r.fetched_at = again.fetched_at
 """
 _WS = "[ \\t\\n\\r\\f\\v]"
 NORMALIZE_COLUMN_NAMES_SQL = f"""
