@@ -32,10 +32,11 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     order = ["conv_id", "turn", "content"]
-    turns = conversations.where("conv_id IS NOT NULL").select(
+    # Stored first, as a sort over all tasks reads its input twice.
+    turns = stored(conversations.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn",
         F.unhex(F.sha2(F.concat(F.length(role).cast("string"), F.lit(":"), role, text), 256)).alias("content"),
-        F.regexp_count(text, F.lit(WORD)).alias("words"))
+        F.regexp_count(text, F.lit(WORD)).alias("words")), "turn-hashes")
     rows = turns.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
     # The id holds the task's number in its upper bits.
     return stored(rows.select("conv_id", F.shiftright("row", 33).alias("part"), "row", "content", "words"), "turns")
