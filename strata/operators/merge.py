@@ -146,39 +146,27 @@ def scd1_merge(
     return kept.unionByName(fresh_rows.select(*[inserted(c) for c in cols]))
 
 
-def classify_keys(
-    target: DataFrame,
-    source: DataFrame,
-    keys: list[str],
-    compare: list[str],
-    null_safe: bool = True,
-) -> DataFrame:
+def classify_keys(target: DataFrame, source: DataFrame, keys: list[str], compare: list[str]) -> DataFrame:
     """One status per distinct key of target or source, counted per status.
 
     ``new``: source only; ``target_only``: target only; ``changed``: both, and
-    some target row of the key differs from the source row; ``unchanged``: both,
-    no difference. All four statuses appear, with 0 keys if need be.
+    some target row of the key differs from the source row, null-safely;
+    ``unchanged``: both, no difference. All four statuses appear, with 0 keys if need be.
 
-    Target rows are first collapsed to distinct versions, then left-joined to the
-    source (one row per key); new keys come from an anti join.
+    The source holds one row per key. Target rows are reduced to the least and the
+    greatest version of their key: both equal the source row only if all do. So each
+    side is read once, and the outer join meets one row per key on either side.
     """
-    versions = target.select(*keys, *compare).distinct().alias("t")
-    s = source.select(*keys, *compare).withColumn("_in_s", F.lit(True)).alias("s")
-    j = versions.join(s, _key_on(keys), "left_outer").select(
-        *[F.col(f"t.{k}").alias(k) for k in keys],
-        F.col("s._in_s").isNotNull().alias("in_s"),
-        (F.col("s._in_s").isNotNull() & any_differs("t", "s", compare, null_safe)).alias("diff"))
-    per_key = j.groupBy(*keys).agg(F.bool_or("in_s").alias("in_s"), F.bool_or("diff").alias("diff"))
-    status = (F.when(~F.col("in_s"), "target_only").when(F.col("diff"), "changed")
-              .otherwise("unchanged"))
-    known = per_key.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("keys"))
-    fresh = (s.join(versions.select(*keys).distinct().alias("k"),
-                    [F.col(f"s.{k}") == F.col(f"k.{k}") for k in keys], "left_anti")
-             .select(*[F.col(f"s.{k}") for k in keys]).distinct()
-             .agg(F.count(F.lit(1)).alias("keys")).select(F.lit("new").alias("status"), "keys"))
-    counts = known.unionByName(fresh)
-    spark = target.sparkSession
-    all_statuses = spark.createDataFrame([(x,) for x in STATUSES], "status string")
+    version = F.struct(*compare)
+    t = target.groupBy(*keys).agg(F.min(version).alias("least"), F.max(version).alias("greatest")).alias("t")
+    s = source.select(*keys, version.alias("version")).alias("s")
+    same = F.col("version").eqNullSafe(F.col("least")) & F.col("version").eqNullSafe(F.col("greatest"))
+    # A struct of columns is never NULL itself, so NULL means that the side has no such key.
+    status = (F.when(F.col("least").isNull(), "new").when(F.col("version").isNull(), "target_only")
+              .when(same, "unchanged").otherwise("changed"))
+    counts = (t.join(s, _key_on(keys), "full_outer").groupBy(status.alias("status"))
+              .agg(F.count(F.lit(1)).alias("keys")))
+    all_statuses = target.sparkSession.createDataFrame([(x,) for x in STATUSES], "status string")
     # At most four rows, so the broadcast is bounded by construction.
     return (all_statuses.join(F.broadcast(counts), "status", "left")
             .select("status", F.coalesce("keys", F.lit(0)).cast("long").alias("keys")))

@@ -88,8 +88,7 @@ def running_totals(per_page: DataFrame, value: str, out: str) -> DataFrame:
 def page_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts, readability, record count and running total of each requested page."""
     pages = _pages(spark, tables_dir)
-    limits = pages.groupBy(*pg.PAGE).agg(F.min("page_limit").alias("page_limit"))
-    per_page = page_status(pages).join(limits, pg.PAGE).withColumn(
+    per_page = page_status(pages).withColumn(
         "_counted", F.when(F.col("readable"), F.col("records")).otherwise(F.lit(0)))
     summed = running_totals(per_page, "_counted", "_running")
     return summed.select(*pg.PAGE, F.col("attempts").cast("long"), "readable", "records",
@@ -139,9 +138,9 @@ def fetch_run_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records served at two or more offsets of one fetch run, by their four identity texts."""
-    parsed = pg.with_records(_pages(spark, tables_dir))
+    parsed = pg.with_array_records(_pages(spark, tables_dir))
     last = pg.last_delivery(parsed, pg.ok_status() & F.col("records").isNotNull())
-    recs = pg.explode_records(last, pg.PAGE)
+    recs = pg.explode_records(last, pg.PAGE).where(F.col("rec").isNotNull())
     ident = ["serialnumber", "listyear", "daterecorded", "town"]
     rows = recs.select(*pg.PAGE, *[F.col("rec")[k].alias(k) for k in ident])
     out = rows.groupBy(*pg.RUN, *ident).agg(
@@ -165,7 +164,7 @@ def paged_fetch_until_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     offset 0 has none. Pages before the stop are read.
     """
     pages = _pages(spark, tables_dir)
-    last = pg.last_delivery(pg.with_records(pages), pg.ok_status())
+    last = pg.last_delivery(pg.with_array_records(pages), pg.ok_status())
     mult = last.where((F.col("page_offset") >= 0) & (F.col("page_limit") > 0)
                       & (F.col("page_offset") % F.col("page_limit") == 0))
     usable = F.col("records").isNotNull() & (F.size("records") > 0)
@@ -180,7 +179,7 @@ def paged_fetch_until_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .select(*pg.RUN, F.lit(0).cast("long").alias("stop")))
     stops = bad.unionByName(gaps).unionByName(no_start).groupBy(*pg.RUN).agg(F.min("stop").alias("stop"))
     visited = good.join(stops, pg.RUN).where(F.col("page_offset") < F.col("stop"))
-    recs = pg.explode_records(visited, pg.PAGE)
+    recs = pg.explode_records(visited, pg.PAGE).where(F.col("rec").isNotNull())
     fields = ["serialnumber", "listyear", "daterecorded", "town", "saleamount"]
     return recs.select(*pg.PAGE, *[F.col("rec")[k].alias(k) for k in fields])
 
@@ -427,13 +426,14 @@ SELECT * FROM (
                                ORDER BY received_at DESC, length(body) DESC) AS rn
   FROM api_pages WHERE {_IS_RECORDS}) WHERE rn = 1
 """
+_LAST_ARRAY_PAGES_SQL = _LAST_RECORD_PAGES_SQL.replace(_IS_RECORDS, _IS_ARRAY)
 PAGE_OVERLAP_REPORT_SQL = f"""
 WITH r AS (SELECT endpoint, fetched_at, page_offset, unnest(json_extract(body, '$[*]')) AS rec
-           FROM ({_LAST_RECORD_PAGES_SQL}) l),
+           FROM ({_LAST_ARRAY_PAGES_SQL}) l),
 i AS (SELECT endpoint, fetched_at, page_offset, json_extract_string(rec, '$.serialnumber') AS serialnumber,
              json_extract_string(rec, '$.listyear') AS listyear,
              json_extract_string(rec, '$.daterecorded') AS daterecorded,
-             json_extract_string(rec, '$.town') AS town FROM r)
+             json_extract_string(rec, '$.town') AS town FROM r WHERE json_type(rec) = 'OBJECT')
 SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, serialnumber, listyear, daterecorded, town,
   count(DISTINCT page_offset) AS pages, count(*) AS copies
 FROM i GROUP BY ALL HAVING count(DISTINCT page_offset) >= 2
@@ -444,7 +444,7 @@ WITH last AS (
                                               ORDER BY received_at DESC, length(body) DESC) AS rn
                  FROM api_pages WHERE http_status = 200) WHERE rn = 1),
 good AS (SELECT * FROM last WHERE page_offset >= 0 AND page_offset % page_limit = 0
-         AND {_IS_RECORDS} AND json_array_length(body) > 0),
+         AND {_IS_ARRAY} AND json_array_length(body) > 0),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY endpoint, fetched_at ORDER BY page_offset) - 1 AS pos
            FROM good),
 visited AS (SELECT * FROM ranked WHERE page_offset = pos * page_limit),
@@ -452,7 +452,7 @@ r AS (SELECT endpoint, fetched_at, page_offset, unnest(json_extract(body, '$[*]'
 SELECT endpoint, timezone('UTC', fetched_at) AS fetched_at, page_offset,
   json_extract_string(rec, '$.serialnumber') AS serialnumber, json_extract_string(rec, '$.listyear') AS listyear, json_extract_string(rec, '$.daterecorded') AS daterecorded,
   json_extract_string(rec, '$.town') AS town, json_extract_string(rec, '$.saleamount') AS saleamount
-FROM r
+FROM r WHERE json_type(rec) = 'OBJECT'
 """
 # Record keys are listed explicitly here; the DataFrame job discovers them.
 JSON_RECORDS_TO_TABLE_SQL = f"""

@@ -9,6 +9,8 @@ rows. Bodies are parsed by Spark's JSON reader inside the JVM, once per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ ANY_ARRAY_TYPE = "array<string>"
 # Strict JSON: no single quotes and no NaN or Infinity tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENS_ARRAY = r"^\s*\["
+_OPENS_OBJECT = r"^\s*\{"
 _EMPTY_ARRAY = r"^\s*\[\s*\]\s*$"
 
 
@@ -33,6 +36,11 @@ def ok_status() -> Column:
     return F.col("http_status") == 200
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _whole_json(body: Column, kind: str) -> Column:
     """The body parsed as ``kind``, NULL if anything follows the JSON value.
 
@@ -40,7 +48,7 @@ def _whole_json(body: Column, kind: str) -> Column:
     element of a field with another field behind it.
     """
     framed = F.from_json(F.concat(F.lit('{"value":['), body, F.lit('],"end":1}')), f"value array<{kind}>, end int", JSON_OPTIONS)
-    return F.when((framed["end"] == 1) & (F.size(framed["value"]) == 1), framed["value"][0])
+    return _named(framed, lambda f: F.when((f["end"] == 1) & (F.size(f["value"]) == 1), f["value"][0]))
 
 
 def parsed_records(body: Column | str = "body") -> Column:
@@ -53,15 +61,29 @@ def parsed_records(body: Column | str = "body") -> Column:
     recs = _whole_json(b, RECORDS_TYPE)
     # A bare object would be read as an array of one; require the bracket.
     recs = F.when(b.rlike(_OPENS_ARRAY), recs)
-    return F.when(F.exists(recs, lambda r: r.isNull()), F.lit(None)).otherwise(recs)
+    return _named(recs, lambda rs: F.when(~F.exists(rs, lambda r: r.isNull()), rs))
 
 
 def array_length(body: Column | str = "body") -> Column:
     """Number of elements when the body is any JSON array, else NULL."""
     b = F.col(body) if isinstance(body, str) else body
-    parsed = _whole_json(b, ANY_ARRAY_TYPE)
+    parsed = F.when(b.rlike(_OPENS_ARRAY), _whole_json(b, ANY_ARRAY_TYPE))
     # size() of NULL is -1 when ANSI mode is off, so test for NULL first.
-    return F.when(b.rlike(_OPENS_ARRAY) & parsed.isNotNull(), F.size(parsed))
+    return _named(parsed, lambda values: F.when(values.isNotNull(), F.size(values)))
+
+
+def array_records(body: Column | str = "body") -> Column:
+    """Any JSON array as an array of records, with NULL for each element that is no object; else NULL."""
+    b = F.col(body) if isinstance(body, str) else body
+    # Few bodies hold anything but objects, so the second way to read them is seldom taken.
+    values = F.when(b.rlike(_OPENS_ARRAY), _whole_json(b, ANY_ARRAY_TYPE))
+    return F.coalesce(parsed_records(b), F.transform(values, lambda v: F.when(
+        v.rlike(_OPENS_OBJECT), F.from_json(v, "map<string,string>", JSON_OPTIONS))))
+
+
+def _computed_once(value: Column) -> Column:
+    """``value`` as a column that the optimizer cannot copy into each later filter and projection that names it."""
+    return F.explode_outer(F.array(value))
 
 
 def with_records(pages: DataFrame) -> DataFrame:
@@ -72,7 +94,12 @@ def with_records(pages: DataFrame) -> DataFrame:
     """
     if "records" in pages.columns:
         return pages
-    return pages.withColumn("records", F.when(ok_status(), parsed_records("body")))
+    return pages.withColumn("records", _computed_once(F.when(ok_status(), parsed_records("body"))))
+
+
+def with_array_records(pages: DataFrame) -> DataFrame:
+    """Page rows with ``records`` for every status-200 row whose body is a JSON array, as ``array_records`` reads it."""
+    return pages.withColumn("records", _computed_once(F.when(ok_status(), array_records("body"))))
 
 
 def parse_once(pages: DataFrame) -> DataFrame:
@@ -86,7 +113,7 @@ def parse_once(pages: DataFrame) -> DataFrame:
 
 def with_array_length(pages: DataFrame) -> DataFrame:
     """Page rows with ``n_elements``: array length of status-200 bodies that are JSON arrays."""
-    return pages.withColumn("n_elements", F.when(ok_status(), array_length("body")))
+    return pages.withColumn("n_elements", _computed_once(F.when(ok_status(), array_length("body"))))
 
 
 def is_empty_page() -> Column:

@@ -1,6 +1,8 @@
 """Physical plans keep the properties that matter at scale."""
 
-from strata.plans import dashboard, sales, silver
+import pytest
+
+from strata.plans import dashboard, ingest, sales, silver
 from strata.plans.catalog import read_table
 
 
@@ -66,3 +68,14 @@ def test_partitioned_write_is_rebalanced(spark, sf_small):
     df = read_table(spark, sf_small, "silver_sales").hint("rebalance", "list_year")
     p = plan(df)
     assert "REBALANCE_PARTITIONS_BY_COL" in p or "RebalancePartitions" in p
+
+
+@pytest.mark.parametrize("job", [ingest.page_overlap_report, ingest.quarantined_pages, ingest.normalize_column_names])
+def test_page_bodies_are_parsed_in_one_place(spark, sf_small, job):
+    plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if "from_json" in line]
+    assert len(parsing) == 1 and parsing[0].count("from_json") <= 3, plan
+
+
+def test_classification_reads_each_table_once(spark, sf_small):
+    assert plan(silver.merge_classification(spark, sf_small)).split("Initial Plan")[0].count("FileScan parquet") == 2
