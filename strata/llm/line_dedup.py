@@ -1,10 +1,11 @@
-"""Repeated passages, found as windows of whole lines.
-
-For every line, the shortest window of enough words that starts with it and the one
-that ends with it are looked up by hash. What a window holds depends on its own lines only, so
-a repeated passage has the same windows wherever it stands, and together they cover all its lines. Windows whose hash occurs more
-than once are compared with the first one by SHA-256, and later copies are removed from
-their documents. Everything here is built-in Spark functions.
+"""Repeated passages, found as chunks of whole lines around content-defined boundaries.
+
+A minimum that rolls over the hashes of a document's lines picks a boundary for every chunk of enough
+words: its line of least hash. Text put in before a passage does not move the boundaries inside it, so
+copies share them, and most text, whose boundary lines occur once, goes no further. Chunks around a repeated boundary are
+hashed. Those whose hash occurs more than once are compared with the first one by SHA-256 of their
+bytes, and later copies are removed from their documents. A chunk is the shortest that starts or ends with some line, so the
+chunks of a repeated passage cover all its lines. Everything here is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ def _checked(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _windows(lines: Column, least_words: int) -> Column:
-    """``(at, lines, hash)`` of the shortest windows of ``least_words`` words that start or end with each line."""
+def _chunks(lines: Column, least_words: int) -> Column:
+    """``(at, lines, hash, edge, edge_at)`` of the shortest chunks of ``least_words`` words that start or end with each line.
+
+    ``edge`` is the hash of the chunk's boundary line, ``edge_at`` that line's place in the document.
+    """
     def reach(words: Column) -> Column:
         """How many of the first lines have enough words; null if all have too few."""
         return F.aggregate(words, F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), lambda r, w: F.when(r["words"] >= least_words, r).otherwise(
@@ -43,7 +47,9 @@ def _windows(lines: Column, least_words: int) -> Column:
 
     def window(one: Column, c: Column) -> Column:
         at, n = F.floor(c / (least_words + 1)).cast("int"), (c % (least_words + 1)).cast("int")
-        return F.struct(at.alias("at"), n.alias("lines"), F.xxhash64(F.slice(one["h"], at + 1, n)).alias("hash"))
+        part = F.transform(F.array(F.slice(one["h"], at + 1, n)), lambda h: F.struct(F.xxhash64(h).alias("hash"), F.array_min(h).alias("edge"), h.alias("h")))
+        return F.transform(part, lambda p: F.struct(at.alias("at"), n.alias("lines"), p["hash"].alias("hash"), p["edge"].alias("edge"),
+                                                    (at + F.array_position(p["h"], p["edge"]) - 1).alias("edge_at")))[0]
 
     return F.flatten(F.transform(bound, lambda one: F.transform(F.array_compact(F.array_distinct(F.concat(starting(one), ending(one)))), lambda c: window(one, c))))
 
@@ -59,12 +65,24 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 50,
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = F.split("text", "\n")
-    # For a plain explode, Spark would compute the chunks again to filter out texts without any.
-    chunked = (docs.where("id IS NOT NULL AND text IS NOT NULL")
-               .select("id", lines.alias("all"), F.explode_outer(_windows(lines, least_words)).alias("c")).where("c IS NOT NULL"))
-    repeated = stored(chunked.groupBy("c.hash").agg(F.min(F.struct("id", "c.at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "passages")
-    found = stored(chunked.select("id", "c.*", F.unhex(F.sha2(F.array_join(F.slice("all", F.col("c.at") + 1, F.col("c.lines")), "\n"), 256)).alias("passage"))
-                   .join(_checked(repeated), "hash"), "repeats")
+    # For a plain explode, Spark would compute the chunks again to filter out texts without any. No text travels with them.
+    chunks = stored(docs.where("id IS NOT NULL AND text IS NOT NULL").select("id", F.explode_outer(_chunks(lines, least_words)).alias("c"))
+                    .where("c IS NOT NULL").select("id", "c.*"), "chunks")
+    place = F.xxhash64("id", "edge_at")
+    edges = stored(chunks.groupBy("edge").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other").select("edge"), "boundaries")
+    near = chunks.join(_checked(edges), "edge", "left_semi")
+    repeated = stored(near.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "passages")
+    alike = stored(near.join(_checked(repeated), "hash").select("id", "at", "lines", "hash", "first"), "alike")
+    # A document has two chunks a line at most.
+    places = alike.groupBy("id").agg(F.collect_set(F.struct("at", "lines", "hash", "first")).alias("places"))
+    places = F.broadcast(places) if alike.count() <= BROADCAST_ROWS else places
+    # Of rows that repeat an id, each has only its own chunks.
+    own = lambda part, hash_: F.xxhash64(F.transform(part, lambda line: F.xxhash64(line))) == hash_
+    digest = lambda part, hash_: F.when(own(part, hash_), F.unhex(F.sha2(F.array_join(part, "\n"), 256)))
+    compared = F.flatten(F.transform(F.array(lines), lambda all_: F.transform("places", lambda c: F.struct(
+        c["at"].alias("at"), c["lines"].alias("lines"), c["hash"].alias("hash"), c["first"].alias("first"),
+        digest(F.slice(all_, c["at"] + 1, c["lines"]), c["hash"]).alias("passage")))))
+    found = stored(docs.join(places, "id").select("id", F.explode_outer(compared).alias("c")).select("id", "c.*").where("passage IS NOT NULL"), "repeats")
     is_first = (F.col("id") == F.col("first.id")) & (F.col("at") == F.col("first.at"))
     firsts = found.where(is_first).groupBy("hash").agg(F.first("passage").alias("kept"))
     # A copy that overlaps the first one is part of what stays.
