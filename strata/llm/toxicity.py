@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import read, stored
@@ -27,11 +26,12 @@ SAMPLE_ROWS = 20_000
 FUZZY_LENGTH = 5
 #: Words on each side of a term that tell whether it is quoted.
 WINDOW = 6
-#: Each count is taken up to this, which bounds the table that the regression is fitted on.
-MOST = 3
 #: Words that introduce someone else's words.
 REPORTING = frozenset("said says wrote writes called quoted quote quotes word term slur insult insults reported "
                       "sagte schrieb zitat wort dit écrit mot citation dijo escribió palabra cita".split())
+#: A document's terms: in abuse and quoted, each spelt right and misspelt.
+COUNTS = ["abuse", "misspelt_abuse", "quoted", "misspelt_quoted"]
+_COUNTED = "id long, " + ", ".join(f"{c} long" for c in COUNTS)
 _QUOTES = "\"'“”„«»‘’‹›"
 _TOKEN = re.compile(r"\w+")
 
@@ -127,22 +127,21 @@ def _quoted(pieces: list[str], at: int) -> bool:
 
 
 def _term_counts(text: str, matches: _Matches) -> tuple[int, int, int, int]:
-    """Terms in abuse, misspelt terms in abuse, quoted terms, quoted misspelt terms, each up to ``MOST``."""
+    """Terms in abuse, misspelt terms in abuse, quoted terms, quoted misspelt terms."""
     pieces = text.split()
     counts = [0, 0, 0, 0]
     found = np.fromiter(map(matches.__getitem__, pieces), np.int8, len(pieces))
     for at in np.flatnonzero(found):
         counts[2 * _quoted(pieces, at) + (found[at] == 1)] += 1
-    return tuple(min(c, MOST) for c in counts)
+    return tuple(counts)
 
 
 def _count_terms(terms: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matches = _Matches(terms)
         for b in batches:
-            counts = [_term_counts(x, matches) if x else (0, 0, 0, 0) for x in b["text"].to_pylist()]
-            codes = np.array(counts, np.int64).reshape(-1, 4) @ (MOST + 1) ** np.arange(4)
-            yield pa.RecordBatch.from_arrays([b["id"], pa.array(codes)], ["id", "code"])
+            counts = np.array([_term_counts(x, matches) if x else (0, 0, 0, 0) for x in b["text"].to_pylist()], np.int64).reshape(-1, 4)
+            yield pa.RecordBatch.from_arrays([b["id"], *map(pa.array, counts.T)], ["id", *COUNTS])
 
     return run
 
@@ -165,20 +164,25 @@ def learn_terms(sample: DataFrame) -> list[str]:
     return sorted(r.word for r in found)
 
 
-def fit_scores(rows: list[tuple[int, int, int]]) -> list[float]:
-    """A score for every possible code, from ``(code, toxic, number of documents)``, by logistic regression."""
-    codes = np.array(list(product(range(MOST + 1), repeat=4)))[:, ::-1]
-    x = np.c_[np.ones(len(codes)), codes, codes > 0].astype(float)
-    n, t = np.zeros(len(codes)), np.zeros(len(codes))
-    for code, toxic, many in rows:
-        n[code] += many
-        t[code] += many * toxic
+def fit_weights(counts: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> list[float]:
+    """Weights of a logistic regression: a constant, then each count's logarithm, then whether it is above 0.
+
+    Each row of ``counts`` stands for ``n`` documents, of which ``toxic`` are toxic.
+    """
+    x = np.c_[np.ones(len(counts)), np.log1p(counts), counts > 0]
     w, keep = np.zeros(x.shape[1]), np.diag([1e-6] + [0.01] * (x.shape[1] - 1))
     for _ in range(50):  # Newton steps, shortened so that they cannot overshoot
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + keep, x.T @ (t - n * p) - keep @ w)
+        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + keep, x.T @ (toxic - n * p) - keep @ w)
         w += step * min(1, 4 / max(np.abs(step).max(), 1e-9))
-    return (1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))).tolist()
+    return w.tolist()
+
+
+def score(weights: list[float]) -> Column:
+    """The score that ``fit_weights``' result gives a row of counts."""
+    constant, *others = map(F.lit, weights)
+    values = [F.log1p(c) for c in COUNTS] + [(F.col(c) > 0).cast("int") for c in COUNTS]
+    return 1 / (1 + F.exp(-sum((w * v for w, v in zip(others, values)), constant)))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -195,10 +199,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
               .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS))
     sample = stored(texts.join(F.broadcast(chosen), "id"), "toxic-sample")
     terms = learn_terms(sample)
-    counted = sample.select("id", "text").mapInArrow(_count_terms(terms), "id long, code long").join(F.broadcast(sample.select("id", "toxic").distinct()), "id")
-    rows = [tuple(r) for r in counted.groupBy("code", "toxic").count().collect()]
-    scores = F.array(*map(F.lit, fit_scores(rows) if rows and terms else [0.0] * (MOST + 1) ** 4))
-    scored = texts.mapInArrow(_count_terms(terms), "id long, code long").withColumn("score", F.get(scores, F.col("code").cast("int")))
+    counted = sample.select("id", "text").mapInArrow(_count_terms(terms), _COUNTED).join(F.broadcast(sample.select("id", "toxic").distinct()), "id")
+    rows = np.array(counted.groupBy(*COUNTS).agg(F.sum("toxic"), F.count("*")).collect(), float)  # no more than the sample has
+    weighed = score(fit_weights(rows[:, :4], rows[:, 4], rows[:, 5])) if len(rows) and terms else F.lit(0.0)
+    scored = texts.mapInArrow(_count_terms(terms), _COUNTED).withColumn("score", weighed)
     return scored.select(F.col("id").alias(id_column), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
