@@ -289,10 +289,10 @@ def test_toxicity_is_learned(spark, docs, none):
     got = {r.doc_id: r for r in toxicity_scores(df, df.select("doc_id", "toxic")).collect()}
     assert all(got[i].predicted == toxic for i, _, toxic in rows)
     assert toxicity_scores(new, df.select("doc_id", "toxic")).count() == 804
-    many = spark.createDataFrame([(n, "gribble " * n) for n in (1, 3, 100)], "doc_id long, text string")
-    counted = toxicity_scores(many.union(df.select("doc_id", "text")), df.select("doc_id", "toxic")).where("doc_id IN (1, 3, 100)").groupBy("doc_id").agg(F.max("score").alias("s"))
-    by_count = {r.doc_id: r.s for r in counted.collect()}
-    assert by_count[1] < by_count[3] < by_count[100]
+    many = spark.createDataFrame([(900 + n, "gribble " * n) for n in (1, 3, 100)], "doc_id long, text string")
+    counted = toxicity_scores(many.union(df.select("doc_id", "text")), df.select("doc_id", "toxic")).where("doc_id > 900").collect()
+    by_count = {r.doc_id - 900: r.score for r in counted}
+    assert by_count[1] < by_count[3] < by_count[100] <= 1
     assert {r.score for r in toxicity_scores(docs, df.select("doc_id", "toxic").limit(0)).collect()} == {0.0}
     assert toxicity_scores(none, df.select("doc_id", "toxic")).count() == 0
 
