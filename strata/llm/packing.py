@@ -24,9 +24,9 @@ from strata.llm.tokens import encoder
 
 #: Tokens that a task packs at a time.
 WINDOW_TOKENS = 4_000_000
-#: Steps of the search for each window before it settles for the best packing so far.
+#: Steps of each search before it settles for the best packing so far.
 EFFORT = 5_000
-#: Of a large packing, the emptiest sequences, which the search packs anew; fuller ones have no room to win.
+#: Sequences that a search packs anew together, at least; more if these have less than one sequence's room left over.
 SEARCHED = 24
 #: Tasks whose last sequences are packed again together.
 TASKS_TOGETHER = 2_048
@@ -85,9 +85,29 @@ def fillings(rest: list[int], room: int, budget: list[int]) -> Iterator[list[int
 
 
 def complete_bins(lengths: list[int], room: int, effort: int = EFFORT) -> list[list[int]]:
-    """``lengths`` in as few groups of at most ``room`` as ``effort`` steps can find."""
-    packed = sorted(best_fit(lengths, room), key=sum, reverse=True)
-    full, best, budget = packed[:-SEARCHED], packed[-SEARCHED:], [effort]
+    """``lengths`` in few groups of at most ``room``.
+
+    While there are more groups than the total length demands, they are searched for a better packing, the
+    emptiest first, as many at a time as could together do with one group less. All take part; each search takes
+    ``effort`` steps at most, so the result may still have more groups than needed.
+    """
+    left, done, least = sorted(best_fit(lengths, room), key=sum), [], -(-sum(lengths) // room)
+    while left and len(done) + len(left) > least:
+        size = free = 0
+        while size < len(left) and (size < SEARCHED or free < room):
+            free += room - sum(left[size])
+            size += 1
+        packed, left = sorted(_search(left[:size], room, effort), key=sum), left[size:]
+        # The emptier half has another try, beside groups it was not searched with.
+        again = packed[:size // 2] if left else []
+        done += packed[len(again):]
+        left = again + left
+    return done + left
+
+
+def _search(best: list[list[int]], room: int, effort: int) -> list[list[int]]:
+    """The groups packed anew by branch and bound, or as they are if ``effort`` steps find nothing better."""
+    budget = [effort]
     lengths = [length for group in best for length in group]
     total = sum(lengths)
     least = -(-total // room)
@@ -116,7 +136,7 @@ def complete_bins(lengths: list[int], room: int, effort: int = EFFORT) -> list[l
             enter(left, waste)
         elif len(path) < len(best):
             best = [p[0] for p in path]
-    return full + best
+    return best
 
 
 def _place(pieces: list[tuple], room: int, first: int) -> list[tuple]:

@@ -211,6 +211,24 @@ def test_bin_completion_beats_best_fit():
     assert len(packed) == 3 and sorted(sum(packed, [])) == sorted(x * 10 for x in lengths)
 
 
+def _fewest(lengths: list[int], room: int) -> int:
+    """The least number of sequences, by trying every place for every length."""
+    def place(rest, free):
+        if not rest:
+            return len(free)
+        options = {f: i for i, f in enumerate(free) if f >= rest[0]}.items()
+        return min([place(rest[1:], [*free[:i], f - rest[0], *free[i + 1:]]) for f, i in options] + [place(rest[1:], [*free, room - rest[0]])])
+    return place(lengths, [])
+
+
+def test_bin_completion_finds_the_fewest_sequences():
+    rng = random.Random(4)
+    for _ in range(60):
+        lengths = [rng.randint(1, 12) for _ in range(rng.randint(0, 8))]
+        packed = complete_bins(lengths, 12)
+        assert len(packed) == _fewest(lengths, 12) and sorted(sum(packed, [])) == sorted(lengths) and all(sum(p) <= 12 for p in packed), lengths
+
+
 def test_repeated_passages_go(spark, none):
     passage = " ".join(WORDS * 4)
     rows = [(1, f"one\n{passage}\ntwo"), (2, f"three\nfour\n{passage}"), (3, passage), (4, "one"), (5, "one"), (6, None), (7, ""), (None, passage)]
