@@ -24,9 +24,10 @@ def _checked(df: DataFrame) -> DataFrame:
 
 
 def _chunks(lines: Column, least_words: int) -> Column:
-    """``(at, lines, hash, edge, edge_at)`` of the shortest chunks of ``least_words`` words that start or end with each line.
+    """``(at, lines, hash, edge, edge_at, passage)`` of the shortest chunks of ``least_words`` words that start or end with each line.
 
-    ``edge`` is the hash of the chunk's boundary line, ``edge_at`` that line's place in the document.
+    ``edge`` is the hash of the chunk's boundary line, ``edge_at`` that line's place in the document,
+    ``passage`` the SHA-256 of the chunk's text.
     """
     def reach(words: Column) -> Column:
         """How many of the first lines have enough words; null if all have too few."""
@@ -36,8 +37,8 @@ def _chunks(lines: Column, least_words: int) -> Column:
     # Each line counts as a word at least, so no window has more than ``least_words`` lines. A window is one number until doubles are gone.
     code = lambda at, n: at.cast("long") * (least_words + 1) + n
     # Spark computes an expression anew wherever a lambda names it. Arrays of one element bind a value to a name instead, so that each text is split once.
-    marks = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("h"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words")))
-    bound = F.transform(F.array(marks), lambda m: F.struct(m["h"].alias("h"), m["words"].alias("words")))
+    marks = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("h"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"), line.alias("line")))
+    bound = F.transform(F.array(marks), lambda m: F.struct(m["h"].alias("h"), m["words"].alias("words"), m["line"].alias("line")))
     starting = lambda one: F.transform(one["words"], lambda _, i: code(i, reach(F.slice(one["words"], i + 1, least_words))))
 
     def ending(one: Column) -> Column:
@@ -49,7 +50,8 @@ def _chunks(lines: Column, least_words: int) -> Column:
         at, n = F.floor(c / (least_words + 1)).cast("int"), (c % (least_words + 1)).cast("int")
         part = F.transform(F.array(F.slice(one["h"], at + 1, n)), lambda h: F.struct(F.xxhash64(h).alias("hash"), F.array_min(h).alias("edge"), h.alias("h")))
         return F.transform(part, lambda p: F.struct(at.alias("at"), n.alias("lines"), p["hash"].alias("hash"), p["edge"].alias("edge"),
-                                                    (at + F.array_position(p["h"], p["edge"]) - 1).alias("edge_at")))[0]
+                                                    (at + F.array_position(p["h"], p["edge"]) - 1).alias("edge_at"),
+                                                    F.unhex(F.sha2(F.array_join(F.slice(one["line"], at + 1, n), "\n"), 256)).alias("passage")))[0]
 
     return F.flatten(F.transform(bound, lambda one: F.transform(F.array_compact(F.array_distinct(F.concat(starting(one), ending(one)))), lambda c: window(one, c))))
 
@@ -72,17 +74,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 50,
     edges = stored(chunks.groupBy("edge").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other").select("edge"), "boundaries")
     near = chunks.join(_checked(edges), "edge", "left_semi")
     repeated = stored(near.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "passages")
-    alike = stored(near.join(_checked(repeated), "hash").select("id", "at", "lines", "hash", "first"), "alike")
-    # A document has two chunks a line at most.
-    places = alike.groupBy("id").agg(F.collect_set(F.struct("at", "lines", "hash", "first")).alias("places"))
-    places = F.broadcast(places) if alike.count() <= BROADCAST_ROWS else places
-    # Of rows that repeat an id, each has only its own chunks.
-    own = lambda part, hash_: F.xxhash64(F.transform(part, lambda line: F.xxhash64(line))) == hash_
-    digest = lambda part, hash_: F.when(own(part, hash_), F.unhex(F.sha2(F.array_join(part, "\n"), 256)))
-    compared = F.flatten(F.transform(F.array(lines), lambda all_: F.transform("places", lambda c: F.struct(
-        c["at"].alias("at"), c["lines"].alias("lines"), c["hash"].alias("hash"), c["first"].alias("first"),
-        digest(F.slice(all_, c["at"] + 1, c["lines"]), c["hash"]).alias("passage")))))
-    found = stored(docs.join(places, "id").select("id", F.explode_outer(compared).alias("c")).select("id", "c.*").where("passage IS NOT NULL"), "repeats")
+    found = stored(near.join(_checked(repeated), "hash").select("id", "at", "lines", "hash", "first", "passage"), "repeats")
     is_first = (F.col("id") == F.col("first.id")) & (F.col("at") == F.col("first.at"))
     firsts = found.where(is_first).groupBy("hash").agg(F.first("passage").alias("kept"))
     # A copy that overlaps the first one is part of what stays.
