@@ -23,8 +23,10 @@ from strata.llm.components import components
 #: Step width of a projection; vectors have length 1.
 WIDTH = 2.0
 #: Share of pairs at the very threshold that some table brings together; nearer pairs are missed less often.
-RECALL = 0.99
+RECALL = 0.9999
 SKETCH_BITS = 128
+#: Pairs this near to the threshold are decided in higher precision.
+ROUNDING = 1e-12
 #: Sketches compared within one bucket; all vectors of a larger bucket are taken for likely.
 BUCKET_ROWS = 16_384
 #: Vectors of a bucket that meet in one task; a larger bucket is compared in pairs of parts.
@@ -140,8 +142,30 @@ def _likely(most_bits: int):
     return run
 
 
+def _at_least(x: np.ndarray, p: np.ndarray, q: np.ndarray, cosine: float) -> np.ndarray:
+    """Whether pairs of original vectors have this cosine, without the rounding of a division by each one's length."""
+    found = np.zeros(len(p), bool)
+    for i in range(0, len(p), 4096):
+        a, b = (np.ldexp(v, -np.frexp(np.abs(v).max(axis=1, keepdims=True))[1]).astype(np.longdouble) for v in (x[p[i:i + 4096]], x[q[i:i + 4096]]))
+        found[i:i + 4096] = ((a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))).astype(np.float64) >= cosine
+    return found
+
+
+def _unite(heads: np.ndarray, p: np.ndarray, q: np.ndarray) -> None:
+    """Bring the groups of each linked pair together in ``heads``, which names every row's group by its first row."""
+    while True:
+        a, b = heads[p], heads[q]
+        apart = a != b
+        if not apart.any():
+            return
+        p, q, a, b = p[apart], q[apart], a[apart], b[apart]
+        np.minimum.at(heads, np.maximum(a, b), np.minimum(a, b))
+        while (heads[heads] != heads).any():
+            heads[:] = heads[heads]
+
+
 def _links(cosine: float):
-    """Within each tile, every vector's number of links found here first, and one link towards its local group."""
+    """Within each tile, every vector's number of links found here first, and a link to the first vector of its local group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds, _ in _runs(batches, ["bucket", "low", "high"]):
@@ -150,23 +174,29 @@ def _links(cosine: float):
                 if z - a < 2:
                     continue
                 tile = rows.slice(a, z - a).combine_chunks()
-                x, nodes, copies, part = unit_vectors(tile["vector"].combine_chunks()), *(tile[c].to_numpy() for c in ("node", "copies", "part"))
+                vectors = tile["vector"].combine_chunks()
+                x, nodes, copies, part = unit_vectors(vectors), *(tile[c].to_numpy() for c in ("node", "copies", "part"))
+                raw = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1).astype(np.float64)
                 shared = tile["shared"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1)
                 place, whole = tile["place"][0].as_py(), tile["low"][0] == tile["high"][0]
-                counts, near = np.zeros(len(x), np.int64), np.arange(len(x))
+                counts, heads = np.zeros(len(x), np.int64), np.arange(len(x))
                 for i in range(0, len(x), 256):
-                    p, q = np.nonzero(x[i:i + 256] @ x.T >= cosine)
+                    near = x[i:i + 256] @ x.T
+                    p, q = np.nonzero(near >= cosine - ROUNDING)
+                    close = near[p, q] < cosine + ROUNDING
                     p += i
                     # Pairs within a part meet in that part's own tile.
                     keep = (p < q) & (whole | (part[p] != part[q]))
+                    close = np.flatnonzero(keep & close)
+                    keep[close] = _at_least(raw, p[close], q[close], cosine)
                     p, q = p[keep], q[keep]
-                    np.minimum.at(near, q, p)
+                    _unite(heads, p, q)
                     earlier = ((shared[p, :place] == shared[q, :place]) & (shared[p, :place] != 0)).any(axis=1)
                     p, q = p[~earlier], q[~earlier]
                     np.add.at(counts, p, copies[q])
                     np.add.at(counts, q, copies[p])
-                linked = np.flatnonzero((counts > 0) | (near != np.arange(len(x))))
-                out.append((nodes[linked], nodes[near[linked]], counts[linked]))
+                linked = np.flatnonzero((counts > 0) | (heads != np.arange(len(x))))
+                out.append((nodes[linked], nodes[heads[linked]], counts[linked]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["node", "near", "links"])
 

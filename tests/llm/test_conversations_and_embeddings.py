@@ -1,6 +1,7 @@
 """Conversation trie, hard negatives and embedding dedup against brute-force versions, on rows made up for these tests."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -149,6 +150,30 @@ def test_embedding_duplicates_equal_brute_force(spark, monkeypatch, small):
     assert embedding_duplicates(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+@pytest.mark.parametrize("parts", [2048, 2])
+def test_embedding_groups_hold_every_link(spark, monkeypatch, parts):
+    monkeypatch.setattr(embedding_dedup, "PART_ROWS", parts)
+    # One bucket for all, so that no other one makes up for a lost link.
+    monkeypatch.setattr(embedding_dedup, "WIDTH", 1e6)
+    monkeypatch.setattr(embedding_dedup, "table_shape", lambda n, cosine: (1, 1))
+    # Fans of directions 20 degrees apart, in an order where a vector's neighbours may all come later or earlier.
+    rows = []
+    for fan, order in enumerate(itertools.permutations(range(4))):
+        for place, step in enumerate(order):
+            vector = [0.0] * 48
+            vector[2 * fan], vector[2 * fan + 1] = math.cos(math.radians(20 * step)), math.sin(math.radians(20 * step))
+            rows.append((10 * fan + place, vector, 0, 0, "x"))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates(spark.createDataFrame(rows, VECTORS), cosine=0.9).collect()}
+    assert got == {10 * fan + place: (1 if step in (0, 3) else 2, 10 * fan)
+                   for fan, order in enumerate(itertools.permutations(range(4))) for place, step in enumerate(order)}
+
+
+def test_a_cosine_at_the_very_threshold_links(spark):
+    rows = [(1, [3.0, 1.0, 0.0], 0, 0, "x"), (2, [3.0, 0.0, 1.0], 0, 0, "x"), (3, [0.0, -1.0, 3e-9], 0, 0, "x")]  # 9 / 10 between the first two
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates(spark.createDataFrame(rows, VECTORS), cosine=0.9).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
+
+
 def test_more_vectors_take_more_projections():
     shapes = [table_shape(n, 0.9) for n in (0, 10_000, 10 ** 7, 10 ** 9)]
     assert shapes == sorted(shapes) and shapes[0] == shapes[1] and shapes[2][0] < shapes[3][0]
