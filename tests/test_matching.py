@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from strata.operators import asof
 from strata.operators.asof import latest_before
 from strata.operators.intervals import overlapping_pairs
 from strata.operators.places import neighbours_within
@@ -52,6 +53,29 @@ def test_latest_before_without_offers_or_asks(spark):
     assert latest_before(asks.limit(0), offers, ["g"], ["at"]).count() == 0
 
 
+def test_latest_before_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(asof, "TASK_ROWS", 50)
+    asks, offers = [("a", i, i) for i in range(400)], [("a", i, f"offer {i}") for i in range(0, 400, 100)]
+    got = latest_before(spark.createDataFrame(asks, "g string, at int, id int"), spark.createDataFrame(offers, "g string, at int, name string"), ["g"], ["at"])
+    assert len(got.inputFiles()) >= 8  # one for each task
+    assert {r.id: [o.name for o in r.before] for r in got.collect()} == {i: [f"offer {(i - 1) // 100 * 100}"] if i else [] for i in range(400)}
+
+
+def test_comparables_are_the_same_whatever_a_task_holds(spark, sf_mid, monkeypatch):
+    monkeypatch.setattr(asof, "TASK_ROWS", 10_000)
+    monkeypatch.setattr(comparisons, "COMPARED_ROWS", 700)
+    monkeypatch.setattr(comparisons, "RANKED_SALES", 500)
+    got = comparisons.comparable_sales(spark, sf_mid)
+    assert norm_rows(got.collect()) == norm_rows(run_sql(sf_mid, comparisons.COMPARABLE_SALES_SQL))
+
+
+def test_a_few_sales_get_all_earlier_ones(spark):
+    rows = [(i, 2020, dt.date(2020, 1, i), "a", 100.0 * i, 5.0) for i in range(1, 5)]
+    silver = spark.createDataFrame(rows, "serial_number long, list_year long, date_recorded date, town string, assessed_value double, sale_amount double")
+    got = sorted((r.serial_number, r.rank, r.comp_serial_number) for r in comparisons.comparable_sales_of(silver).collect())
+    assert got == [(i, i - j, j) for i in range(2, 5) for j in range(i - 1, 0, -1)]
+
+
 SQL_CASES = {
     "comparable_sales": (comparisons.comparable_sales, comparisons.COMPARABLE_SALES_SQL),
     "previous_sale_nearby": (comparisons.previous_sale_nearby, comparisons.PREVIOUS_SALE_NEARBY_SQL),
