@@ -138,7 +138,7 @@ def test_command_line_runs_a_job(spark, sf_small, tmp_path):
 
 def test_job_catalogue_is_complete():
     from strata.jobs import JOBS
-    assert len(JOBS) == 69 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) == 79 and all(callable(f) for f in JOBS.values())
 
 
 def test_loading_the_same_pages_twice_doubles_bronze_not_silver(spark, sf_small):

@@ -61,12 +61,19 @@ def test_latest_before_takes_more_tasks_for_more_rows(spark, monkeypatch):
     assert {r.id: [o.name for o in r.before] for r in got.collect()} == {i: [f"offer {(i - 1) // 100 * 100}"] if i else [] for i in range(400)}
 
 
-def test_comparables_are_the_same_whatever_a_task_holds(spark, sf_mid, monkeypatch):
-    monkeypatch.setattr(asof, "TASK_ROWS", 10_000)
-    monkeypatch.setattr(comparisons, "COMPARED_ROWS", 700)
-    monkeypatch.setattr(comparisons, "RANKED_SALES", 500)
-    got = comparisons.comparable_sales(spark, sf_mid)
-    assert norm_rows(got.collect()) == norm_rows(run_sql(sf_mid, comparisons.COMPARABLE_SALES_SQL))
+def test_comparables_in_small_pieces_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(asof, "TASK_ROWS", 2_000)
+    monkeypatch.setattr(comparisons, "COMPARED_ROWS", 100)
+    monkeypatch.setattr(comparisons, "RANKED_SALES", 50)
+    rng = random.Random(3)
+    rows = [(i, 2020, dt.date(2019, 1, 1) + dt.timedelta(rng.randrange(900)), rng.choice("aab"), rng.randrange(1, 99) / 4, 5.0) for i in range(300)]
+    silver = spark.createDataFrame(rows, "serial_number long, list_year long, date_recorded date, town string, assessed_value double, sale_amount double")
+    want = []
+    for i, _, day, town, value, _ in rows:
+        fits = sorted((abs(v - value), -d.toordinal(), j) for j, _, d, t, v, _ in rows if t == town and 1 <= (day - d).days <= 365)
+        want += [(i, rank, j) for rank, (*_, j) in enumerate(fits[:10], 1)]
+    got = comparisons.comparable_sales_of(silver.repartition(4)).collect()
+    assert sorted((r.serial_number, r.rank, r.comp_serial_number) for r in got) == sorted(want)
 
 
 def test_a_few_sales_get_all_earlier_ones(spark):
