@@ -21,7 +21,7 @@ from strata.llm.packing import complete_bins, pack_documents
 from strata.llm.range_coder import decode_blocks, encode_blocks
 from strata.llm.simhash import covering_masks, near_duplicates
 from strata.llm.source_mixing import mix_sources, repeating_weights
-from strata.llm.token_files import read_tokens, write_tokens
+from strata.llm.token_files import compress_blocks, decompress_blocks, read_tokens, write_tokens
 from strata.llm.tokens import TextEncoder
 from strata.llm.toxicity import TermAutomaton, toxicity_scores
 from strata.llm.url_filter import PAGE_RULES, Segmenter, filter_urls
@@ -187,6 +187,30 @@ def test_token_files(spark, docs, none):
     assert read_tokens(spark, path).count() == 0
 
 
+def test_token_blocks_hold_distant_copies_once():
+    text = np.random.default_rng(0).integers(0, 65_536, 50_000)
+    coded = compress_blocks(np.tile(text, 30))
+    assert (decompress_blocks(coded) == np.tile(text, 30)).all() and len(coded) == 2
+    assert sum(map(len, coded)) < 3 * 2 * len(text)
+    damaged = bytearray(coded[1])
+    damaged[400] ^= 1
+    with pytest.raises(ValueError):
+        decompress_blocks([coded[0], bytes(damaged)])
+    assert len(decompress_blocks(compress_blocks(text[:0]))) == 0
+    with pytest.raises(ValueError):
+        compress_blocks(np.array([65_536]))
+
+
+def test_both_codings_of_token_files_read_alike(spark, docs):
+    file, read = str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"), []
+    for coding in ("zstd", "range"):
+        path = scratch_folder(spark, "test-tokens")
+        write_tokens(docs, path, file, 2, coding=coding)
+        assert {r.coding for r in spark.read.parquet(path).select("coding").collect()} == {coding}
+        read.append(sorted(map(tuple, read_tokens(spark, path).collect()), key=lambda r: r[1]))
+    assert read[0] == read[1]
+
+
 def test_packing(docs, none):
     file = str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
     whole, texts = Tokenizer.from_file(file), {r[0]: r[1] for r in _texts()}
