@@ -5,9 +5,11 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -309,6 +311,36 @@ def test_rare_words_keep_their_own_counts(spark, monkeypatch, common_words):
         assert got[doc].score == pytest.approx(np.mean(scores)), doc
 
 
+@pytest.mark.parametrize("common_words, hot_words", [(1_000_000, 512), (1_000_000, 2), (9, 4), (0, 4)])
+def test_scores_do_not_depend_on_where_pairs_are_counted(spark, monkeypatch, common_words, hot_words):
+    from strata.llm import ngram_scores
+    for name, value in (("COMMON_WORDS", common_words), ("HOT_WORDS", hot_words), ("BUCKET_WORDS", 100)):
+        monkeypatch.setattr(ngram_scores, name, value)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(WORDS, [1 / (i + 1) ** 2 for i in range(len(WORDS))], k=rng.randint(0, 25))) for _ in range(60)]
+    texts += [" The\n river\tÉté ", "été The été", "only here only here", "", None, " "]
+    found = [(t or "").encode().lower().split() for t in texts]
+    pairs = [Counter(zip([None, *f], f)) for f in found]
+    once, everywhere = Counter(w for f in found for w in f), sum(pairs, Counter())
+
+    def score(own):
+        logs = [n * (np.log((everywhere[a, b] - n) / once[a]) if a and everywhere[a, b] > n else np.log(0.4 * once[b] / once.total())) for (a, b), n in own.items()]
+        return sum(logs) / own.total() if own else None
+
+    got = {r.doc_id: r for r in backoff_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()}
+    assert [got[i].words for i in range(len(texts))] == list(map(len, found))
+    assert [got[i].score for i in range(len(texts))] == [s if s is None else pytest.approx(s) for s in map(score, pairs)]
+
+
+def test_pairs_travel_in_few_rows(spark):
+    """Otherwise memory and time go into rows of one word pair each."""
+    from strata.llm import ngram_scores
+    words = ngram_scores._Vocabulary(pa.table({"word": pa.array([], pa.int64()), "n": pa.array([], pa.int64())}))
+    df = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(500))) for i in range(40)], "row long, text string").coalesce(1)
+    rows = df.mapInArrow(ngram_scores._send(words, np.zeros((words.hot + 1) ** 2, np.int64), -1.0, 4), ngram_scores._SENT).collect()
+    assert len(rows) == 5
+
+
 def test_automaton_matches_words_within_one_edit():
     terms, rng = ["rotten", "fool", "foolish"], random.Random(1)
     near = lambda a, b: any(a == x for i in range(len(b) + 1) for x in [b, b[:i] + b[i + 1:], *(b[:i] + c + b[j:] for c in "abfhilnorstex" for j in (i, i + 1))])
