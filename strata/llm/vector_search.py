@@ -5,6 +5,8 @@ together. A small classifier then learns which part a vector belongs to. It
 assigns every vector of the table to one part, and sends every query to the
 most probable ones, where all candidates are ranked by the exact inner product.
 How many parts that takes is measured on vectors the classifier has not seen.
+Queries of neighbouring parts are compared in groups. The candidates pass by each group in
+a fixed number of streams, so a query's results do not multiply with the parts it searches.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +26,10 @@ SAMPLE_ROWS = 20_000
 #: Different vectors that one part should hold.
 PART_ROWS = 2_000
 MOST_PARTS = 512
-#: Rows of one part that meet in one task; a larger part is compared in blocks.
-BLOCK_ROWS = 8_192
+#: Each group of queries meets its candidates in so many tasks.
+SHARES = 8
+#: Bytes of the vectors in a group of queries, on average.
+GROUP_BYTES = 16 << 20
 GRAPH_NEIGHBOURS = 10
 
 
@@ -101,45 +106,116 @@ def _route(w: np.ndarray, most: int):
                 x = _matrix(b["vector"])
                 best = np.argsort(-(x @ w[:-1] + w[-1]), axis=1, kind="stable")[:, :most].astype(np.int32)
                 parts = [row if asks else row[:1] for row, asks in zip(best, b["asks"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([b["node"], pa.array(parts, pa.list_(pa.int32()))], ["node", "parts"])
+                yield pa.RecordBatch.from_arrays([b["node"], b["asks"], pa.array(parts, pa.list_(pa.int32()))], ["routed", "searches", "parts"])
 
     return run
 
 
+def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different parts that each group of queries searches."""
+    for b in batches:
+        pairs = np.unique(np.stack([b["group"].to_numpy()[pc.list_parent_indices(b["parts"]).to_numpy()], b["parts"].flatten().to_numpy()]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int32()) for column in pairs], ["group", "part"])
+
+
 def _matrix(vectors) -> np.ndarray:
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
 
 
-def _rank(k: int):
-    """The nearest candidates of each query within one block."""
-
-    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out = {"query": [], "node": [], "score": []}
-        if queries.num_rows and rows.num_rows:
-            q, x, names = _matrix(queries["vector"]), _matrix(rows["vector"]), rows["node"].to_numpy()
-            own = queries["node"].to_numpy()
-            most = min(k + 4, len(x))
-            for i in range(0, len(q), 512):
-                near = q[i:i + 512] @ x.T
-                best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-                last = np.take_along_axis(near, best, axis=1).min(axis=1, keepdims=True)
-                tied = (near >= last - 1e-9 * np.maximum(1, np.abs(last))).sum(axis=1) > most
-                pairs = [(np.repeat(np.flatnonzero(~tied), most), best[~tied].ravel())]
-                for j in np.flatnonzero(tied):  # more than fit share the last score: those of smallest id count
-                    at = np.flatnonzero(near[j] >= last[j] - 1e-9 * max(1, abs(last[j, 0])))
-                    at = at[np.lexsort((names[at], -(q[i + j] * x[at]).sum(-1)))][:k]
-                    pairs.append((np.full(len(at), j), at))
-                row, found = (np.concatenate(c) for c in zip(*pairs))
-                out["query"].append(own[i + row])
-                out["node"].append(names[found])
-                # Summed in one order wherever a vector stands, so that equal pairs score equally.
-                out["score"].append((q[i + row] * x[found]).sum(-1))
-        return pa.table({n: np.concatenate([np.zeros(0, np.float64 if n == "score" else np.int64), *v]) for n, v in out.items()})
+class _Group:
+    """Queries with the nearest candidates seen so far, of equal ones those of smallest id."""
+
+    def __init__(self, queries: pa.Table, k: int) -> None:
+        self.names, self.x = queries["node"].to_numpy(), _matrix(queries["vector"])
+        lists = queries["parts"].combine_chunks()
+        self.searches = np.zeros((len(self.x), int(pc.max(lists.flatten()).as_py()) + 1), bool)
+        self.searches[pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()] = True
+        self.scores, self.nodes = np.full((len(self.x), k), -np.inf), np.full((len(self.x), k), -1)
+
+    def compare(self, part: int, x: np.ndarray, names: np.ndarray) -> None:
+        asking = np.flatnonzero(self.searches[:, part]) if part < self.searches.shape[1] else []
+        step = max(1, 2_000_000 // len(x))
+        for i in range(0, len(asking), step):
+            self._compare(asking[i:i + step], x, names)
+
+    def _compare(self, asking: np.ndarray, x: np.ndarray, names: np.ndarray) -> None:
+        k, q = self.scores.shape[1], self.x[asking]
+        near = q @ x.T
+        slack = lambda least: least - 1e-9 * np.maximum(1, np.abs(least))
+        least = slack(self.scores[asking, -1])
+        fit = near >= least[:, None]
+        many = np.flatnonzero(fit.sum(axis=1) > 2 * k)
+        if len(many):
+            least = np.maximum(least[many], slack(np.partition(near[many], -k, axis=1)[:, -k]))
+            fit[many] = near[many] >= least[:, None]
+        row, found = np.nonzero(fit)
+        if not len(row):
+            return
+        # Summed in one order wherever a vector stands, so that equal pairs score equally.
+        scores = np.concatenate([(q[row[i:i + 65_536]] * x[found[i:i + 65_536]]).sum(-1) for i in range(0, len(row), 65_536)])
+        changed, row = np.unique(row, return_inverse=True)
+        at = asking[changed]
+        row = np.append(np.repeat(np.arange(len(at)), k), row)
+        scores, nodes = np.append(self.scores[at], scores), np.append(self.nodes[at], names[found])
+        order = np.lexsort((nodes, -scores, row))
+        best = order[np.searchsorted(row[order], np.arange(len(at)))[:, None] + np.arange(k)]
+        self.scores[at], self.nodes[at] = scores[best], nodes[best]
+
+    def nearest(self) -> pa.RecordBatch:
+        row, place = np.nonzero(self.scores > -np.inf)
+        return pa.RecordBatch.from_arrays([pa.array(self.names[row]), pa.array(self.nodes[row, place]), pa.array(self.scores[row, place])], ["query", "node", "score"])
+
+
+def _search(k: int):
+    """The nearest candidates of each query. Rows are sorted by group and share, with the queries, in part -1, before the candidates."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, queries, group = None, [], None
+        for b in batches:
+            keys = np.stack([b[n].to_numpy() for n in ("group", "share", "part")], axis=1)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                rows, part = b.slice(start, end - start), int(keys[start, 2])
+                if tuple(keys[start, :2]) != key:
+                    if group:
+                        yield group.nearest()
+                    key, queries, group = tuple(keys[start, :2]), [], None
+                if part < 0:
+                    queries.append(rows)
+                    continue
+                group = group or _Group(pa.Table.from_batches(queries), k)
+                group.compare(part, _matrix(rows["vector"]), rows["node"].to_numpy())
+        if group:
+            yield group.nearest()
 
     return run
 
 
+def search_parts(points: DataFrame, routes: DataFrame, size: int, k: int) -> DataFrame:
+    """``(query, node, score)``: candidates of each query, its ``k`` nearest in the parts it searches among them, at most ``k * SHARES``.
+
+    ``points`` are different vectors of length ``size`` by ``node``. ``routes`` gives for each ``routed`` node whether
+    it ``searches`` and its ``parts``: a query's are those it searches, and every vector is in its first.
+    """
+    part = F.col("parts")[0]
+    asking = routes.where("searches")
+    sizes = asking.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy(F.lit(0)).orderBy("part")) - F.col("n")
+    sizes = F.broadcast(sizes.select("part", "n", before.alias("before")))  # a row for each of at most MOST_PARTS
+    group = F.floor((F.col("before") + F.pmod(F.xxhash64("routed"), "n")) / max(1, GROUP_BYTES // (8 * size))).cast("int")
+    asking = asking.join(sizes, part == F.col("part")).select("routed", "parts", group.alias("group"))
+    searched = F.broadcast(asking.select("group", "parts").mapInArrow(_searched, "group int, part int").distinct())
+    queries = (points.join(asking, F.col("node") == F.col("routed"))
+               .select("group", F.explode(F.array(*map(F.lit, range(SHARES)))).alias("share"), F.lit(-1).alias("part"), "node", "vector", "parts"))
+    candidates = (points.join(routes.select("routed", part.alias("part")), F.col("node") == F.col("routed")).join(searched, "part")
+                  .select("group", F.pmod(F.xxhash64("node"), F.lit(SHARES)).cast("int").alias("share"), "part", "node", "vector", F.lit(None).cast("array<int>").alias("parts")))
+    return (queries.union(candidates).repartition("group", "share").sortWithinPartitions("group", "share", "part")
+            .mapInArrow(_search(k), "query long, node long, score double"))
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` rows found nearest to each query row, by inner product in double precision.
 
@@ -168,17 +244,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95, id_
         probes = probes_needed(w, held, min(len(held) - 1, -(-k * len(held) // n)), recall)
     else:
         probes, w = 1, np.zeros(((shape.n if shape else 1) + 1, 1))
-    routed = stored(points.mapInArrow(_route(w, probes), "node long, parts array<int>"), "routes").withColumnRenamed("node", "node_")
-    placed = points.join(routed, F.col("node") == F.col("node_")).drop("node_")
-    sizes = placed.groupBy(F.col("parts")[0].alias("part")).agg(F.count("*").alias("n"), F.sum(F.col("asks").cast("int")).alias("q"))
-    blocks = F.broadcast(sizes.select("part", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))  # a row for each of at most MOST_PARTS
-    candidates = (placed.withColumn("part", F.col("parts")[0]).join(blocks, "part")
-                  .select("part", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node", "vector"))
-    queries = (placed.where("asks").select("node", "vector", F.explode("parts").alias("part")).join(blocks, "part")
-               .select("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node", "vector"))
-    queries = queries.toDF("query_part", "query_block", "node", "vector")  # new names, as both sides stem from one table
-    found = (queries.groupBy("query_part", "query_block").cogroup(candidates.groupBy("part", "block"))
-             .applyInArrow(_rank(k + 1), "query long, node long, score double"))
+    routes = stored(points.mapInArrow(_route(w, probes), "routed long, searches boolean, parts array<int>"), "routes")
+    found = search_parts(points, routes, shape.n if shape else 1, k + 1)
     first = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     found = found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1).drop("place")
 

@@ -418,6 +418,23 @@ def test_neighbours_are_found_among_many_parts(spark, monkeypatch):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_candidates_do_not_multiply_with_the_parts_searched(spark, monkeypatch):
+    from strata.llm import vector_search
+    monkeypatch.setattr(vector_search, "GROUP_BYTES", 8 * 6 * 40)  # about 40 queries a group
+    x = np.random.default_rng(2).normal(size=(3000, 6))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, vector array<double>")
+    for parts, searched in ((3, 3), (150, 150), (150, 70)):
+        routes = spark.createDataFrame([(i, i % 20 == 0, [(i + j) % parts for j in range(searched if i % 20 == 0 else 1)]) for i in range(3000)],
+                                       "routed long, searches boolean, parts array<int>")
+        found = {}
+        for r in vector_search.search_parts(points, routes, 6, 5).collect():
+            found.setdefault(r["query"], []).append((-r.score, r.node))
+        assert len(found) == 150 and max(map(len, found.values())) <= 5 * vector_search.SHARES
+        for q, near in found.items():
+            within = [i for i in range(3000) if (i - q) % parts < searched]
+            assert [i for _, i in sorted(near)[:5]] == sorted(within, key=lambda i: -float(x[i] @ x[q]))[:5]
+
+
 def test_urls_with_unwanted_names_are_blocked(spark):
     """Made-up hosts: few of many URLs name an unwanted topic, some only in a run-together name."""
     hosts = [f"{a}{b}.example.net" for a in ("river", "stone", "garden", "school") for b in ("house", "news", "club")]
